@@ -655,21 +655,24 @@ def suboptimal_parameters(runs: DataFrame) -> DataFrame:
     )
 
 
-FEATURES = {
-    "FIRST_SCAN_CAP": F.col("set_FirstTimeFullScanCapRows").isNotNull(),
-    "CRITICAL_TABLES": F.col("set_CriticalTables").isNotNull(),
-    "MOP_UP": F.upper("set_MopUpPass") == F.lit("Y"),
-    "WORKLOAD_ORDER": F.upper("set_QueryStore") == F.lit("Y"),
-    "PARALLEL": F.upper("set_StatsInParallel") == F.lit("Y"),
-}
+def _features() -> dict[str, Column]:
+    """Optional features and the START setting that switches each on."""
+    return {
+        "FIRST_SCAN_CAP": F.col("set_FirstTimeFullScanCapRows").isNotNull(),
+        "CRITICAL_TABLES": F.col("set_CriticalTables").isNotNull(),
+        "MOP_UP": F.upper("set_MopUpPass") == F.lit("Y"),
+        "WORKLOAD_ORDER": F.upper("set_QueryStore") == F.lit("Y"),
+        "PARALLEL": F.upper("set_StatsInParallel") == F.lit("Y"),
+    }
 
 
 def unused_features(window_runs: DataFrame) -> DataFrame:
     gated = window_runs.filter(F.coalesce(version_at_least("version", config.VERSION_FULL_PARAMETERS), F.lit(False)))
+    features = _features()
     used = gated.groupBy("server").agg(
-        *[F.bool_or(F.coalesce(c, F.lit(False))).alias(name) for name, c in FEATURES.items()]
+        *[F.bool_or(F.coalesce(c, F.lit(False))).alias(name) for name, c in features.items()]
     )
-    stack = F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).alias("on")) for n in FEATURES])
+    stack = F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).alias("on")) for n in features])
     never = used.select("server", F.explode(stack).alias("f")).filter(~F.col("f.on")).select("server", F.col("f.feature").alias("feature"))
     integrity = (
         window_runs.filter(F.col("stop_reason") == "IO_CORRUPTION").select("server").distinct()

@@ -87,6 +87,19 @@ class Fleet:
             StorageLevel.MEMORY_AND_DISK
         )
 
+    @cached_property
+    def catalog(self) -> DataFrame:
+        """The catalog snapshot, one row per statistic key."""
+        from statwarden.sources.tables import STAT_KEY
+
+        return self.table("stat_catalog").dropDuplicates(STAT_KEY)
+
+    @cached_property
+    def last_success(self) -> DataFrame:
+        from statwarden.operators.selection import last_success
+
+        return last_success(self.refresh)
+
     @cached_property
     def window_runs(self) -> DataFrame:
         return run_ops.in_window(self.runs, self.window_start)

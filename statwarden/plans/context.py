@@ -2,10 +2,10 @@
 
 Most jobs read the same two derived tables: refresh attempts and runs. Building
 them means a shuffle of the whole log and XML parsing, so a ``Fleet`` builds
-each once per Spark session and persists it (memory, spilling to disk). A lost
-executor only loses cached blocks, which Spark recomputes from the lineage.
-Jobs that must store a table write it under the session's work folder, which
-is ``spark.checkpoint.dir`` when the cluster names one.
+each once per Spark session and writes it as a Parquet table under the work
+folder (``spark.checkpoint.dir`` when the cluster names one), then reads it
+back. That cuts the lineage: later plans start from a file scan with pruning
+and pushdown, and a lost executor never forces the log to be parsed again.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ import threading
 from datetime import datetime
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from statwarden import config
@@ -67,6 +66,28 @@ class Fleet:
         self.path = path
         self.as_of = as_of
         self.window_start = config.window_start(as_of)
+        self._memo: dict[str, DataFrame] = {}
+
+    def store(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a derived table to the work folder and read it back.
+
+        The read-back plan is a plain file scan: it keeps later plans short,
+        survives lost executors without recomputation, and gets column pruning
+        and filter pushdown like any input table.
+        """
+        out = new_output_dir(self.spark, name.replace(":", "_"))
+        df.write.mode("overwrite").parquet(out)
+        return self.spark.read.schema(df.schema).parquet(out)
+
+    def memo(self, name: str, build) -> DataFrame:
+        """Build a shared result once per session and store it."""
+        with _lock:
+            df = self._memo.get(name)
+        if df is None:
+            df = self.store(name, build())
+            with _lock:
+                df = self._memo.setdefault(name, df)
+        return df
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path, name)
@@ -78,27 +99,25 @@ class Fleet:
     @cached_property
     def refresh(self) -> DataFrame:
         """Refresh attempts, persisted: the largest derived table."""
-        return cl.refresh_attempts(self.log).persist(StorageLevel.MEMORY_AND_DISK)
+        return self.store("refresh", cl.refresh_attempts(self.log))
 
     @cached_property
     def runs(self) -> DataFrame:
         """All runs with their chosen END, persisted."""
-        return run_ops.build_runs(cl.run_starts(self.log), cl.run_ends(self.log)).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        return self.store("runs", run_ops.build_runs(cl.run_starts(self.log), cl.run_ends(self.log)))
 
     @cached_property
     def catalog(self) -> DataFrame:
         """The catalog snapshot, one row per statistic key."""
         from statwarden.sources.tables import STAT_KEY
 
-        return self.table("stat_catalog").dropDuplicates(STAT_KEY)
+        return self.store("derived", self.table("stat_catalog").dropDuplicates(STAT_KEY))
 
     @cached_property
     def last_success(self) -> DataFrame:
         from statwarden.operators.selection import last_success
 
-        return last_success(self.refresh)
+        return self.store("derived", last_success(self.refresh))
 
     @cached_property
     def window_runs(self) -> DataFrame:
@@ -113,19 +132,19 @@ class Fleet:
 
     @cached_property
     def run_counts(self) -> DataFrame:
-        return run_ops.refresh_counts(self.refresh)
+        return self.store("derived", run_ops.refresh_counts(self.refresh))
 
     @cached_property
     def intervals(self) -> DataFrame:
-        return run_ops.run_intervals(self.runs, self.refresh)
+        return self.store("derived", run_ops.run_intervals(self.runs, self.refresh))
 
     @cached_property
     def worker_groups(self) -> DataFrame:
-        return run_ops.worker_groups(self.intervals)
+        return self.store("derived", run_ops.worker_groups(self.intervals))
 
     @cached_property
     def completion(self) -> DataFrame:
-        return run_ops.completion_pct(self.runs, self.worker_groups)
+        return self.store("derived", run_ops.completion_pct(self.runs, self.worker_groups))
 
 
 def fleet(spark: SparkSession, path: str, as_of: datetime = config.AS_OF) -> Fleet:

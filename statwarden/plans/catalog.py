@@ -187,3 +187,33 @@ def plan_feedback_exposure(spark: SparkSession, path: str) -> DataFrame:
 def workload_data_status(spark: SparkSession, path: str) -> DataFrame:
     f = fleet(spark, path)
     return wl.workload_data_status(f.table("databases"), f.table("plan_runtime"), f.as_of - timedelta(hours=config.RECENT_HOURS))
+
+
+def forced_plan_failure_delta(spark: SparkSession, path: str) -> DataFrame:
+    """Rise in manual forced-plan failures per database since the previous stored snapshot.
+
+    Each call stores the current snapshot of forced-plan failure counts; a
+    database without an earlier snapshot has no baseline and is skipped, so the
+    first call returns no rows.
+    """
+    from statwarden.plans.storage import read_or_none, table_dir
+
+    f = fleet(spark, path)
+    store = table_dir(spark, "forced_plan_snapshots", path)
+    plans = f.table("plans").select(
+        "server", "database_name", "plan_id", "plan_forcing_type", "force_failure_count", "last_force_failure_reason"
+    )
+    before = read_or_none(spark, store)
+    if before is not None:
+        last = before.agg(F.max("snapshot").alias("s")).first()["s"]
+        before = before.filter(F.col("snapshot") == last).drop("snapshot")
+        result = wl.forced_plan_failure_delta(before, plans)
+        result = f.store("forced_plan_delta", result)
+        snap = (last or 0) + 1
+    else:
+        result = spark.createDataFrame(
+            [], "server string, database_name string, failures_before bigint, failures_after bigint, failure_delta bigint, sample_reason string"
+        )
+        snap = 1
+    plans.withColumn("snapshot", F.lit(snap)).write.mode("append").parquet(store)
+    return result

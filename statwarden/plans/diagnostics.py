@@ -391,3 +391,14 @@ def high_cpu_positions(spark: SparkSession, path: str, n: int = 20) -> DataFrame
         .filter(F.col("workload_rank") <= n)
         .select(*STAT_KEY, "run_label", "position", "workload_rank", "qs_cpu_ms")
     )
+
+
+def ingest_command_log(spark: SparkSession, path: str) -> DataFrame:
+    """Typed, deduplicated refresh attempts, stored partitioned by server and start date.
+
+    Re-running on the same extract adds nothing; a later extract replaces open
+    rows by their closed copies; unreadable payloads are quarantined.
+    """
+    from statwarden.plans.storage import ingest_refresh_rows
+
+    return ingest_refresh_rows(spark, fleet(spark, path))

@@ -1,10 +1,46 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, over the input tables as views.
+"""Reference SQL (DuckDB dialect) by job name, collected from beside each job's code.
 
 Each statement recomputes a job's result from the plain input columns, with
-its own XML handling, so the tests can compare the Spark plan with an
-independent formulation.
+its own XML handling, over the input tables registered as views under their
+names; the tests compare the Spark jobs with them.
 """
 
 from __future__ import annotations
 
-ORACLES: dict[str, str] = {}
+from statwarden.plans import catalog, diagnostics, statistics, trace
+
+ORACLES: dict[str, str] = {
+    "build_runs": diagnostics.BUILD_RUNS_SQL,
+    "killed_runs": diagnostics.KILLED_RUNS_SQL,
+    "ingest_command_log": diagnostics.INGEST_COMMAND_LOG_SQL,
+    "capture_filter": trace.CAPTURE_FILTER_SQL,
+    "event_counts": trace.EVENT_COUNTS_SQL,
+    "wait_summary": trace.WAIT_SUMMARY_SQL,
+    "resolve_wait_types": trace.RESOLVE_WAIT_TYPES_SQL,
+    "plan_metrics": catalog.PLAN_METRICS_SQL,
+    "plan_wait_metrics": catalog.PLAN_WAIT_METRICS_SQL,
+    "filtered_drift": catalog.FILTERED_DRIFT_SQL,
+    "qualify_never_updated": catalog.QUALIFY_NEVER_UPDATED_SQL,
+    "catalog_advisories": catalog.CATALOG_ADVISORIES_SQL,
+    "workload_data_status": catalog.WORKLOAD_DATA_STATUS_SQL,
+    "filtered_stats": statistics.FILTERED_STATS_SQL,
+    "prefix_density": statistics.PREFIX_DENSITY_SQL,
+}
+
+JOBS = {
+    "build_runs": diagnostics.build_runs,
+    "killed_runs": diagnostics.killed_runs,
+    "ingest_command_log": diagnostics.ingest_command_log,
+    "capture_filter": trace.capture_filter,
+    "event_counts": trace.event_counts,
+    "wait_summary": trace.wait_summary,
+    "resolve_wait_types": trace.resolve_wait_types,
+    "plan_metrics": catalog.plan_metrics,
+    "plan_wait_metrics": catalog.plan_wait_metrics,
+    "filtered_drift": catalog.filtered_drift,
+    "qualify_never_updated": catalog.qualify_never_updated,
+    "catalog_advisories": catalog.catalog_advisories,
+    "workload_data_status": catalog.workload_data_status,
+    "filtered_stats": statistics.filtered_stats,
+    "prefix_density": statistics.prefix_density,
+}

@@ -217,3 +217,59 @@ def forced_plan_failure_delta(spark: SparkSession, path: str) -> DataFrame:
         snap = 1
     plans.withColumn("snapshot", F.lit(snap)).write.mode("append").parquet(store)
     return result
+
+
+# Reference SQL over the input tables as views, stating what the jobs above return.
+PLAN_METRICS_SQL = """
+SELECT server, database_name, plan_id, sum(executions) AS executions, sum(cpu_ms) AS cpu_ms,
+       sum(duration_ms) AS duration_ms, sum(logical_reads) AS logical_reads, sum(physical_reads) AS physical_reads,
+       sum(tempdb_pages) AS tempdb_pages, sum(memory_grant_kb) AS memory_grant_kb,
+       sum(cpu_ms) / sum(executions) AS avg_cpu_ms, sum(memory_grant_kb) / sum(executions) AS avg_memory_kb
+FROM plan_runtime WHERE interval_end > TIMESTAMP '2026-11-24 00:00:00'
+GROUP BY server, database_name, plan_id HAVING sum(executions) >= 100
+"""
+
+PLAN_WAIT_METRICS_SQL = """
+SELECT server, database_name, plan_id,
+       sum(CASE WHEN wait_category IN (5, 6, 17, 21) THEN wait_ms ELSE 0 END) AS waits_ms,
+       sum(CASE WHEN wait_category = 1 THEN wait_ms ELSE 0 END) AS wait_cpu_ms
+FROM plan_waits GROUP BY server, database_name, plan_id
+"""
+
+FILTERED_DRIFT_SQL = """
+SELECT DISTINCT server, database_name, schema_name, object_name, statistics_name,
+       CASE WHEN rows <> 0 THEN unfiltered_rows / rows END AS ratio,
+       coalesce(CASE WHEN rows <> 0 THEN unfiltered_rows / rows END > 2.0, false) AS drifted
+FROM stat_catalog WHERE stat_filter IS NOT NULL
+"""
+
+QUALIFY_NEVER_UPDATED_SQL = """
+WITH t AS (SELECT server, database_name, schema_name, object_name, sum(rows) AS table_rows FROM partitions GROUP BY ALL)
+SELECT DISTINCT c.server, c.database_name, c.schema_name, c.object_name, c.statistics_name, t.table_rows
+FROM stat_catalog c JOIN t USING (server, database_name, schema_name, object_name)
+WHERE c.last_updated IS NULL AND t.table_rows > 0
+"""
+
+CATALOG_ADVISORIES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM stat_catalog)
+SELECT server, database_name, schema_name, object_name, statistics_name, 'ROW_LEVEL_SECURITY' AS advisory FROM c WHERE has_rls
+UNION ALL SELECT server, database_name, schema_name, object_name, statistics_name, 'WIDE_STATISTIC' FROM c WHERE column_count > 8
+UNION ALL SELECT server, database_name, schema_name, object_name, statistics_name, 'FILTER_MISMATCH' FROM c
+  WHERE stat_filter IS NOT NULL AND stat_filter IS DISTINCT FROM index_filter
+UNION ALL SELECT server, database_name, schema_name, object_name, statistics_name, 'COLUMNSTORE' FROM c WHERE columnstore_kind IS NOT NULL
+UNION ALL SELECT server, database_name, schema_name, object_name, statistics_name, 'COMPUTED_COLUMN' FROM c WHERE has_computed
+"""
+
+WORKLOAD_DATA_STATUS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM databases WHERE NOT is_system),
+r AS (SELECT DISTINCT server, database_name FROM plan_runtime WHERE interval_end > TIMESTAMP '2026-11-24 00:00:00')
+SELECT d.server, d.database_name,
+  CASE WHEN query_capture_mode IS NULL THEN 'QS_OFF'
+       WHEN upper(query_capture_mode) = 'NONE' THEN 'CAPTURE_NONE'
+       WHEN readonly_reason <> 0 THEN 'READ_ONLY'
+       WHEN r.server IS NULL THEN 'NO_RECENT_DATA'
+       WHEN coalesce(upper(wait_stats_capture_mode) = 'ON', false) = false THEN 'WAITS_OFF'
+       ELSE 'AVAILABLE' END AS status,
+  d.readonly_reason
+FROM d LEFT JOIN r USING (server, database_name)
+"""

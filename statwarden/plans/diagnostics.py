@@ -402,3 +402,77 @@ def ingest_command_log(spark: SparkSession, path: str) -> DataFrame:
     from statwarden.plans.storage import ingest_refresh_rows
 
     return ingest_refresh_rows(spark, fleet(spark, path))
+
+
+# Reference SQL over the input tables as views, stating what the jobs above return.
+# Payload fields are read with regular expressions; a payload that does not end
+# with its closing root tag counts as unreadable, as in the Spark reader.
+def _xml_field(name: str, cast: str | None = None) -> str:
+    raw = f"regexp_extract(extended_info, '<{name}>([^<]*)</{name}>', 1)"
+    value = f"CASE WHEN ok AND trim({raw}) <> '' THEN {raw} END"
+    return f"TRY_CAST({value} AS {cast})" if cast else value
+
+
+def _xml_flag(name: str) -> str:
+    v = _xml_field(name)
+    return f"CASE upper(trim({v})) WHEN '1' THEN true WHEN '0' THEN false END"
+
+
+_DEDUPED_LOG_SQL = """
+log AS (
+  SELECT * FROM command_log
+  QUALIFY row_number() OVER (PARTITION BY server, id ORDER BY end_time IS NULL, end_time DESC) = 1
+)"""
+
+_RUNS_SQL = f"""
+{_DEDUPED_LOG_SQL},
+starts AS (
+  SELECT server, id AS start_id, start_time, {_xml_field('RunLabel')} AS run_label, {_xml_field('Version')} AS version,
+         {_xml_field('TimeLimit', 'INTEGER')} AS time_limit_s, {_xml_field('SortOrder')} AS sort_order,
+         {_xml_field('StatsInParallel')} AS par, {_xml_field('MopUpPass')} AS mop
+  FROM (SELECT *, coalesce(extended_info LIKE '%</Parameters>', false) AS ok FROM log WHERE command_type = 'STATS_RUN_START')
+),
+first_starts AS (
+  SELECT * FROM starts WHERE run_label IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY server, run_label ORDER BY start_time, start_id) = 1
+),
+ends AS (
+  SELECT server, id AS end_id, start_time AS end_time, {_xml_field('RunLabel')} AS run_label,
+         {_xml_field('StopReason')} AS stop_reason, {_xml_field('StatsFound', 'INTEGER')} AS found,
+         {_xml_field('StatsProcessed', 'INTEGER')} AS processed, {_xml_field('StatsRemaining', 'INTEGER')} AS remaining
+  FROM (SELECT *, coalesce(extended_info LIKE '%</Summary>', false) AS ok FROM log WHERE command_type = 'STATS_RUN_END')
+),
+chosen AS (
+  SELECT * FROM ends WHERE run_label IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY server, run_label ORDER BY coalesce(stop_reason <> 'KILLED', true) DESC, end_id DESC) = 1
+),
+runs AS (
+  SELECT s.server, s.run_label, s.start_time, c.end_time,
+         CASE WHEN c.end_id IS NULL THEN 'KILLED' ELSE 'Completed' END AS status,
+         (c.end_id IS NULL OR coalesce(c.stop_reason = 'KILLED', false)) AS is_killed,
+         c.stop_reason, c.found, c.processed, c.remaining, s.version, s.time_limit_s, s.sort_order,
+         CASE WHEN s.par IS NOT NULL THEN upper(s.par) = 'Y' END AS parallel,
+         CASE WHEN s.mop IS NOT NULL THEN upper(s.mop) = 'Y' END AS mop_up
+  FROM first_starts s LEFT JOIN chosen c USING (server, run_label)
+)"""
+
+BUILD_RUNS_SQL = f"WITH {_RUNS_SQL.strip()} SELECT * FROM runs"
+
+KILLED_RUNS_SQL = f"""WITH {_RUNS_SQL.strip()}
+SELECT server, count(*) FILTER (WHERE is_killed) AS killed_runs, count(*) AS total_runs, 'CRITICAL' AS severity
+FROM runs WHERE start_time >= TIMESTAMP '2026-11-01 00:00:00'
+GROUP BY server HAVING count(*) FILTER (WHERE is_killed) > 0"""
+
+_MS = "trunc((epoch_us(end_time) - epoch_us(start_time)) / 1000.0)::BIGINT"
+
+INGEST_COMMAND_LOG_SQL = f"""WITH {_DEDUPED_LOG_SQL.strip()}
+SELECT server, database_name, schema_name, object_name, statistics_name, id, {_xml_field('RunLabel')} AS run_label,
+       start_time, end_time, CASE WHEN {_MS} <= 2147483647 THEN {_MS} END AS duration_ms,
+       error_number, error_number IS NOT NULL AS failed,
+       {_xml_field('ModificationCounter', 'BIGINT')} AS modification_counter, {_xml_field('QualifyReason')} AS qualify_reason,
+       {_xml_flag('FromMopUp')} AS from_mop_up, {_xml_flag('IsCritical')} AS is_critical,
+       {_xml_field('ProcessingPosition', 'INTEGER')} AS position, {_xml_field('SamplePct', 'INTEGER')} AS sample_pct,
+       {_xml_field('PageCount', 'BIGINT')} AS page_count, {_xml_field('QSMetric')} AS qs_metric,
+       {_xml_field('QSCpuMs', 'BIGINT')} AS qs_cpu_ms, {_xml_flag('IsHeap')} AS is_heap
+FROM (SELECT *, coalesce(extended_info LIKE '%</ExtendedInfo>', false) AS ok FROM log WHERE command_type = 'UPDATE_STATISTICS')
+WHERE NOT coalesce(error_message LIKE 'SKIPPED:%' OR error_message = 'TOCTOU_SKIP', false)"""

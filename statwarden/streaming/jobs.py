@@ -136,7 +136,11 @@ def _monitor(key, batches, state: GroupState, start_kind="STATS_RUN_START", end_
     server, label = key
     if state.hasTimedOut:
         start, real, reason, done = state.get
-        state.remove()
+        if start is not None and state.getCurrentWatermarkMs() < int((pd.Timestamp(start) + pd.Timedelta(days=30)).tz_localize("UTC").timestamp() * 1000):
+            # Past the run timeout: report, but keep the state a while so a late real END still replaces KILLED.
+            state.setTimeoutTimestamp(int((pd.Timestamp(start) + pd.Timedelta(days=30)).tz_localize("UTC").timestamp() * 1000))
+        else:
+            state.remove()
         yield pd.DataFrame(
             [{"server": server, "run_label": label, "status": "COMPLETED" if real else "KILLED",
               "refreshes_done": len(done), "stop_reason": reason if real else "KILLED", "event_time": pd.Timestamp(start)}]
@@ -152,9 +156,10 @@ def _monitor(key, batches, state: GroupState, start_kind="STATS_RUN_START", end_
         if len(s):
             first = s["start_time"].min()
             start = first if start is None else min(start, first)
-        e = pdf[(pdf["command_type"] == end_kind) & pdf["stop_reason"].notna() & (pdf["stop_reason"] != "KILLED")]
+        e = pdf[(pdf["command_type"] == end_kind) & (pdf["stop_reason"].isna() | (pdf["stop_reason"] != "KILLED"))]
         if len(e) and not real:
             real, reason = True, e.sort_values("id")["stop_reason"].iloc[-1]
+            reason = None if pd.isna(reason) else reason
         r = pdf[(pdf["command_type"] == refresh_kind) & pdf["end_time"].notna()]
         done.update(int(i) for i in r["id"])
     state.update((start, real, reason, sorted(done)))

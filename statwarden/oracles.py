@@ -25,6 +25,23 @@ ORACLES: dict[str, str] = {
     "workload_data_status": catalog.WORKLOAD_DATA_STATUS_SQL,
     "filtered_stats": statistics.FILTERED_STATS_SQL,
     "prefix_density": statistics.PREFIX_DENSITY_SQL,
+    "repeated_failures": diagnostics.REPEATED_FAILURES_SQL,
+    "time_limit_exhaustion": diagnostics.TIME_LIMIT_EXHAUSTION_SQL,
+    "latest_run": diagnostics.LATEST_RUN_SQL,
+    "run_detail": diagnostics.RUN_DETAIL_SQL,
+    "top_tables": diagnostics.TOP_TABLES_SQL,
+    "estimate_duration": diagnostics.ESTIMATE_DURATION_SQL,
+    "in_progress": diagnostics.IN_PROGRESS_SQL,
+    "heap_time_budget": diagnostics.HEAP_TIME_BUDGET_SQL,
+    "critical_coverage": diagnostics.CRITICAL_COVERAGE_SQL,
+    "qualification_counts": diagnostics.QUALIFICATION_COUNTS_SQL,
+    "failure_clustering": diagnostics.FAILURE_CLUSTERING_SQL,
+    "parallel_opportunity": diagnostics.PARALLEL_OPPORTUNITY_SQL,
+    "secondary_by_design": diagnostics.SECONDARY_BY_DESIGN_SQL,
+    "tag_critical": catalog.TAG_CRITICAL_SQL,
+    "filter_objects": catalog.FILTER_OBJECTS_SQL,
+    "select_databases": catalog.SELECT_DATABASES_SQL,
+    "rank_candidates": catalog.RANK_CANDIDATES_SQL,
 }
 
 JOBS = {
@@ -43,4 +60,21 @@ JOBS = {
     "workload_data_status": catalog.workload_data_status,
     "filtered_stats": statistics.filtered_stats,
     "prefix_density": statistics.prefix_density,
+    "repeated_failures": diagnostics.repeated_failures,
+    "time_limit_exhaustion": diagnostics.time_limit_exhaustion,
+    "latest_run": diagnostics.latest_run,
+    "run_detail": diagnostics.run_detail,
+    "top_tables": diagnostics.top_tables,
+    "estimate_duration": catalog.estimate_duration,
+    "in_progress": diagnostics.in_progress,
+    "heap_time_budget": diagnostics.heap_time_budget,
+    "critical_coverage": diagnostics.critical_coverage,
+    "qualification_counts": catalog.qualification_counts,
+    "failure_clustering": diagnostics.failure_clustering,
+    "parallel_opportunity": diagnostics.parallel_opportunity,
+    "secondary_by_design": diagnostics.secondary_by_design,
+    "tag_critical": catalog.tag_critical,
+    "filter_objects": catalog.filter_objects,
+    "select_databases": catalog.select_databases,
+    "rank_candidates": catalog.rank_candidates,
 }

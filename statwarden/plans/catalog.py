@@ -273,3 +273,29 @@ SELECT d.server, d.database_name,
   d.readonly_reason
 FROM d LEFT JOIN r USING (server, database_name)
 """
+
+
+TAG_CRITICAL_SQL = """
+SELECT DISTINCT server, database_name, schema_name, object_name, statistics_name,
+       (lower(object_name) LIKE 'order%' OR lower(object_name) LIKE 'payment%' OR lower(object_name) LIKE '%history') AS is_critical
+FROM stat_catalog
+"""
+
+FILTER_OBJECTS_SQL = """
+SELECT DISTINCT server, database_name, schema_name, object_name, statistics_name FROM stat_catalog
+WHERE NOT is_system AND NOT is_stretch AND NOT lower(object_name) LIKE '%staging%' AND NOT lower(statistics_name) LIKE '_wa_sys%'
+"""
+
+SELECT_DATABASES_SQL = """
+SELECT DISTINCT server, database_name FROM databases
+WHERE NOT is_system AND NOT lower(database_name) LIKE 'archive%' AND NOT lower(database_name) LIKE '%audit%'
+"""
+
+RANK_CANDIDATES_SQL = """
+WITH c AS (SELECT DISTINCT server, database_name, schema_name, object_name, statistics_name, modification_counter,
+                  (lower(object_name) LIKE 'order%' OR lower(object_name) LIKE 'payment%') AS is_critical
+           FROM stat_catalog WHERE modification_counter > 0)
+SELECT *, row_number() OVER (PARTITION BY server ORDER BY is_critical DESC, modification_counter DESC,
+                             database_name, schema_name, object_name, statistics_name)::INTEGER AS rank
+FROM c
+"""

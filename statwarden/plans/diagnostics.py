@@ -476,3 +476,77 @@ SELECT server, database_name, schema_name, object_name, statistics_name, id, {_x
        {_xml_field('QSCpuMs', 'BIGINT')} AS qs_cpu_ms, {_xml_flag('IsHeap')} AS is_heap
 FROM (SELECT *, coalesce(extended_info LIKE '%</ExtendedInfo>', false) AS ok FROM log WHERE command_type = 'UPDATE_STATISTICS')
 WHERE NOT coalesce(error_message LIKE 'SKIPPED:%' OR error_message = 'TOCTOU_SKIP', false)"""
+
+_REFRESH_CTE = f"refresh AS ({INGEST_COMMAND_LOG_SQL})"
+_BASE = f"WITH {_RUNS_SQL.strip()}, {_REFRESH_CTE}"
+_WINDOW = "TIMESTAMP '2026-11-01 00:00:00'"
+_KEY = "server, database_name, schema_name, object_name, statistics_name"
+
+REPEATED_FAILURES_SQL = f"""{_BASE}
+SELECT {_KEY}, count(*) AS fail_count, arg_max(error_number, (start_time, id)) AS last_error_number, 'CRITICAL' AS severity
+FROM refresh WHERE failed AND start_time >= {_WINDOW} GROUP BY ALL HAVING count(*) >= 3"""
+
+TIME_LIMIT_EXHAUSTION_SQL = f"""{_BASE}
+SELECT server, count(*) FILTER (WHERE stop_reason = 'TIME_LIMIT') AS time_limit_runs, count(*) AS ended_runs,
+       100.0 * count(*) FILTER (WHERE stop_reason = 'TIME_LIMIT') / count(*) AS pct, 'CRITICAL' AS severity
+FROM runs WHERE start_time >= {_WINDOW} AND status = 'Completed' AND NOT is_killed
+GROUP BY server HAVING count(*) FILTER (WHERE stop_reason = 'TIME_LIMIT') > 0.8 * count(*)"""
+
+LATEST_RUN_SQL = f"""{_BASE}
+SELECT server, run_label, start_time, version, time_limit_s FROM runs
+QUALIFY row_number() OVER (PARTITION BY server ORDER BY start_time DESC, run_label DESC) = 1"""
+
+RUN_DETAIL_SQL = f"""{_BASE},
+counts AS (SELECT server, run_label, count(*) AS n FROM refresh GROUP BY ALL)
+SELECT r.server, r.run_label, r.start_time,
+       CASE WHEN trunc((epoch_us(r.end_time) - epoch_us(r.start_time)) / 1000.0) <= 2147483647
+            THEN trunc((epoch_us(r.end_time) - epoch_us(r.start_time)) / 1000.0)::BIGINT END AS duration_ms,
+       found, processed, remaining, coalesce(c.n, 0) AS refreshes, stop_reason, is_killed, version, time_limit_s
+FROM runs r LEFT JOIN counts c USING (server, run_label) WHERE r.start_time >= {_WINDOW}"""
+
+TOP_TABLES_SQL = f"""{_BASE}
+SELECT server, database_name, schema_name, object_name, sum(duration_ms) / 1000.0 AS total_duration_sec,
+       count(*) AS refreshes, count(DISTINCT statistics_name) AS statistics,
+       row_number() OVER (PARTITION BY server ORDER BY sum(duration_ms) DESC, database_name, schema_name, object_name)::INTEGER AS rank
+FROM refresh WHERE start_time >= {_WINDOW} AND duration_ms IS NOT NULL
+GROUP BY server, database_name, schema_name, object_name QUALIFY rank <= 20"""
+
+ESTIMATE_DURATION_SQL = f"""{_BASE}
+SELECT {_KEY}, max(duration_ms) AS estimate_ms, count(*)::INTEGER AS samples FROM (
+  SELECT * FROM refresh WHERE end_time IS NOT NULL AND NOT failed AND duration_ms IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY {_KEY} ORDER BY start_time DESC, id DESC) <= 10
+) GROUP BY ALL"""
+
+IN_PROGRESS_SQL = f"""{_BASE}
+SELECT {_KEY}, id, run_label, start_time,
+       (epoch_us(TIMESTAMP '2026-12-01 00:00:00') - epoch_us(start_time)) / 3600000000.0 AS open_hours
+FROM refresh WHERE end_time IS NULL"""
+
+HEAP_TIME_BUDGET_SQL = f"""{_BASE}
+SELECT server, sum(duration_ms) FILTER (WHERE is_heap) AS heap_ms, sum(duration_ms) AS total_ms,
+       sum(duration_ms) FILTER (WHERE is_heap) / sum(duration_ms) AS share, 'INFO' AS severity
+FROM refresh WHERE start_time >= {_WINDOW} AND duration_ms IS NOT NULL
+GROUP BY server HAVING coalesce(sum(duration_ms) FILTER (WHERE is_heap), 0) > 0.5 * sum(duration_ms)"""
+
+CRITICAL_COVERAGE_SQL = f"""{_BASE}
+SELECT server, count(*) AS critical_refreshes, count(*) FILTER (WHERE end_time IS NOT NULL AND NOT failed) AS succeeded,
+       avg(position) AS mean_position
+FROM refresh WHERE start_time >= {_WINDOW} AND is_critical GROUP BY server"""
+
+QUALIFICATION_COUNTS_SQL = f"""{_BASE}
+SELECT server, qualify_reason, count(*) AS refreshes FROM refresh WHERE start_time >= {_WINDOW} GROUP BY ALL"""
+
+FAILURE_CLUSTERING_SQL = f"""{_BASE},
+f AS (SELECT server, error_number, count(*) AS failures FROM refresh WHERE failed AND start_time >= {_WINDOW} GROUP BY ALL),
+t AS (SELECT *, sum(failures) OVER (PARTITION BY server) AS total_failures FROM f)
+SELECT server, error_number, failures, total_failures, failures / total_failures AS share, 'INFO' AS severity
+FROM t WHERE total_failures >= 3 AND failures > total_failures / 2"""
+
+PARALLEL_OPPORTUNITY_SQL = f"""{_BASE}
+SELECT server, count(*) AS runs, 'INFO' AS severity FROM runs
+WHERE start_time >= {_WINDOW} AND NOT coalesce(parallel, false) AND stop_reason = 'TIME_LIMIT' AND remaining > 0
+GROUP BY server HAVING count(*) >= 2"""
+
+SECONDARY_BY_DESIGN_SQL = f"""{_BASE}
+SELECT server, count(*) AS runs, 'INFO' AS severity FROM runs
+WHERE start_time >= {_WINDOW} AND stop_reason = 'AG_SECONDARY' AND coalesce(found = 0, true) GROUP BY server"""

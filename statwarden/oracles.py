@@ -42,6 +42,12 @@ ORACLES: dict[str, str] = {
     "filter_objects": catalog.FILTER_OBJECTS_SQL,
     "select_databases": catalog.SELECT_DATABASES_SQL,
     "rank_candidates": catalog.RANK_CANDIDATES_SQL,
+    "worker_groups": diagnostics.WORKER_GROUPS_SQL,
+    "completion_pct": diagnostics.COMPLETION_PCT_SQL,
+    "overlapping_runs": diagnostics.OVERLAPPING_RUNS_SQL,
+    "silent_noop_run": diagnostics.SILENT_NOOP_RUN_SQL,
+    "noop_unconfirmed": diagnostics.NOOP_UNCONFIRMED_SQL,
+    "run_summary": diagnostics.RUN_SUMMARY_SQL,
 }
 
 JOBS = {
@@ -77,4 +83,10 @@ JOBS = {
     "filter_objects": catalog.filter_objects,
     "select_databases": catalog.select_databases,
     "rank_candidates": catalog.rank_candidates,
+    "worker_groups": diagnostics.worker_groups,
+    "completion_pct": diagnostics.completion_pct,
+    "overlapping_runs": diagnostics.overlapping_runs,
+    "silent_noop_run": diagnostics.silent_noop_run,
+    "noop_unconfirmed": diagnostics.noop_unconfirmed,
+    "run_summary": diagnostics.run_summary,
 }

@@ -550,3 +550,65 @@ GROUP BY server HAVING count(*) >= 2"""
 SECONDARY_BY_DESIGN_SQL = f"""{_BASE}
 SELECT server, count(*) AS runs, 'INFO' AS severity FROM runs
 WHERE start_time >= {_WINDOW} AND stop_reason = 'AG_SECONDARY' AND coalesce(found = 0, true) GROUP BY server"""
+
+_INTERVALS = f"""{_BASE},
+activity AS (SELECT server, run_label, max(greatest(start_time, end_time)) AS last_activity FROM refresh GROUP BY ALL),
+intervals AS (
+  SELECT r.*, coalesce(r.end_time, a.last_activity, r.start_time) AS interval_end
+  FROM runs r LEFT JOIN activity a USING (server, run_label)
+),
+groups AS (
+  SELECT a.server, a.run_label, b.run_label AS peer_label
+  FROM intervals a JOIN intervals b ON a.server = b.server AND a.run_label <> b.run_label
+   AND a.start_time <= b.interval_end AND b.start_time <= a.interval_end
+  WHERE a.parallel AND b.parallel
+)"""
+
+WORKER_GROUPS_SQL = f"{_INTERVALS} SELECT * FROM groups"
+
+COMPLETION_PCT_SQL = f"""{_INTERVALS},
+peer AS (
+  SELECT g.server, g.run_label, sum(p.processed) AS peer_processed, max(p.found) AS peer_found
+  FROM groups g JOIN runs p ON p.server = g.server AND p.run_label = g.peer_label GROUP BY ALL
+)
+SELECT r.server, r.run_label,
+  CASE WHEN r.stop_reason = 'PARALLEL_COMPLETE' THEN
+         CASE WHEN coalesce(r.remaining, 0) = 0 THEN 100.0
+              ELSE least(100.0, 100.0 * (CASE WHEN r.processed IS NULL AND peer.peer_processed IS NULL THEN NULL
+                                             ELSE coalesce(r.processed, 0) + coalesce(peer.peer_processed, 0) END)
+                                 / nullif(greatest(r.found, peer.peer_found), 0)) END
+       ELSE CASE WHEN r.found > 0 AND r.processed IS NOT NULL THEN 100.0 * r.processed / r.found END
+  END AS completion_pct
+FROM runs r LEFT JOIN peer USING (server, run_label) WHERE r.status = 'Completed'"""
+
+OVERLAPPING_RUNS_SQL = f"""{_INTERVALS},
+w AS (SELECT * FROM intervals WHERE start_time >= {_WINDOW})
+SELECT a.server, a.run_label AS run_a, b.run_label AS run_b,
+       trunc((epoch_us(least(a.interval_end, b.interval_end)) - epoch_us(greatest(a.start_time, b.start_time))) / 1000.0)::BIGINT AS overlap_ms,
+       'WARNING' AS severity
+FROM w a JOIN w b ON a.server = b.server AND a.run_label < b.run_label
+ AND a.start_time <= b.interval_end AND b.start_time <= a.interval_end
+WHERE NOT (coalesce(a.parallel, false) AND coalesce(b.parallel, false))"""
+
+
+def _noop_sql(processed: str, severity: str) -> str:
+    return f"""{_INTERVALS}
+SELECT c.server, c.run_label, c.found, '{severity}' AS severity
+FROM intervals c
+WHERE c.start_time >= {_WINDOW} AND c.stop_reason = 'COMPLETED' AND c.found > 0 AND {processed}
+  AND NOT EXISTS (SELECT 1 FROM intervals o WHERE o.server = c.server AND o.run_label <> c.run_label AND o.processed > 0
+                  AND o.start_time <= c.interval_end AND c.start_time <= o.interval_end)
+  AND NOT EXISTS (SELECT 1 FROM refresh f WHERE f.server = c.server AND f.start_time BETWEEN c.start_time AND c.interval_end)"""
+
+
+SILENT_NOOP_RUN_SQL = _noop_sql("c.processed = 0", "CRITICAL")
+NOOP_UNCONFIRMED_SQL = _noop_sql("c.processed IS NULL", "INFO")
+
+RUN_SUMMARY_SQL = f"""{_BASE},
+c AS (SELECT server, run_label, count(*) FILTER (WHERE end_time IS NOT NULL AND error_number IS NULL) AS succeeded,
+             count(*) FILTER (WHERE error_number IS NOT NULL) AS failed FROM refresh GROUP BY ALL)
+SELECT r.server, r.run_label, r.found, coalesce(c.succeeded, 0) AS succeeded, coalesce(c.failed, 0) AS failed,
+       coalesce(c.succeeded, 0) + coalesce(c.failed, 0) AS processed, r.remaining,
+       CASE WHEN coalesce(c.failed, 0) > 0 OR (r.found > 0 AND coalesce(c.succeeded, 0) + coalesce(c.failed, 0) = 0) THEN 'ERROR'
+            WHEN r.remaining > 0 THEN 'WARNING' ELSE 'SUCCESS' END AS status
+FROM runs r LEFT JOIN c USING (server, run_label) WHERE r.status = 'Completed' AND NOT r.is_killed"""

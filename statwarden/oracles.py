@@ -48,6 +48,19 @@ ORACLES: dict[str, str] = {
     "silent_noop_run": diagnostics.SILENT_NOOP_RUN_SQL,
     "noop_unconfirmed": diagnostics.NOOP_UNCONFIRMED_SQL,
     "run_summary": diagnostics.RUN_SUMMARY_SQL,
+    "long_running_stats": diagnostics.LONG_RUNNING_STATS_SQL,
+    "failing_stats": diagnostics.FAILING_STATS_SQL,
+    "sample_rate_degradation": diagnostics.SAMPLE_RATE_DEGRADATION_SQL,
+    "degrading_throughput": diagnostics.DEGRADING_THROUGHPUT_SQL,
+    "excessive_overhead": diagnostics.EXCESSIVE_OVERHEAD_SQL,
+    "recurring_safety_stop": diagnostics.RECURRING_SAFETY_STOP_SQL,
+    "run_warning_codes": diagnostics.RUN_WARNING_CODES_SQL,
+    "cpu_correlation": diagnostics.CPU_CORRELATION_SQL,
+    "workload_concentration": diagnostics.WORKLOAD_CONCENTRATION_SQL,
+    "coverage_drift": diagnostics.COVERAGE_DRIFT_SQL,
+    "suboptimal_parameters": diagnostics.SUBOPTIMAL_PARAMETERS_SQL,
+    "version_history": diagnostics.VERSION_HISTORY_SQL,
+    "mopup_missing_pagecount": diagnostics.MOPUP_MISSING_PAGECOUNT_SQL,
 }
 
 JOBS = {
@@ -89,4 +102,17 @@ JOBS = {
     "silent_noop_run": diagnostics.silent_noop_run,
     "noop_unconfirmed": diagnostics.noop_unconfirmed,
     "run_summary": diagnostics.run_summary,
+    "long_running_stats": diagnostics.long_running_stats,
+    "failing_stats": diagnostics.failing_stats,
+    "sample_rate_degradation": diagnostics.sample_rate_degradation,
+    "degrading_throughput": diagnostics.degrading_throughput,
+    "excessive_overhead": diagnostics.excessive_overhead,
+    "recurring_safety_stop": diagnostics.recurring_safety_stop,
+    "run_warning_codes": diagnostics.run_warning_codes,
+    "cpu_correlation": diagnostics.cpu_correlation,
+    "workload_concentration": diagnostics.workload_concentration,
+    "coverage_drift": diagnostics.coverage_drift,
+    "suboptimal_parameters": diagnostics.suboptimal_parameters,
+    "version_history": diagnostics.version_history,
+    "mopup_missing_pagecount": diagnostics.mopup_missing_pagecount,
 }

@@ -429,7 +429,10 @@ _RUNS_SQL = f"""
 starts AS (
   SELECT server, id AS start_id, start_time, {_xml_field('RunLabel')} AS run_label, {_xml_field('Version')} AS version,
          {_xml_field('TimeLimit', 'INTEGER')} AS time_limit_s, {_xml_field('SortOrder')} AS sort_order,
-         {_xml_field('StatsInParallel')} AS par, {_xml_field('MopUpPass')} AS mop
+         {_xml_field('StatsInParallel')} AS par, {_xml_field('MopUpPass')} AS mop,
+         {_xml_field('TieredThresholds')} AS tiered, {_xml_field('QueryStore')} AS query_store,
+         {_xml_field('LockTimeout')} AS lock_timeout, {_xml_field('FirstTimeFullScanCapRows')} AS first_scan_cap,
+         {_xml_field('CriticalTables')} AS critical_tables
   FROM (SELECT *, coalesce(extended_info LIKE '%</Parameters>', false) AS ok FROM log WHERE command_type = 'STATS_RUN_START')
 ),
 first_starts AS (
@@ -439,13 +442,21 @@ first_starts AS (
 ends AS (
   SELECT server, id AS end_id, start_time AS end_time, {_xml_field('RunLabel')} AS run_label,
          {_xml_field('StopReason')} AS stop_reason, {_xml_field('StatsFound', 'INTEGER')} AS found,
-         {_xml_field('StatsProcessed', 'INTEGER')} AS processed, {_xml_field('StatsRemaining', 'INTEGER')} AS remaining
+         {_xml_field('StatsProcessed', 'INTEGER')} AS processed, {_xml_field('StatsRemaining', 'INTEGER')} AS remaining,
+         {_xml_field('WarningsCodes')} AS warning_codes, {_xml_flag('QSEnrichmentSkipped')} AS qs_enrichment_skipped,
+         coalesce({_xml_field('DelayWaitMs', 'BIGINT')}, 0) + coalesce({_xml_field('AgRedoWaitMs', 'BIGINT')}, 0)
+           + coalesce({_xml_field('RetryBackoffMs', 'BIGINT')}, 0) + coalesce({_xml_field('QueueClaimMs', 'BIGINT')}, 0) AS idle_ms
   FROM (SELECT *, coalesce(extended_info LIKE '%</Summary>', false) AS ok FROM log WHERE command_type = 'STATS_RUN_END')
 ),
 chosen AS (
   SELECT * FROM ends WHERE run_label IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY server, run_label ORDER BY coalesce(stop_reason <> 'KILLED', true) DESC, end_id DESC) = 1
 ),
+runs_x AS (
+  SELECT s.*, c.end_id, c.warning_codes, c.qs_enrichment_skipped, c.idle_ms,
+         CASE WHEN s.par IS NOT NULL THEN upper(s.par) = 'Y' END AS parallel_x
+  FROM first_starts s LEFT JOIN chosen c USING (server, run_label)
+),
 runs AS (
   SELECT s.server, s.run_label, s.start_time, c.end_time,
          CASE WHEN c.end_id IS NULL THEN 'KILLED' ELSE 'Completed' END AS status,
@@ -612,3 +623,111 @@ SELECT r.server, r.run_label, r.found, coalesce(c.succeeded, 0) AS succeeded, co
        CASE WHEN coalesce(c.failed, 0) > 0 OR (r.found > 0 AND coalesce(c.succeeded, 0) + coalesce(c.failed, 0) = 0) THEN 'ERROR'
             WHEN r.remaining > 0 THEN 'WARNING' ELSE 'SUCCESS' END AS status
 FROM runs r LEFT JOIN c USING (server, run_label) WHERE r.status = 'Completed' AND NOT r.is_killed"""
+
+_REFRESH_X_SQL = INGEST_COMMAND_LOG_SQL.replace(
+    "AS is_heap\n",
+    f"AS is_heap, {_xml_field('Rows', 'BIGINT')} AS rows, {_xml_field('QSPlanCount', 'INTEGER')} AS qs_plan_count,"
+    f" {_xml_field('QSBoost', 'DOUBLE')} AS qs_boost, error_message\n",
+)
+_BASE_X = f"{_BASE}, refresh_x AS ({_REFRESH_X_SQL})"
+
+LONG_RUNNING_STATS_SQL = f"""{_BASE_X}
+SELECT {_KEY}, count(*) AS long_refreshes, max(duration_ms) AS max_duration_ms, avg(duration_ms) AS avg_duration_ms,
+       max(rows) AS max_rows, 'WARNING' AS severity
+FROM refresh_x WHERE start_time >= {_WINDOW} AND duration_ms > 600000 GROUP BY ALL"""
+
+FAILING_STATS_SQL = f"""{_BASE_X}
+SELECT {_KEY}, count(*) AS fail_count, arg_max(error_number, (start_time, id)) AS last_error_number,
+       arg_max(error_message, (start_time, id)) AS last_error_message,
+       row_number() OVER (PARTITION BY server ORDER BY count(*) DESC, database_name, schema_name, object_name, statistics_name)::INTEGER AS rank
+FROM refresh_x WHERE failed AND start_time >= {_WINDOW}
+GROUP BY server, database_name, schema_name, object_name, statistics_name QUALIFY rank <= 20"""
+
+SAMPLE_RATE_DEGRADATION_SQL = f"""{_BASE}
+, ranked AS (SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY start_time DESC, id DESC) AS rn
+             FROM refresh WHERE end_time IS NOT NULL AND NOT failed AND sample_pct IS NOT NULL)
+SELECT {_KEY}, max(sample_pct) FILTER (WHERE rn = 1) AS latest_sample_pct,
+       max(sample_pct) FILTER (WHERE rn > 1) AS prior_max_sample_pct, 'CRITICAL' AS severity
+FROM ranked GROUP BY ALL
+HAVING max(sample_pct) FILTER (WHERE rn = 1) < max(sample_pct) FILTER (WHERE rn > 1) / 2.0"""
+
+DEGRADING_THROUGHPUT_SQL = f"""{_BASE},
+sided AS (
+  SELECT r.server, r.run_label,
+    CASE WHEN r.start_time >= TIMESTAMP '2026-11-24' AND r.start_time < TIMESTAMP '2026-12-01' THEN 'recent'
+         WHEN r.start_time >= TIMESTAMP '2026-11-17' AND r.start_time < TIMESTAMP '2026-11-24' THEN 'prior' END AS side
+  FROM runs r),
+agg AS (
+  SELECT s.server,
+    count(DISTINCT s.run_label) FILTER (WHERE side = 'prior') AS prior_runs,
+    count(DISTINCT s.run_label) FILTER (WHERE side = 'recent') AS recent_runs,
+    sum(f.duration_ms) FILTER (WHERE side = 'prior') AS p_ms, count(f.duration_ms) FILTER (WHERE side = 'prior') AS p_n,
+    sum(f.duration_ms) FILTER (WHERE side = 'recent') AS r_ms, count(f.duration_ms) FILTER (WHERE side = 'recent') AS r_n
+  FROM sided s LEFT JOIN refresh f USING (server, run_label) WHERE side IS NOT NULL GROUP BY s.server)
+SELECT server, p_ms / 1000.0 / p_n AS prior_sec_per_stat, r_ms / 1000.0 / r_n AS recent_sec_per_stat, prior_runs, recent_runs,
+       CASE WHEN prior_runs >= 5 AND recent_runs >= 5 THEN 'CRITICAL' ELSE 'WARNING' END AS severity
+FROM agg WHERE p_n > 0 AND r_n > 0 AND r_ms / 1000.0 / r_n >= 1.5 * (p_ms / 1000.0 / p_n)"""
+
+EXCESSIVE_OVERHEAD_SQL = f"""{_BASE},
+c AS (SELECT server, run_label, count(*) AS n, sum(coalesce(duration_ms, 0)) AS refresh_ms FROM refresh GROUP BY ALL),
+x AS (
+  SELECT r.server, r.run_label,
+         trunc((epoch_us(r.end_time) - epoch_us(r.start_time)) / 1000.0)::BIGINT AS run_ms, c.refresh_ms, rx.idle_ms,
+         coalesce([coalesce(TRY_CAST(p AS INTEGER), 0) for p in string_split(r.version, '.')] >= [3, 8, 5], false) AS idle_measured
+  FROM runs r JOIN c USING (server, run_label) JOIN (SELECT server, run_label, idle_ms FROM runs_x) rx USING (server, run_label)
+  WHERE r.start_time >= {_WINDOW} AND r.status = 'Completed' AND NOT r.is_killed AND c.n >= 50)
+SELECT *, 100.0 * (run_ms - refresh_ms - idle_ms) / nullif(run_ms, 0) AS overhead_pct, 'WARNING' AS severity
+FROM x WHERE 100.0 * (run_ms - refresh_ms - idle_ms) / nullif(run_ms, 0) > 40"""
+
+RECURRING_SAFETY_STOP_SQL = f"""{_BASE}
+SELECT server, stop_reason, count(*) AS runs, 'WARNING' AS severity FROM runs
+WHERE start_time >= {_WINDOW} AND stop_reason IN
+  ('TEMPDB_PRESSURE','AG_REDO_QUEUE','LOG_SPACE_HIGH','IO_CORRUPTION','FAIL_FAST','CONSECUTIVE_FAILURES','BATCH_LIMIT')
+GROUP BY ALL HAVING count(*) >= 2"""
+
+RUN_WARNING_CODES_SQL = f"""{_BASE}
+SELECT DISTINCT r.server, r.run_label, upper(trim(code)) AS code
+FROM runs r JOIN (SELECT server, run_label, warning_codes FROM runs_x) x USING (server, run_label), unnest(string_split(x.warning_codes, '|')) AS t(code)
+WHERE r.status = 'Completed' AND NOT r.is_killed AND trim(code) <> ''"""
+
+CPU_CORRELATION_SQL = f"""{_BASE}
+SELECT {_KEY}, arg_min(qs_cpu_ms, (start_time, id)) AS baseline_cpu_ms, arg_max(qs_cpu_ms, (start_time, id)) AS latest_cpu_ms,
+       CASE WHEN arg_min(qs_cpu_ms, (start_time, id)) >= 100 THEN least(1000.0,
+         100.0 * (arg_max(qs_cpu_ms, (start_time, id)) - arg_min(qs_cpu_ms, (start_time, id))) / arg_min(qs_cpu_ms, (start_time, id))) END AS change_pct
+FROM refresh WHERE end_time IS NOT NULL AND NOT failed AND start_time >= {_WINDOW} AND qs_cpu_ms IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2"""
+
+WORKLOAD_CONCENTRATION_SQL = f"""{_BASE},
+l AS (SELECT {_KEY}, max(qs_cpu_ms) AS load FROM refresh WHERE start_time >= {_WINDOW} AND qs_cpu_ms IS NOT NULL GROUP BY ALL),
+c AS (SELECT *, row_number() OVER w AS k, sum(load) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+             sum(load) OVER (PARTITION BY server) AS total
+      FROM l WINDOW w AS (PARTITION BY server ORDER BY load DESC, database_name, schema_name, object_name, statistics_name))
+SELECT server, min(k) FILTER (WHERE cum >= 0.8 * total) AS stats_to_80, count(*) AS total_stats
+FROM c GROUP BY server HAVING max(total) > 0"""
+
+COVERAGE_DRIFT_SQL = f"""{_BASE_X},
+s AS (SELECT f.server, f.qs_plan_count,
+        CASE WHEN r.start_time >= TIMESTAMP '2026-11-24' AND r.start_time < TIMESTAMP '2026-12-01' THEN 'recent'
+             WHEN r.start_time >= TIMESTAMP '2026-11-17' AND r.start_time < TIMESTAMP '2026-11-24' THEN 'prior' END AS side
+      FROM refresh_x f JOIN runs r USING (server, run_label)),
+a AS (SELECT server, 100.0 * count(*) FILTER (WHERE side = 'prior' AND qs_plan_count > 0) / nullif(count(*) FILTER (WHERE side = 'prior'), 0) AS prior_pct,
+             100.0 * count(*) FILTER (WHERE side = 'recent' AND qs_plan_count > 0) / nullif(count(*) FILTER (WHERE side = 'recent'), 0) AS recent_pct
+      FROM s WHERE side IS NOT NULL GROUP BY server)
+SELECT server, prior_pct, recent_pct, 'INFO' AS severity FROM a WHERE prior_pct - recent_pct >= 20"""
+
+SUBOPTIMAL_PARAMETERS_SQL = f"""{_BASE},
+l AS (SELECT r.*, x.tiered FROM runs r JOIN (SELECT server, run_label, tiered FROM runs_x) x USING (server, run_label)
+      WHERE coalesce([coalesce(TRY_CAST(p AS INTEGER), 0) for p in string_split(r.version, '.')] >= [2, 15], false)
+      QUALIFY row_number() OVER (PARTITION BY server ORDER BY start_time DESC, run_label DESC) = 1)
+SELECT server, run_label, time_limit_s IS NULL AS no_time_limit, coalesce(upper(tiered) = 'N', false) AS tiering_off, 'WARNING' AS severity
+FROM l WHERE time_limit_s IS NULL OR coalesce(upper(tiered) = 'N', false)"""
+
+VERSION_HISTORY_SQL = f"""{_BASE},
+v AS (SELECT server, version, min(start_time) AS first_start, max(start_time) AS last_start, count(*) AS runs FROM runs GROUP BY ALL),
+n AS (SELECT server, arg_max(version, ([coalesce(TRY_CAST(p AS INTEGER), 0) for p in string_split(version, '.')], version)) AS newest
+      FROM runs WHERE version IS NOT NULL GROUP BY server)
+SELECT v.*, coalesce(v.version = n.newest, false) AS is_latest FROM v LEFT JOIN n USING (server)"""
+
+MOPUP_MISSING_PAGECOUNT_SQL = f"""{_BASE}
+SELECT server, count(*) FILTER (WHERE coalesce(page_count = 0, true)) AS rows, count(*) AS mopup_rows, 'INFO' AS severity
+FROM refresh WHERE start_time >= {_WINDOW} AND from_mop_up GROUP BY server HAVING count(*) FILTER (WHERE coalesce(page_count = 0, true)) > 0"""

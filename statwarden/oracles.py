@@ -61,6 +61,15 @@ ORACLES: dict[str, str] = {
     "suboptimal_parameters": diagnostics.SUBOPTIMAL_PARAMETERS_SQL,
     "version_history": diagnostics.VERSION_HISTORY_SQL,
     "mopup_missing_pagecount": diagnostics.MOPUP_MISSING_PAGECOUNT_SQL,
+    "effective_counter": catalog.EFFECTIVE_COUNTER_SQL,
+    "modification_velocity": catalog.MODIFICATION_VELOCITY_SQL,
+    "budget_coverage": catalog.BUDGET_COVERAGE_SQL,
+    "rank_tables": catalog.RANK_TABLES_SQL,
+    "maintenance_worklist": catalog.MAINTENANCE_WORKLIST_SQL,
+    "adaptive_sample": catalog.ADAPTIVE_SAMPLE_SQL,
+    "first_scan_cap": catalog.FIRST_SCAN_CAP_SQL,
+    "resolve_sample_rate": catalog.RESOLVE_SAMPLE_RATE_SQL,
+    "top_plans": catalog.TOP_PLANS_SQL,
 }
 
 JOBS = {
@@ -115,4 +124,13 @@ JOBS = {
     "suboptimal_parameters": diagnostics.suboptimal_parameters,
     "version_history": diagnostics.version_history,
     "mopup_missing_pagecount": diagnostics.mopup_missing_pagecount,
+    "effective_counter": catalog.effective_counter,
+    "modification_velocity": catalog.modification_velocity,
+    "budget_coverage": catalog.budget_coverage,
+    "rank_tables": catalog.rank_tables,
+    "maintenance_worklist": catalog.maintenance_worklist,
+    "adaptive_sample": catalog.adaptive_sample,
+    "first_scan_cap": catalog.first_scan_cap,
+    "resolve_sample_rate": catalog.resolve_sample_rate,
+    "top_plans": catalog.top_plans,
 }

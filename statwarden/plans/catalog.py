@@ -299,3 +299,99 @@ SELECT *, row_number() OVER (PARTITION BY server ORDER BY is_critical DESC, modi
                              database_name, schema_name, object_name, statistics_name)::INTEGER AS rank
 FROM c
 """
+
+from statwarden.plans.diagnostics import _BASE, _BASE_X, _KEY
+
+_LAST_OK = f"""last_ok AS (
+  SELECT {_KEY}, arg_max(start_time, (start_time, id)) AS last_start, arg_max_null(modification_counter, (start_time, id)) AS logged_counter
+  FROM refresh WHERE end_time IS NOT NULL AND NOT failed GROUP BY ALL),
+cat AS (SELECT DISTINCT * FROM stat_catalog),
+eff AS (
+  SELECT c.*, l.last_start, l.logged_counter, coalesce(c.modification_counter, 0) AS catalog_counter,
+         CASE WHEN l.logged_counter IS NOT NULL AND l.logged_counter <= coalesce(c.modification_counter, 0)
+              THEN coalesce(c.modification_counter, 0) - l.logged_counter ELSE coalesce(c.modification_counter, 0) END AS effective_counter
+  FROM cat c LEFT JOIN last_ok l USING (server, database_name, schema_name, object_name, statistics_name))"""
+
+EFFECTIVE_COUNTER_SQL = f"""{_BASE}, {_LAST_OK}
+SELECT {_KEY}, catalog_counter, logged_counter, effective_counter FROM eff"""
+
+MODIFICATION_VELOCITY_SQL = f"""{_BASE}, {_LAST_OK}
+SELECT {_KEY}, effective_counter, (epoch_us(TIMESTAMP '2026-12-01') - epoch_us(last_start)) / 3600000000.0 AS hours,
+       effective_counter / nullif((epoch_us(TIMESTAMP '2026-12-01') - epoch_us(last_start)) / 3600000000.0, 0) AS velocity
+FROM eff"""
+
+_RANKED = """ranked AS (
+  SELECT DISTINCT server, database_name, schema_name, object_name, statistics_name, modification_counter,
+         (lower(object_name) LIKE 'order%' OR lower(object_name) LIKE 'payment%') AS is_critical
+  FROM stat_catalog WHERE modification_counter > 0),
+ranked2 AS (SELECT *, row_number() OVER (PARTITION BY server ORDER BY is_critical DESC, modification_counter DESC,
+                  database_name, schema_name, object_name, statistics_name)::INTEGER AS rank FROM ranked)"""
+
+_ESTIMATES = f"""est AS (
+  SELECT {_KEY}, max(duration_ms) AS estimate_ms FROM (
+    SELECT * FROM refresh WHERE end_time IS NOT NULL AND NOT failed AND duration_ms IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY {_KEY} ORDER BY start_time DESC, id DESC) <= 10) GROUP BY ALL)"""
+
+BUDGET_COVERAGE_SQL = f"""{_BASE}, {_RANKED}, {_ESTIMATES},
+b AS (SELECT r.*, coalesce(e.estimate_ms, 0) AS estimate_ms, coalesce(e.estimate_ms, 0) > 3600000 AS deferred
+      FROM ranked2 r LEFT JOIN est e USING (server, database_name, schema_name, object_name, statistics_name))
+SELECT {_KEY}, rank, estimate_ms,
+       sum(CASE WHEN deferred THEN 0 ELSE estimate_ms END) OVER (PARTITION BY server ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS cumulative_ms,
+       deferred,
+       NOT deferred AND sum(CASE WHEN deferred THEN 0 ELSE estimate_ms END) OVER (PARTITION BY server ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) <= 3600000 AS fits
+FROM b"""
+
+RANK_TABLES_SQL = f"""{_BASE}, {_RANKED}, {_ESTIMATES},
+t AS (SELECT server, database_name, schema_name, object_name, min(rank) AS best_rank, sum(coalesce(e.estimate_ms, 0))::BIGINT AS total_estimate_ms
+      FROM ranked2 r LEFT JOIN est e USING (server, database_name, schema_name, object_name, statistics_name) GROUP BY ALL)
+SELECT *, row_number() OVER (PARTITION BY server ORDER BY best_rank, total_estimate_ms DESC, database_name, schema_name, object_name)::INTEGER AS table_rank
+FROM t"""
+
+MAINTENANCE_WORKLIST_SQL = f"""{_BASE}, {_LAST_OK},
+tr AS (SELECT server, database_name, schema_name, object_name, sum(rows) AS table_rows FROM partitions GROUP BY ALL),
+q AS (
+  SELECT e.*, CASE WHEN e.last_updated IS NULL AND coalesce(tr.table_rows, 0) > 0 THEN 'NEVER_UPDATED'
+                   WHEN e.effective_counter >= 5000 THEN 'THRESHOLD' END AS qualify_reason
+  FROM eff e LEFT JOIN tr USING (server, database_name, schema_name, object_name)
+  WHERE NOT e.is_system AND NOT e.is_stretch AND NOT e.no_recompute
+    AND EXISTS (SELECT 1 FROM databases d WHERE d.server = e.server AND d.database_name = e.database_name AND NOT d.is_system))
+SELECT {_KEY}, effective_counter, qualify_reason,
+       row_number() OVER (PARTITION BY server ORDER BY qualify_reason <> 'NEVER_UPDATED', effective_counter DESC,
+                          database_name, schema_name, object_name, statistics_name)::INTEGER AS sequence,
+       'UPDATE STATISTICS [' || replace(database_name, ']', ']]') || '].[' || replace(schema_name, ']', ']]') || '].['
+         || replace(object_name, ']', ']]') || '] ([' || replace(statistics_name, ']', ']]') || '])' AS command
+FROM q WHERE qualify_reason IS NOT NULL"""
+
+_SLOW = f"""slow AS (SELECT {_KEY} FROM refresh WHERE end_time IS NOT NULL AND NOT failed GROUP BY ALL HAVING max(duration_ms) > 600000),
+adaptive AS (SELECT DISTINCT c.server, c.database_name, c.schema_name, c.object_name, c.statistics_name, c.rows,
+                    CASE WHEN c.rows > 100000000 THEN 100.0 * 10000000 / c.rows ELSE 10.0 END AS sample_pct
+             FROM stat_catalog c JOIN slow USING (server, database_name, schema_name, object_name, statistics_name)),
+ok AS (SELECT DISTINCT {_KEY} FROM refresh WHERE end_time IS NOT NULL AND NOT failed),
+ptab AS (SELECT server, database_name, schema_name, object_name, sum(rows) AS part_rows FROM partitions GROUP BY ALL),
+first AS (
+  SELECT DISTINCT c.server, c.database_name, c.schema_name, c.object_name, c.statistics_name,
+         coalesce(c.rows, p.part_rows)::BIGINT AS size, greatest(1.0, 100.0 * 50000000 / coalesce(c.rows, p.part_rows)) AS sample_pct
+  FROM stat_catalog c LEFT JOIN ptab p USING (server, database_name, schema_name, object_name)
+  WHERE NOT EXISTS (SELECT 1 FROM ok WHERE ok.server = c.server AND ok.database_name = c.database_name AND ok.schema_name = c.schema_name
+                    AND ok.object_name = c.object_name AND ok.statistics_name = c.statistics_name)
+    AND coalesce(c.rows, p.part_rows) > 50000000)"""
+
+ADAPTIVE_SAMPLE_SQL = f"{_BASE}, {_SLOW} SELECT * FROM adaptive"
+FIRST_SCAN_CAP_SQL = f"{_BASE}, {_SLOW} SELECT * FROM first"
+
+RESOLVE_SAMPLE_RATE_SQL = f"""{_BASE}, {_SLOW}
+SELECT DISTINCT c.server, c.database_name, c.schema_name, c.object_name, c.statistics_name,
+  CASE WHEN lower(c.object_name) LIKE 'order%' OR lower(c.object_name) LIKE 'payment%' THEN 'CRITICAL'
+       WHEN a.sample_pct IS NOT NULL THEN 'SLOW' WHEN f.sample_pct IS NOT NULL THEN 'FIRST_SCAN'
+       WHEN c.persisted_sample_pct IS NOT NULL THEN 'PERSISTED' ELSE 'AUTO' END AS source,
+  CASE WHEN lower(c.object_name) LIKE 'order%' OR lower(c.object_name) LIKE 'payment%' THEN 100.0
+       WHEN a.sample_pct IS NOT NULL THEN a.sample_pct WHEN f.sample_pct IS NOT NULL THEN f.sample_pct
+       ELSE c.persisted_sample_pct END AS sample_pct
+FROM stat_catalog c
+LEFT JOIN adaptive a USING (server, database_name, schema_name, object_name, statistics_name)
+LEFT JOIN first f USING (server, database_name, schema_name, object_name, statistics_name)"""
+
+TOP_PLANS_SQL = f"""WITH m AS ({PLAN_METRICS_SQL})
+SELECT server, database_name, plan_id, cpu_ms,
+       row_number() OVER (PARTITION BY server, database_name ORDER BY cpu_ms DESC, plan_id)::INTEGER AS rank
+FROM m QUALIFY rank <= 500"""

@@ -68,7 +68,8 @@ def ingest_refresh_rows(spark: SparkSession, f: Fleet) -> DataFrame:
         new = rows.join(held, ["server", "id"], "left").filter(
             F.col("held_closed").isNull() | (~F.col("held_closed") & F.col("is_closed"))
         ).drop("held_closed")
-    new.write.mode("append").partitionBy("server", "start_date").parquet(path)
+    # Cluster by the partition columns first: one file per partition folder, not one per task.
+    new.repartition("server", "start_date").write.mode("append").partitionBy("server", "start_date").parquet(path)
     quarantine = cl.corrupt_payloads(f.log)
     append_missing(spark, quarantine, table_dir(spark, "refresh_quarantine", f.path), ["server", "id"])
     stored = spark.read.schema(rows.schema).parquet(path)
@@ -76,12 +77,12 @@ def ingest_refresh_rows(spark: SparkSession, f: Fleet) -> DataFrame:
 
 
 def store_runs(spark: SparkSession, f: Fleet) -> DataFrame:
-    """Write the runs table clustered by (server, run_label) and read it back."""
+    """Write the runs table hashed and sorted by (server, run_label) and read it back."""
     from statwarden.plans.context import new_output_dir
 
     path = new_output_dir(spark, "runs")
     runs = f.runs.select(*RUN_COLUMNS)
-    runs.repartition("server").sortWithinPartitions("server", "run_label").write.mode("overwrite").parquet(path)
+    runs.repartition("server", "run_label").sortWithinPartitions("server", "run_label").write.mode("overwrite").parquet(path)
     return spark.read.schema(runs.schema).parquet(path)
 
 

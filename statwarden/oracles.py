@@ -7,7 +7,7 @@ names; the tests compare the Spark jobs with them.
 
 from __future__ import annotations
 
-from statwarden.plans import catalog, diagnostics, statistics, trace
+from statwarden.plans import catalog, diagnostics, fleet_report, statistics, trace
 
 ORACLES: dict[str, str] = {
     "build_runs": diagnostics.BUILD_RUNS_SQL,
@@ -70,6 +70,16 @@ ORACLES: dict[str, str] = {
     "first_scan_cap": catalog.FIRST_SCAN_CAP_SQL,
     "resolve_sample_rate": catalog.RESOLVE_SAMPLE_RATE_SQL,
     "top_plans": catalog.TOP_PLANS_SQL,
+    "event_list": trace.EVENT_LIST_SQL,
+    "pair_statements": trace.PAIR_STATEMENTS_SQL,
+    "denied_runs": diagnostics.DENIED_RUNS_SQL,
+    "close_orphans": diagnostics.CLOSE_ORPHANS_SQL,
+    "priority_pass_empty": diagnostics.PRIORITY_PASS_EMPTY_SQL,
+    "mopup_ineffective": diagnostics.MOPUP_INEFFECTIVE_SQL,
+    "long_running_detail": diagnostics.LONG_RUNNING_DETAIL_SQL,
+    "server_tokens": fleet_report.SERVER_TOKENS_SQL,
+    "read_fleet": fleet_report.READ_FLEET_SQL,
+    "collection_status": fleet_report.COLLECTION_STATUS_SQL,
 }
 
 JOBS = {
@@ -133,4 +143,14 @@ JOBS = {
     "first_scan_cap": catalog.first_scan_cap,
     "resolve_sample_rate": catalog.resolve_sample_rate,
     "top_plans": catalog.top_plans,
+    "event_list": trace.event_list,
+    "pair_statements": trace.pair_statements,
+    "denied_runs": diagnostics.denied_runs,
+    "close_orphans": diagnostics.close_orphans,
+    "priority_pass_empty": diagnostics.priority_pass_empty,
+    "mopup_ineffective": diagnostics.mopup_ineffective,
+    "long_running_detail": diagnostics.long_running_detail,
+    "server_tokens": fleet_report.server_tokens,
+    "read_fleet": fleet_report.read_fleet,
+    "collection_status": fleet_report.collection_status,
 }

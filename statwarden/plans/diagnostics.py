@@ -731,3 +731,37 @@ SELECT v.*, coalesce(v.version = n.newest, false) AS is_latest FROM v LEFT JOIN
 MOPUP_MISSING_PAGECOUNT_SQL = f"""{_BASE}
 SELECT server, count(*) FILTER (WHERE coalesce(page_count = 0, true)) AS rows, count(*) AS mopup_rows, 'INFO' AS severity
 FROM refresh WHERE start_time >= {_WINDOW} AND from_mop_up GROUP BY server HAVING count(*) FILTER (WHERE coalesce(page_count = 0, true)) > 0"""
+
+DENIED_RUNS_SQL = f"""{_BASE},
+d AS (SELECT server, id, start_time AS denied_at,
+        {_xml_field('SessionId', 'INTEGER')} AS session_id, {_xml_field('HolderSessionId', 'INTEGER')} AS holder_session_id,
+        {_xml_field('HolderLoginTime', 'TIMESTAMP')} AS holder_login_time, {_xml_field('AcquiredAt', 'TIMESTAMP')} AS acquired_at
+      FROM (SELECT *, coalesce(extended_info LIKE '%</Denied>', false) AS ok FROM log WHERE command_type = 'STATS_RUN_DENIED'))
+SELECT d.*, (SELECT r.run_label FROM runs r WHERE r.server = d.server AND r.start_time <= d.denied_at
+             ORDER BY r.start_time DESC, r.run_label DESC LIMIT 1) AS holder_run
+FROM d"""
+
+CLOSE_ORPHANS_SQL = f"""{_BASE},
+n AS (SELECT server, run_label, start_time, status,
+             lead(start_time) OVER (PARTITION BY server ORDER BY start_time, run_label) AS next_start FROM runs)
+SELECT server, run_label, start_time, 'KILLED' AS stop_reason, coalesce(next_start, TIMESTAMP '2026-12-01 00:00:00') AS closed_at
+FROM n WHERE status = 'KILLED' AND start_time < TIMESTAMP '2026-11-30 00:00:00'"""
+
+PRIORITY_PASS_EMPTY_SQL = f"""{_BASE},
+c AS (SELECT server, run_label, count(*) FILTER (WHERE from_mop_up) AS m, count(*) FILTER (WHERE NOT from_mop_up) AS p FROM refresh GROUP BY ALL)
+SELECT r.server, r.run_label, c.m AS mopup_refreshes, r.version,
+       [coalesce(TRY_CAST(x AS INTEGER), 0) for x in string_split(r.version, '.')] >= [3, 7, 0] AS threshold_halving_supported
+FROM runs r JOIN c USING (server, run_label) WHERE r.start_time >= {_WINDOW} AND c.m > 0 AND c.p = 0"""
+
+MOPUP_INEFFECTIVE_SQL = f"""{_BASE},
+c AS (SELECT server, run_label, count(*) FILTER (WHERE from_mop_up) AS m FROM refresh GROUP BY ALL)
+SELECT r.server, count(*) AS mopup_runs, 'WARNING' AS severity
+FROM runs r LEFT JOIN c USING (server, run_label)
+WHERE r.start_time >= {_WINDOW} AND r.mop_up AND coalesce(c.m, 0) = 0 GROUP BY r.server HAVING count(*) >= 3"""
+
+LONG_RUNNING_DETAIL_SQL = f"""{_BASE}
+SELECT {_KEY}, avg(duration_ms) / 1000.0 AS avg_duration_sec, count(*) AS refreshes, avg(sample_pct) AS avg_sample_pct,
+       row_number() OVER (PARTITION BY server ORDER BY avg(duration_ms) DESC, database_name, schema_name, object_name, statistics_name)::INTEGER AS rank
+FROM refresh WHERE start_time >= {_WINDOW} AND duration_ms IS NOT NULL
+GROUP BY server, database_name, schema_name, object_name, statistics_name
+HAVING avg(duration_ms) / 1000.0 > 600 QUALIFY rank <= 20"""

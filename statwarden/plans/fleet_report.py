@@ -604,3 +604,20 @@ def recommendations(spark: SparkSession, path: str) -> DataFrame:
     """All findings with severity and remedy, most severe first."""
     order = F.when(F.col("severity") == "CRITICAL", 0).when(F.col("severity") == "WARNING", 1).otherwise(2)
     return fleet_findings(spark, path).orderBy(order, "server", "category", "finding")
+
+
+# Reference SQL over the input tables as views, stating what some jobs above return.
+SERVER_TOKENS_SQL = """
+SELECT DISTINCT server, 'SRV_' || upper(substring(sha256('fleet-2026|' || upper(server)), 1, 8)) AS token FROM command_log
+"""
+
+READ_FLEET_SQL = """
+WITH inv AS (SELECT lower(regexp_replace(server, '^\\s+|\\s+$', '', 'g')) AS server_key, time_zone FROM inventory),
+s AS (SELECT server_key, min(time_zone) AS time_zone FROM inv WHERE server_key <> '' GROUP BY ALL),
+l AS (SELECT lower(regexp_replace(server, '^\\s+|\\s+$', '', 'g')) AS server_key, count(*) AS n FROM command_log GROUP BY ALL)
+SELECT s.server_key, s.time_zone, coalesce(l.n, 0) AS log_rows FROM s LEFT JOIN l USING (server_key)
+"""
+
+COLLECTION_STATUS_SQL = f"""
+SELECT server_key, CASE WHEN log_rows > 0 THEN 'COMPLETE' ELSE 'FAILED' END AS status, log_rows FROM ({READ_FLEET_SQL})
+"""

@@ -90,3 +90,18 @@ k AS (SELECT server, upper(trim(map_value)) AS wait_name, min(map_key) AS map_ke
 SELECT s.server, n.wait_name, k.map_key, k.map_key IS NOT NULL AS resolved
 FROM s CROSS JOIN n LEFT JOIN k ON k.server = s.server AND k.wait_name = n.wait_name
 """
+
+EVENT_LIST_SQL = f"""
+SELECT server, event_name, event_time, session_id, database_name, duration_us // 1000 AS duration_ms,
+       cpu_us // 1000 AS cpu_ms, logical_reads, substring(sql_text, 1, 200) AS sql_text
+FROM (SELECT DISTINCT * FROM ({_CAPTURED_SQL}))
+"""
+
+PAIR_STATEMENTS_SQL = f"""
+WITH c AS (SELECT DISTINCT * FROM ({_CAPTURED_SQL})),
+s AS (SELECT server, session_id, substring(sql_text, 1, 200) AS k, event_time FROM c WHERE event_name = 'sp_statement_starting'),
+e AS (SELECT server, session_id, substring(sql_text, 1, 200) AS k, event_time FROM c WHERE event_name = 'sp_statement_completed')
+SELECT s.server, s.session_id, s.k AS sql_text, s.event_time AS start_time, e.event_time AS end_time,
+       epoch_us(e.event_time) // 1000 - epoch_us(s.event_time) // 1000 AS duration_ms
+FROM s LEFT JOIN e ON e.server = s.server AND e.session_id = s.session_id AND e.k = s.k AND e.event_time >= s.event_time
+"""

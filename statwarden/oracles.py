@@ -80,6 +80,10 @@ ORACLES: dict[str, str] = {
     "server_tokens": fleet_report.SERVER_TOKENS_SQL,
     "read_fleet": fleet_report.READ_FLEET_SQL,
     "collection_status": fleet_report.COLLECTION_STATUS_SQL,
+    "critical_no_match": diagnostics.CRITICAL_NO_MATCH_SQL,
+    "failure_streaks": diagnostics.FAILURE_STREAKS_SQL,
+    "parameter_churn": diagnostics.PARAMETER_CHURN_SQL,
+    "unused_features": diagnostics.UNUSED_FEATURES_SQL,
 }
 
 JOBS = {
@@ -153,4 +157,8 @@ JOBS = {
     "server_tokens": fleet_report.server_tokens,
     "read_fleet": fleet_report.read_fleet,
     "collection_status": fleet_report.collection_status,
+    "critical_no_match": diagnostics.critical_no_match,
+    "failure_streaks": diagnostics.failure_streaks,
+    "parameter_churn": diagnostics.parameter_churn,
+    "unused_features": diagnostics.unused_features,
 }

@@ -432,7 +432,8 @@ starts AS (
          {_xml_field('StatsInParallel')} AS par, {_xml_field('MopUpPass')} AS mop,
          {_xml_field('TieredThresholds')} AS tiered, {_xml_field('QueryStore')} AS query_store,
          {_xml_field('LockTimeout')} AS lock_timeout, {_xml_field('FirstTimeFullScanCapRows')} AS first_scan_cap,
-         {_xml_field('CriticalTables')} AS critical_tables
+         {_xml_field('CriticalTables')} AS critical_tables, {_xml_field('ModificationThreshold')} AS mod_threshold,
+         {_xml_field('TimeLimit')} AS time_limit_raw
   FROM (SELECT *, coalesce(extended_info LIKE '%</Parameters>', false) AS ok FROM log WHERE command_type = 'STATS_RUN_START')
 ),
 first_starts AS (
@@ -765,3 +766,47 @@ SELECT {_KEY}, avg(duration_ms) / 1000.0 AS avg_duration_sec, count(*) AS refres
 FROM refresh WHERE start_time >= {_WINDOW} AND duration_ms IS NOT NULL
 GROUP BY server, database_name, schema_name, object_name, statistics_name
 HAVING avg(duration_ms) / 1000.0 > 600 QUALIFY rank <= 20"""
+
+_V215 = "coalesce([coalesce(TRY_CAST(p AS INTEGER), 0) for p in string_split(version, '.')] >= [2, 15], false)"
+
+CRITICAL_NO_MATCH_SQL = f"""{_BASE},
+l AS (SELECT * FROM runs_x WHERE {_V215} QUALIFY row_number() OVER (PARTITION BY server ORDER BY start_time DESC, run_label DESC) = 1),
+p AS (SELECT DISTINCT server, run_label, trim(x) AS pattern FROM l, unnest(string_split_regex(critical_tables, '[,;]')) AS t(x) WHERE trim(x) <> ''),
+names AS (SELECT DISTINCT server, lower(object_name) AS n FROM stat_catalog)
+SELECT server, run_label, pattern, 'WARNING' AS severity FROM p
+WHERE NOT EXISTS (SELECT 1 FROM names WHERE names.server = p.server AND names.n LIKE lower(p.pattern))"""
+
+FAILURE_STREAKS_SQL = f"""{_BASE},
+r AS (SELECT f.server, f.run_label, f.position, f.id, f.failed, x.stop_reason FROM refresh f JOIN runs x USING (server, run_label)),
+g AS (SELECT *, sum(CASE WHEN failed THEN 0 ELSE 1 END) OVER (PARTITION BY server, run_label ORDER BY position NULLS LAST, id
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp FROM r),
+s AS (SELECT server, run_label, grp, count(*) AS n FROM g WHERE failed GROUP BY ALL),
+runs_with AS (SELECT DISTINCT server, run_label, stop_reason FROM r)
+SELECT w.server, w.run_label, coalesce(max(s.n), 0)::INTEGER AS peak_streak,
+       coalesce(max(s.n), 0) >= 3 AND NOT coalesce(w.stop_reason IN ('FAIL_FAST', 'CONSECUTIVE_FAILURES'), false) AS elevated
+FROM runs_with w LEFT JOIN s USING (server, run_label) GROUP BY w.server, w.run_label, w.stop_reason"""
+
+PARAMETER_CHURN_SQL = f"""{_BASE},
+w AS (SELECT * FROM runs_x WHERE start_time >= {_WINDOW} AND {_V215}),
+p AS (SELECT server,
+        lag(run_label) OVER o IS NOT NULL AS has_prev,
+        (time_limit_raw IS DISTINCT FROM lag(time_limit_raw) OVER o) OR (sort_order IS DISTINCT FROM lag(sort_order) OVER o)
+        OR (query_store IS DISTINCT FROM lag(query_store) OVER o) OR (mod_threshold IS DISTINCT FROM lag(mod_threshold) OVER o)
+        OR (tiered IS DISTINCT FROM lag(tiered) OVER o) OR (par IS DISTINCT FROM lag(par) OVER o)
+        OR (mop IS DISTINCT FROM lag(mop) OVER o) AS changed
+      FROM w WINDOW o AS (PARTITION BY server ORDER BY start_time, run_label))
+SELECT server, count(*) AS pairs, count(*) FILTER (WHERE changed) AS changed_pairs, 'WARNING' AS severity
+FROM p WHERE has_prev GROUP BY server HAVING count(*) >= 4 AND count(*) FILTER (WHERE changed) > count(*) / 2"""
+
+UNUSED_FEATURES_SQL = f"""{_BASE},
+w AS (SELECT * FROM runs_x WHERE start_time >= {_WINDOW} AND {_V215}),
+u AS (SELECT server, bool_or(first_scan_cap IS NOT NULL) AS FIRST_SCAN_CAP, bool_or(critical_tables IS NOT NULL) AS CRITICAL_TABLES,
+             bool_or(coalesce(upper(mop) = 'Y', false)) AS MOP_UP, bool_or(coalesce(upper(query_store) = 'Y', false)) AS WORKLOAD_ORDER,
+             bool_or(coalesce(upper(par) = 'Y', false)) AS PARALLEL FROM w GROUP BY server)
+SELECT server, feature, 'INFO' AS severity FROM (
+  SELECT server, 'FIRST_SCAN_CAP' AS feature FROM u WHERE NOT FIRST_SCAN_CAP
+  UNION ALL SELECT server, 'CRITICAL_TABLES' FROM u WHERE NOT CRITICAL_TABLES
+  UNION ALL SELECT server, 'MOP_UP' FROM u WHERE NOT MOP_UP
+  UNION ALL SELECT server, 'WORKLOAD_ORDER' FROM u WHERE NOT WORKLOAD_ORDER
+  UNION ALL SELECT server, 'PARALLEL' FROM u WHERE NOT PARALLEL
+  UNION ALL SELECT DISTINCT server, 'INTEGRITY_CHECK' FROM runs WHERE start_time >= {_WINDOW} AND stop_reason = 'IO_CORRUPTION')"""

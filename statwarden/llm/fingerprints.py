@@ -22,6 +22,8 @@ from statwarden.llm.common import read_documents
 SHINGLE_WORDS = 5
 PARTS = 8
 SAMPLES = 8
+#: Tasks for each of the session's shuffle partitions: a text's terms take many times its room, and those of a task should fit in memory.
+TASKS = 8
 SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -44,17 +46,22 @@ def _sample(number: int) -> Column:
     return F.min(F.shiftleft(((rank + 4096) * (1 << 30)).cast("long"), 16).bitwiseOR(code)).bitwiseAND(0xFFFF).cast("int")
 
 
-def shingles(text: Column, words: int = SHINGLE_WORDS) -> Column:
-    """The word shingles of a text, as an array of structs; a shorter text is one shingle, also an empty one."""
+def padded_words(text: Column) -> Column:
+    """The words of a text, filled up with empty ones to the length of a shingle."""
     found = F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")
-    padded = F.concat(found, F.array_repeat(F.lit(""), F.greatest(words - F.size(found), F.lit(0))))
-    return F.arrays_zip(*(F.slice(padded, k + 1, F.greatest(F.size(found) - words + 1, F.lit(1))) for k in range(words)))
+    return F.concat(found, F.array_repeat(F.lit(""), F.greatest(SHINGLE_WORDS - F.size(found), F.lit(0))))
+
+
+def shingles(words: Column) -> Column:
+    """The shingles of padded words, as an array of structs; a shorter text is one shingle, also an empty one."""
+    return F.arrays_zip(*(F.slice(words, k + 1, F.size(words) - SHINGLE_WORDS + 1) for k in range(SHINGLE_WORDS)))
 
 
 def signatures(texts: DataFrame, keys: list[str], versions: list[str]) -> DataFrame:
     """For each row of ``keys``, an array of 16-bit samples for every column named in ``versions``; 0 where a part has no terms."""
     each = F.explode(F.array(*(F.struct(F.lit(k).alias("version"), F.col(c).alias("text")) for k, c in enumerate(versions)))).alias("v")
-    terms = texts.select(*keys, each).select(*keys, "v.version", F.explode(shingles(F.col("v.text"))).alias("shingle"))
+    split = texts.select(*keys, each).select(*keys, "v.version", padded_words(F.col("v.text")).alias("words"))
+    terms = split.select(*keys, "version", F.explode(shingles(F.col("words"))).alias("shingle"))
     weighted = terms.select(*keys, "version", F.xxhash64("shingle").alias("term")).groupBy(*keys, "version", "term").agg(F.log(F.count("*")).alias("log_weight"))
     drawn = weighted.groupBy(*keys, "version", F.pmod("term", F.lit(PARTS)).alias("part")).agg(*(_sample(k).alias(f"s{k}") for k in range(SAMPLES)))
     found = [
@@ -89,7 +96,8 @@ def with_next(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))
-    ranges = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = TASKS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = 4 * tasks
     edges = rows.approxQuantile("key", [k / ranges for k in range(1, ranges)], 1 / (4 * ranges))
     splits = [float("-inf"), *sorted(set(edges)), float("inf")]
     if len(splits) < 3:
@@ -100,7 +108,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     order = Window.orderBy("bucket")
     following = tops.select(F.coalesce(F.lag("top").over(order), F.max("top").over(Window.partitionBy())).alias("key"), F.col("bucket").alias("host"))
     guests = rows.join(F.broadcast(following), "key").select("doc_id", "text", "key", F.col("host").alias("bucket"), F.lit(True).alias("guest"))
-    everyone = dealt.withColumn("guest", F.lit(False)).unionByName(guests)
+    everyone = dealt.withColumn("guest", F.lit(False)).unionByName(guests).repartition(tasks, "bucket")
     window = Window.partitionBy("bucket").orderBy("guest", F.desc("key"), "text")
     return everyone.withColumn("place", F.row_number().over(window)).withColumn("next_text", F.lead("text").over(window))
 

@@ -42,6 +42,9 @@ _spelled = re.compile(rf"(?<![^\W_])(?:{_names})(?:[ -](?:{_names}|[0-9]+))+(?![
 _spelled_pair = re.compile(rf"(?:{_names})[ -](?:{_names}|[0-9])")
 _host = r"[A-Za-z0-9-]+(?:(?:\s*[\[({]\s*(?:dot|\.)\s*[\])}]\s*|\s+dot\s+|\.)[A-Za-z0-9-]+)+"
 _address = re.compile(rf"(?<=[A-Za-z0-9])(?P<at>\s*[\[({{]\s*(?:at|@)\s*[\])}}]\s*|\s+at\s+|\s*@\s*)(?P<host>{_host})", re.I)
+#: Endings that make plain words around "at" and "dot" an address.
+_ending = re.compile(r"(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu)\Z", re.I)
+_bracket = re.compile(r"[\[({]")
 _dot = re.compile(r"\s*[\[({]\s*(?:dot|\.)\s*[\])}]\s*|\s+dot\s+", re.I)
 _disguised_sign = re.compile(r"[\[({]\s*(?:at|@|dot|\.)\s*[\])}]|\sdot\s", re.I)
 
@@ -119,9 +122,9 @@ def _spelled_digits(match: re.Match) -> list[tuple[int, int, str]]:
 
 
 def _address_signs(match: re.Match) -> list[tuple[int, int, str]]:
-    """The at and dot signs of an address; a plain "at" needs a disguised dot after it."""
+    """The at and dot signs of an address; without brackets, it must end as addresses do."""
     dots = [(match.start("host") + m.start(), match.start("host") + m.end(), ".") for m in _dot.finditer(match["host"])]
-    if not dots and not re.search(r"[\[({]", match["at"]):
+    if not _bracket.search(match[0]) and not (dots and _ending.search(match["host"])):
         return []
     return [(*match.span("at"), "@"), *dots]
 

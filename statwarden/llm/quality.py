@@ -125,7 +125,8 @@ def fit_quality_model(labelled: DataFrame, texts_per_label: int = 3000, hidden:
                 for piece in text_pieces(text):
                     add_contexts(total, word_slots(piece), *index.value)
         used = np.flatnonzero(np.abs(total).sum(1))
-        yield pd.DataFrame({"slot": used, "context": list(total[used])})
+        if len(used):
+            yield pd.DataFrame({"slot": used, "context": list(total[used])})
 
     sample = sample_by_label(labelled, texts_per_label).repartition(4, "text").persist()
     context = np.zeros((WORDS, SIZE), np.float64)

@@ -231,7 +231,7 @@ def excessive_overhead(window_runs: DataFrame, counts: DataFrame, pct: float = 4
     )
     return df.filter(F.col("overhead_pct") > pct).select(
         "server", "run_label", "run_ms", F.col("refresh_ms").cast("bigint").alias("refresh_ms"), "idle_ms",
-        "idle_measured", "overhead_pct", _sev("WARNING"),
+        "idle_measured", "overhead_pct",
     )
 
 
@@ -247,7 +247,7 @@ def perpetually_skipped(runs: DataFrame, remaining: DataFrame, n: int = 3) -> Da
         lists.groupBy(*STAT_KEY)
         .agg(F.count_distinct("run_label").alias("runs"), F.avg("position").alias("avg_position"))
         .filter(F.col("runs") == n)
-        .select(*STAT_KEY, "avg_position", _sev("WARNING"))
+        .select(*STAT_KEY, "avg_position")
         .orderBy(F.col("avg_position").desc(), *STAT_KEY)
     )
 

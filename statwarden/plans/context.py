@@ -40,6 +40,8 @@ def work_dir(spark: SparkSession) -> str:
         conf = spark.conf.get("spark.checkpoint.dir", None)
         if conf:
             return conf.rstrip("/")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
         path = tempfile.mkdtemp(prefix="statwarden-")
         spark.conf.set("spark.checkpoint.dir", path)
         spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd-checkpoints"))

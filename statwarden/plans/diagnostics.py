@@ -677,7 +677,7 @@ x AS (
          coalesce([coalesce(TRY_CAST(p AS INTEGER), 0) for p in string_split(r.version, '.')] >= [3, 8, 5], false) AS idle_measured
   FROM runs r JOIN c USING (server, run_label) JOIN (SELECT server, run_label, idle_ms FROM runs_x) rx USING (server, run_label)
   WHERE r.start_time >= {_WINDOW} AND r.status = 'Completed' AND NOT r.is_killed AND c.n >= 50)
-SELECT *, 100.0 * (run_ms - refresh_ms - idle_ms) / nullif(run_ms, 0) AS overhead_pct, 'WARNING' AS severity
+SELECT *, 100.0 * (run_ms - refresh_ms - idle_ms) / nullif(run_ms, 0) AS overhead_pct
 FROM x WHERE 100.0 * (run_ms - refresh_ms - idle_ms) / nullif(run_ms, 0) > 40"""
 
 RECURRING_SAFETY_STOP_SQL = f"""{_BASE}

@@ -48,8 +48,9 @@ def _read(spark: SparkSession, table: str, folder: str, files_per_batch: int = 2
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def _run(query, timeout_s: int = 1800) -> None:
-    query.awaitTermination(timeout_s)
+def _run(query) -> None:
+    """Wait until a stream has read all its input, however long that takes."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 

@@ -184,23 +184,6 @@ RESULT_SET_NAMES = {
     12: "HighCpuPositions", 13: "QSCorrelation",
 }
 
-# Columns that identify each result set, tested in this order; the first match wins.
-IDENTIFYING_COLUMNS = [
-    (1, ["Grade", "Score", "Headline"], []),
-    (2, ["Finding", "Recommendation", "Severity"], []),
-    (3, ["TotalRuns"], []),
-    (4, ["RunLabel", "StopReason", "IsKilled"], []),
-    (5, ["TotalDurationSec"], []),
-    (6, ["FailCount"], []),
-    (7, ["AvgDurationSec"], ["FailCount"]),
-    (8, ["TieredThresholds"], []),
-    (9, ["OriginalName", "ObfuscatedName"], []),
-    (10, ["WeekLabel", "TrendDirection"], []),
-    (11, ["DeltaVsPrior"], []),
-    (12, ["ProcessingPosition", "WorkloadRank"], []),
-    (13, ["CpuTrend", "CpuChangePct"], []),
-]
-
 
 def _pascal(name: str) -> str:
     return "".join(p[:1].upper() + p[1:] for p in name.split("_"))
@@ -220,9 +203,7 @@ def result_sets(spark: SparkSession, path: str) -> dict[int, DataFrame]:
 def _result_sets(spark: SparkSession, path: str) -> dict[int, DataFrame]:
     f = fleet(spark, path)
     dash = dashboard(spark, path).drop("position")
-    params = ck.parameter_changes(f.runs).filter(F.col("setting") == "TieredThresholds").select(
-        "server", "run_label", F.col("old_value").alias("tiered_thresholds_before"), F.col("new_value").alias("tiered_thresholds")
-    )
+    params = ck.parameter_changes(f.runs)
     corr = ck.cpu_correlation(f.refresh, f.window_start).withColumn(
         "cpu_trend",
         F.when(F.col("change_pct") < -5, "IMPROVING").when(F.col("change_pct") > 5, "REGRESSING").when(
@@ -278,17 +259,17 @@ def _envelope(spark: SparkSession, path: str) -> DataFrame:
 
 
 def route_result_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Assign JSON rows to a result set by the columns they carry; unmatched rows get NULL."""
+    """Assign JSON rows to a result set by the columns they carry; unmatched rows get NULL.
+
+    A row belongs to the result set all of whose columns it has; of several, to
+    the one with the most columns.
+    """
     rows = result_envelope(spark, path).filter(~F.col("RowData").contains('"DataStatus"'))
     keys = F.json_object_keys("RowData")
     routed = F.lit(None).cast("int")
-    for rid, need, without in reversed(IDENTIFYING_COLUMNS):
-        cond = F.lit(True)
-        for c in need:
-            cond = cond & F.array_contains(keys, c)
-        for c in without:
-            cond = cond & ~F.array_contains(keys, c)
-        routed = F.when(cond, F.lit(rid)).otherwise(routed)
+    for rid, df in sorted(result_sets(spark, path).items(), key=lambda item: len(item[1].columns)):
+        missing = F.array_except(F.array(*map(F.lit, df.columns)), keys)
+        routed = F.when(F.size(missing) == 0, F.lit(rid)).otherwise(routed)
     names = F.create_map(*[x for rid, n in RESULT_SET_NAMES.items() for x in (F.lit(rid), F.lit(n))])
     return rows.select(
         "Server", F.col("ResultSetID").alias("source_id"), "RowNum", routed.alias("routed_id"),

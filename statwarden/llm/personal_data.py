@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
 import unicodedata
 from collections.abc import Callable
 
@@ -25,10 +26,11 @@ RESULT = "n_email long, n_ip long, n_card long, n_phone long, base_sha256 string
 Span = tuple[str, int, int]
 
 _email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: Digits are taken whole and from their first one on, so a long run of them is read once.
+_ip = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _card = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _phone = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_local = re.compile(r"[A-Za-z0-9._%+-]+\Z")
+_local = frozenset(string.ascii_letters + string.digits + "._%+-")
 _digit = re.compile(r"[0-9]")
 
 #: Cyrillic and Greek letters that look like Latin ones.
@@ -60,8 +62,10 @@ def plain_identifiers(text: str) -> list[Span]:
     if "@" in text:
         done = 0
         while (at := text.find("@", done)) >= 0:
-            before = _local.search(text, max(done, text.rfind(" ", done, at)), at)
-            match = _email.match(text, before.start()) if before else None
+            start = at
+            while start > done and text[start - 1] in _local:
+                start -= 1
+            match = _email.match(text, start)
             if match:
                 found.append(("email", *match.span()))
             done = match.end() if match else at + 1
@@ -148,7 +152,8 @@ def find_identifiers(text: str | None) -> tuple[list[Span], list[Span]]:
     """Plain identifiers, and these together with disguised ones that overlap none of their kind."""
     text = text or ""
     base = plain_identifiers(text)
-    extra = [s for s in disguised_identifiers(text) if not any(s[0] == kind and s[1] < end and start < s[2] for kind, start, end in base)]
+    known = set(base)
+    extra = [s for s in disguised_identifiers(text) if s not in known and not any(s[0] == kind and s[1] < end and start < s[2] for kind, start, end in base)]
     return base, sorted(base + extra, key=lambda s: (KINDS.index(s[0]), s[1], s[2]))
 
 

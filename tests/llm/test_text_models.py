@@ -55,6 +55,13 @@ def test_personal_data_in_source_positions():
     assert personal_data.find_identifiers(None) == ([], [])
 
 
+def test_long_runs_without_breaks_are_read_once():
+    """Quadratic searches would take hours on these made-up texts."""
+    assert personal_data.find_identifiers("7" * 500_000) == ([], [])
+    found = [("email", 500_001, 500_007)]
+    assert personal_data.find_identifiers("a" * 500_000 + ",x@y.de") == (found, found)
+
+
 def test_fingerprints_estimate_likeness(spark):
     rng = random.Random(3)
     texts = {i: _text(rng, "xx", 300) for i in range(1, 9)} | {9: "", 10: None, 11: "one two"}

@@ -66,23 +66,19 @@ def flag(c: Column | str, true: str = "1", false: str = "0") -> Column:
     return F.when(col == F.lit(true), F.lit(True)).when(col == F.lit(false), F.lit(False))
 
 
-def version_key(c: Column | str, parts: int = 4) -> Column:
+def version_key(c: Column | str) -> Column:
     """Numeric sort key of a dotted version: 3.11.2 sorts after 3.8.5.
 
-    Missing parts count as 0, so 3.8 equals 3.8.0. NULL or empty stays NULL.
+    All parts count and missing ones are 0, so 3.8 equals 3.8.0 and comes
+    before 3.8.0.1. NULL or empty stays NULL.
     """
-    col = blank_to_null(_c(c))
-    pieces = F.split(col, r"\.")
-    return F.when(
-        col.isNotNull(),
-        F.array(*[F.coalesce(F.get(pieces, i).try_cast("int"), F.lit(0)) for i in range(parts)]),
-    )
+    pieces = F.split(F.regexp_replace(blank_to_null(_c(c)), r"(\.0+)+\s*$", ""), r"\.")
+    return F.transform(pieces, lambda p: F.coalesce(p.try_cast("bigint"), F.lit(0).cast("bigint")))
 
 
 def version_at_least(c: Column | str, version: str) -> Column:
     """True when the version is at least the given one; NULL when the version is unknown."""
-    nums = [int(p) for p in version.split(".")] + [0] * 4
-    return version_key(c) >= F.array(*[F.lit(n) for n in nums[:4]])
+    return version_key(c) >= version_key(F.lit(version))
 
 
 def like_ci(value: Column | str, pattern: Column | str) -> Column:

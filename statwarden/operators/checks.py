@@ -679,3 +679,44 @@ def unused_features(window_runs: DataFrame) -> DataFrame:
         .select("server", F.lit("INTEGRITY_CHECK").alias("feature"))
     )
     return never.unionByName(integrity).select("server", "feature", _sev("INFO"))
+
+
+def parameter_history_note(changes: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per server: how many settings changed, in how many runs, which ones and when last."""
+    dated = changes.join(runs.select("server", "run_label", "start_time"), ["server", "run_label"])
+    return dated.groupBy("server").agg(
+        F.count(F.lit(1)).alias("changes"), F.count_distinct("run_label").alias("changed_runs"),
+        F.array_sort(F.collect_set("setting")).alias("settings"), F.max("start_time").alias("last_change"),
+    ).withColumn("severity", F.lit("INFO"))
+
+
+def top_cost_note(top_tables: DataFrame, timed_refresh: DataFrame, n: int = 3) -> DataFrame:
+    """Per server: its ``n`` costliest tables and their share of all refresh time."""
+    name = F.concat_ws(".", "database_name", "schema_name", "object_name")
+    top = top_tables.filter(F.col("rank") <= n).groupBy("server").agg(
+        F.array_sort(F.collect_list(F.struct("rank", name.alias("name")))).alias("ranked"), F.sum("total_duration_sec").alias("top_sec")
+    )
+    every = timed_refresh.groupBy("server").agg((F.sum("duration_ms") / F.lit(1000.0)).alias("all_sec"))
+    return top.join(every, "server").select(
+        "server", F.col("ranked.name").alias("tables"), F.try_divide(F.lit(100.0) * F.col("top_sec"), F.col("all_sec")).alias("share_pct"),
+        _sev("INFO"),
+    )
+
+
+def run_health_trend(runs: DataFrame, completion: DataFrame) -> DataFrame:
+    """Per server and week from Monday on: runs, kills, completion, and how long runs that ended took."""
+    day = F.to_date("start_time")
+    seconds = F.timestamp_diff("MICROSECOND", F.col("start_time"), F.col("end_time")) / F.lit(1_000_000.0)
+    df = runs.join(completion.select("server", "run_label", "completion_pct"), ["server", "run_label"], "left")
+    return df.groupBy("server", F.date_sub(day, F.weekday(day)).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("runs"), F.count_if("is_killed").alias("killed_runs"),
+        F.avg("completion_pct").alias("avg_completion_pct"), F.avg(F.when(~F.col("is_killed"), seconds)).alias("avg_duration_sec"),
+    )
+
+
+def health_metrics_long(health: DataFrame) -> DataFrame:
+    """Run health as text, one row per metric; missing values read N/A."""
+    counts, shares = ["total_runs", "killed_runs", "completed_runs"], ["avg_completion_pct", "workload_coverage_pct"]
+    texts = [F.col(c).cast("string").alias(c) for c in counts] + [F.round(c, 1).cast("decimal(20,1)").cast("string").alias(c) for c in shares]
+    long = health.select("server", *texts).unpivot("server", counts + shares, "metric", "value")
+    return long.withColumn("value", F.coalesce("value", F.lit("N/A")))

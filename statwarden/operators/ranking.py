@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statwarden.functions.columns import like_any_ci
+from statwarden.operators.ordering import add_positions
 
 STAT_KEY = ["server", "database_name", "schema_name", "object_name", "statistics_name"]
 TABLE_KEY = ["server", "database_name", "schema_name", "object_name"]
 
 
-def _order(order: str):
+def order_columns(order: str):
     o = order.upper()
     if o == "MODIFICATION_COUNTER":
         return [F.col("modification_counter").desc_nulls_last()]
@@ -45,8 +46,28 @@ def rank_candidates(
     """Rank per server: critical tables first (when patterns are given), then the order, then the key."""
     crit = like_any_ci("object_name", critical_patterns or [])
     df = candidates.withColumn("is_critical", crit)
-    w = Window.partitionBy("server").orderBy(F.col("is_critical").desc(), *_order(order), *STAT_KEY[1:])
-    return df.withColumn("rank", F.row_number().over(w))
+    return add_positions(df, "server", [F.col("is_critical").desc(), *order_columns(order), *map(F.col, STAT_KEY[1:])], "rank")
+
+
+def ascending_key_boost(catalog: DataFrame) -> DataFrame:
+    """Rank modified statistics with those on ever-growing keys first: their newest values are in no histogram yet."""
+    df = catalog.filter(F.col("modification_counter") > 0).select(
+        *STAT_KEY, "modification_counter", F.coalesce("is_ascending", F.lit(False)).alias("boosted")
+    )
+    return add_positions(df, "server", [F.col("boosted").desc(), F.col("modification_counter").desc(), *map(F.col, STAT_KEY[1:])], "rank")
+
+
+def preset_worklist(due: DataFrame, order: str, time_limit_s: int | None) -> DataFrame:
+    """Number the statistics due on each server and mark what fits the time budget.
+
+    ``due`` has ``estimate_ms``. A statistic that alone exceeds the budget is
+    left out of it and takes no time from the others.
+    """
+    limit = F.lit(None).cast("bigint") if time_limit_s is None else F.lit(time_limit_s * 1000).cast("bigint")
+    possible = F.coalesce(F.col("estimate_ms") <= limit, F.lit(True))
+    by = [F.col("goes_first").desc(), *order_columns(order), *map(F.col, STAT_KEY[1:])]
+    placed = add_positions(due, "server", by, "sequence", {"planned_ms": F.when(possible, F.col("estimate_ms")).otherwise(0)})
+    return placed.withColumn("in_budget", possible & F.coalesce(F.col("planned_ms") <= limit, F.lit(True)))
 
 
 def estimate_duration(refresh: DataFrame, last_n: int = 10) -> DataFrame:

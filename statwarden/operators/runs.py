@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statwarden import config
-from statwarden.functions.columns import hours_between, millis_between, ntz, safe_duration_ms, split_list, version_at_least
+from statwarden.functions.columns import hours_between, millis_between, ntz, safe_duration_ms, split_list, version_at_least, version_key
 from statwarden.operators.intervals import overlap_join
 
 RUN_COLUMNS = [
@@ -254,3 +254,20 @@ def overlap_ms(a_start: str, a_end: str, b_start: str, b_end: str):
 
 def version_gate(df: DataFrame, version: str) -> DataFrame:
     return df.filter(F.coalesce(version_at_least("version", version), F.lit(False)))
+
+
+def version_keys(runs: DataFrame) -> DataFrame:
+    """Number the versions in the log from the oldest on, and tell which runs have what later versions added.
+
+    A version that is not made of whole numbers and dots is unknown.
+    """
+    key = F.when(F.col("version").rlike(r"\A[0-9]+(\.[0-9]+)*\z"), version_key("version"))
+    keyed = runs.select("server", "run_label", "version", key.alias("key"))
+    numbers = keyed.filter(F.col("key").isNotNull()).select("key").distinct().withColumn(
+        "version_order", F.row_number().over(Window.orderBy("key"))
+    )
+    gates = {"from_2_15": config.VERSION_FULL_PARAMETERS, "from_3_7_0": config.VERSION_THRESHOLD_HALVING, "from_3_8_5": config.VERSION_IDLE_MEASURED}
+    return keyed.join(numbers, "key", "left").select(
+        "server", "run_label", "version", "version_order",
+        *[F.coalesce(F.col("key") >= version_key(F.lit(v)), F.lit(False)).alias(n) for n, v in gates.items()],
+    )

@@ -8,7 +8,7 @@ name in different schemas keep separate histories.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -125,6 +125,71 @@ def qualify_never_updated(catalog: DataFrame, partitions: DataFrame) -> DataFram
     )
 
 
+def tier_limit(rows: Column) -> Column:
+    """Changes after which a table of that many rows is due: a base of 500 and a share that falls with its size."""
+    n = F.coalesce(rows, F.lit(0)).cast("double")
+    share = F.when(n <= 500, 0.0).when(n <= 10_000, 0.20).when(n <= 100_000, 0.15).when(n <= 1_000_000, 0.10).otherwise(0.05)
+    return F.lit(500.0) + n * share
+
+
+def qualify_statistics(
+    catalog: DataFrame, databases: DataFrame, partitions: DataFrame, last: DataFrame, as_of: datetime, *,
+    threshold: int | None = 5000, change_pct: float | None = None, tiered: bool = True, all_limits: bool = False,
+    stale_hours: int | None = 168, drift_factor: float = 2.0, no_recompute: str = "BOTH", filtered: str = "INCLUDE",
+) -> DataFrame:
+    """Statistics due for refresh, each with the first reason that holds.
+
+    The limits on changes are a count, a percentage of the rows and the tier of
+    the table's size; one of them is enough, or ``all_limits`` that are set must
+    be reached. ``no_recompute`` is ``ONLY``, ``NONE`` or ``BOTH``. ``filtered``
+    is ``INCLUDE``, ``EXCLUDE``, ``ONLY`` or ``DRIFTED_FIRST``, for which
+    ``goes_first`` marks the statistics to put ahead. Catalog columns stay.
+    """
+    modes = {"BOTH": F.lit(True), "NONE": ~F.col("no_recompute"), "ONLY": F.col("no_recompute")}
+    has_filter = F.col("stat_filter").isNotNull()
+    kinds = {"INCLUDE": F.lit(True), "DRIFTED_FIRST": F.lit(True), "EXCLUDE": ~has_filter, "ONLY": has_filter}
+    user_dbs = databases.filter(~F.col("is_system")).select("server", "database_name").distinct()
+    scope = filter_objects(catalog).filter(modes[no_recompute] & kinds[filtered]).join(user_dbs, ["server", "database_name"], "left_semi")
+    df = effective_counter(scope, last).join(table_rows(partitions), TABLE_KEY, "left")
+
+    changes = F.col("effective_counter")
+    limits = []
+    if threshold is not None:
+        limits.append(("THRESHOLD", changes >= threshold))
+    if change_pct is not None:
+        limits.append(("PERCENT", changes >= F.coalesce("rows", F.lit(0)) * change_pct / 100))
+    if tiered:
+        limits.append(("TIERED", changes >= tier_limit(F.col("rows"))))
+    if all_limits and limits:
+        reached = F.lit(True)
+        for _, c in limits:
+            reached = reached & c
+        limits = [("+".join(name for name, _ in limits), reached)]
+    drifted = has_filter & F.coalesce((F.col("rows") != 0) & (F.col("unfiltered_rows") / F.nullif("rows", F.lit(0)) > drift_factor), F.lit(False))
+    reason = F.when(F.col("last_updated").isNull() & (F.col("table_rows") > 0), F.lit("NEVER_UPDATED"))
+    for name, c in [("FILTERED_DRIFT", drifted), *limits]:
+        reason = reason.when((changes > 0) & c, F.lit(name))
+    if stale_hours is not None:
+        reason = reason.when((changes > 0) & (F.col("last_updated") <= ntz(as_of - timedelta(hours=stale_hours))), F.lit("STALE_HOURS"))
+    df = df.withColumn("qualify_reason", reason).withColumn("goes_first", drifted & F.lit(filtered == "DRIFTED_FIRST"))
+    return df.filter(F.col("qualify_reason").isNotNull())
+
+
+def select_named_stats(catalog: DataFrame, references: str, exclude_stats: list[str] | None = None) -> DataFrame:
+    """Statistics named as ``schema.table.statistic``, however few changes they have.
+
+    Exclusions hold for them too, and so does the flag that forbids recomputing.
+    """
+    named = F.lit(False)
+    for reference in references.split(","):
+        parts = [p.strip().lower() for p in reference.split(".")]
+        if len(parts) == 3:
+            same = [F.lower(c) == p for c, p in zip(["schema_name", "object_name", "statistics_name"], parts)]
+            named = named | (same[0] & same[1] & same[2])
+    allowed = ~F.col("no_recompute") & ~like_any_ci("statistics_name", exclude_stats or [])
+    return catalog.filter(named & allowed).select(*STAT_KEY)
+
+
 def tag_critical(catalog: DataFrame, patterns: list[str]) -> DataFrame:
     return catalog.select(*STAT_KEY, like_any_ci("object_name", patterns).alias("is_critical"))
 

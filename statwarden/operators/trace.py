@@ -184,19 +184,59 @@ def spill_attribution(captured: DataFrame, zones: DataFrame, refresh: DataFrame,
     )
 
 
+def spill_events(captured: DataFrame, text_chars: int = 300) -> DataFrame:
+    """Spills of refreshes, latest first: sort spills are proof, hash spills context."""
+    spills = captured.filter(F.col("event_name").isin("sort_warning", "hash_warning")).distinct()
+    return spills.select(
+        "server", F.col("event_name").alias("spill_event"),
+        F.when(F.col("event_name") == "sort_warning", F.lit("PRIMARY")).otherwise(F.lit("SECONDARY")).alias("evidence_class"),
+        "event_time", "session_id", "database_name", "sort_warning_type", "context_info",
+        F.substring("sql_text", 1, text_chars).alias("sql_text"),
+    ).orderBy(F.col("event_time").desc())
+
+
+def refresh_waits(captured: DataFrame, refresh: DataFrame) -> DataFrame:
+    """What each refresh waited for, by the tag its waits carry.
+
+    Waits without a refresh are summed in one row per server, so no time is lost.
+    """
+    waits = captured.filter(F.col("event_name") == "wait_completed").distinct()
+    tags = read_tags(waits).select(*waits.columns, "run_label", "position")
+    first = refresh.groupBy("server", "run_label", "position").agg(
+        F.min(F.struct(F.col("id").alias("log_id"), "database_name", "schema_name", "object_name", "statistics_name", "duration_ms")).alias("row")
+    )
+    kind = F.upper("wait_type")
+    groups = {
+        "lock_us": kind.startswith("LCK_M_"), "io_us": kind.startswith("PAGEIOLATCH_"),
+        "parallel_us": kind == "CXPACKET", "network_us": kind == "NETWORK_IO",
+    }
+    summed = tags.groupBy("server", "run_label", "position").agg(
+        F.count(F.lit(1)).alias("waits"), *[F.sum(F.when(c, F.col("duration_us")).otherwise(0)).alias(n) for n, c in groups.items()]
+    )
+    # A row can carry several tags' waits, and the rest of a server shares one row.
+    out = summed.join(first, ["server", "run_label", "position"], "left").groupBy("server", "row").agg(
+        F.sum("waits").alias("waits"), *[F.sum(n).alias(n) for n in groups]
+    )
+    waited = sum((F.col(n) for n in groups), F.lit(0))
+    return out.select("server", "row.*", "waits", *groups).withColumn(
+        "wait_pct", F.try_divide(F.lit(100.0) * waited, F.lit(1000) * F.col("duration_ms"))
+    )
+
+
+def read_tags(events: DataFrame) -> DataFrame:
+    """Add what a ``run|position|total|statistic`` tag says; all NULL for events without a proper one."""
+    parts = F.split("context_info", r"\|")
+    position, total = F.get(parts, F.lit(1)).try_cast("int"), F.get(parts, F.lit(2)).try_cast("int")
+    proper = (F.size(parts) == 4) & position.isNotNull() & total.isNotNull()
+    return events.withColumns({
+        "run_label": F.when(proper, F.get(parts, F.lit(0))), "position": F.when(proper, position),
+        "total": F.when(proper, total), "tag_statistic": F.when(proper, F.get(parts, F.lit(3))),
+    })
+
+
 def context_tags(events: DataFrame, refresh: DataFrame) -> DataFrame:
     """Read ``run|position|total|statistic`` tags and join them to their refresh rows."""
-    parts = F.split("context_info", r"\|")
-    tagged = (
-        events.filter(F.col("context_info").isNotNull())
-        .withColumn("parts", parts)
-        .filter(F.size("parts") == 4)
-        .withColumn("run_label", F.get("parts", 0))
-        .withColumn("position", F.get("parts", 1).try_cast("int"))
-        .withColumn("total", F.get("parts", 2).try_cast("int"))
-        .withColumn("tag_statistic", F.get("parts", 3))
-        .filter(F.col("position").isNotNull() & F.col("total").isNotNull())
-    )
+    tagged = read_tags(events).filter(F.col("position").isNotNull())
     per_tag = tagged.distinct().groupBy("server", "run_label", "position").agg(
         F.min("total").alias("total"), F.min("tag_statistic").alias("tag_statistic"),
         F.count(F.lit(1)).alias("event_count"),

@@ -6,6 +6,7 @@ only stored output is the worklist itself.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,11 @@ DATABASE_SPEC = "USER_DATABASES, -Archive%, -%Audit%"
 EXCLUDE_TABLES = ["%Staging%"]
 EXCLUDE_STATS = ["_WA_Sys%"]
 BUDGET_SECONDS = 3600
+# Statistics picked for refresh by name: schema, table and statistic.
+NAMED_STATS = (
+    "rpt.OrderHistory.PK_OrderHistory, dbo.LedgerArchive.PK_LedgerArchive, "
+    "dbo.Address.PK_Address, hist.AuditStaging.PK_AuditStaging"
+)
 
 
 def select_databases(spark: SparkSession, path: str, spec: str = DATABASE_SPEC) -> DataFrame:
@@ -85,6 +91,56 @@ def maintenance_worklist(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(work.schema).parquet(out)
 
 
+def qualify_statistics(spark: SparkSession, path: str, **settings) -> DataFrame:
+    """Every statistic due for refresh, and why."""
+    return _due(spark, path, **settings).select(*STAT_KEY, "effective_counter", "qualify_reason")
+
+
+def _due(spark: SparkSession, path: str, **settings) -> DataFrame:
+    f = fleet(spark, path)
+    return se.qualify_statistics(f.catalog, f.table("databases"), f.table("partitions"), f.last_success, f.as_of, **settings)
+
+
+def select_named_stats(spark: SparkSession, path: str, references: str = NAMED_STATS) -> DataFrame:
+    return se.select_named_stats(fleet(spark, path).catalog, references, EXCLUDE_STATS)
+
+
+def ascending_key_boost(spark: SparkSession, path: str) -> DataFrame:
+    return rk.ascending_key_boost(fleet(spark, path).catalog)
+
+
+def write_worklist(spark: SparkSession, path: str, preset: str = "NIGHTLY", qualify: dict | None = None, **settings) -> DataFrame:
+    """Write a preset's worklist as sequenced refresh commands (a dry run: nothing is refreshed).
+
+    ``settings`` replace those of the preset by name; ``qualify`` is passed to
+    ``qualify_statistics``.
+    """
+    f = fleet(spark, path)
+    chosen = replace(config.PRESETS[preset], **settings)
+    due = _due(spark, path, **{"tiered": chosen.tiered is not False, **(qualify or {})})
+    speed = se.modification_velocity(se.effective_counter(f.catalog, f.last_success), f.as_of).select(*STAT_KEY, "velocity")
+    due = (
+        due.withColumn("modification_counter", F.col("effective_counter"))
+        .withColumn("ratio", F.when(F.col("stat_filter").isNotNull(), F.try_divide("unfiltered_rows", "rows")))
+        .join(workload_boost(spark, path).select(*STAT_KEY, "boost"), STAT_KEY, "left")
+        .join(rk.estimate_duration(f.refresh).select(*STAT_KEY, "estimate_ms"), STAT_KEY, "left")
+        .join(resolve_sample_rate(spark, path).select(*STAT_KEY, "sample_pct"), STAT_KEY, "left")
+        .join(speed, STAT_KEY, "left")
+        .withColumn("estimate_ms", F.coalesce("estimate_ms", F.lit(0)).cast("bigint"))
+        .withColumn("boost", F.coalesce("boost", F.lit(0)).cast("bigint"))
+    )
+    if chosen.sample_pct is not None:
+        due = due.withColumn("sample_pct", F.lit(float(chosen.sample_pct)))
+    whole_pct = F.when(F.col("sample_pct").isNotNull(), F.greatest(F.floor("sample_pct"), F.lit(1)))
+    work = rk.preset_worklist(due, chosen.sort_order, chosen.time_limit_s).select(
+        *STAT_KEY, "sequence", "qualify_reason", "effective_counter", "boost", "estimate_ms", "in_budget", "sample_pct",
+        se.refresh_command(whole_pct).alias("command"),
+    )
+    out = new_output_dir(spark, "worklist")
+    work.repartitionByRange("server", "sequence").sortWithinPartitions("server", "sequence").write.mode("overwrite").parquet(out)
+    return spark.read.schema(work.schema).parquet(out)
+
+
 def _ranked(spark: SparkSession, path: str) -> DataFrame:
     f = fleet(spark, path)
     cand = f.catalog.filter(F.col("modification_counter") > 0)

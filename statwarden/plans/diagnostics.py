@@ -268,6 +268,33 @@ def _window_refresh_timed(spark: SparkSession, path: str) -> DataFrame:
     return fleet(spark, path).window_refresh.filter(F.col("duration_ms").isNotNull())
 
 
+def health_metrics_long(spark: SparkSession, path: str) -> DataFrame:
+    return ck.health_metrics_long(run_health(spark, path))
+
+
+def run_health_trend(spark: SparkSession, path: str) -> DataFrame:
+    f = fleet(spark, path)
+    return ck.run_health_trend(f.runs, f.completion)
+
+
+def parameter_history_note(spark: SparkSession, path: str) -> DataFrame:
+    f = fleet(spark, path)
+    return ck.parameter_history_note(ck.parameter_changes(f.runs), f.runs)
+
+
+def top_cost_note(spark: SparkSession, path: str) -> DataFrame:
+    return ck.top_cost_note(top_tables(spark, path), _window_refresh_timed(spark, path))
+
+
+def recurring_info_warnings(spark: SparkSession, path: str) -> DataFrame:
+    """Recurring warning codes that inform, apart from the environmental ones."""
+    return recurring_warnings(spark, path).filter(F.col("severity") == "INFO")
+
+
+def version_keys(spark: SparkSession, path: str) -> DataFrame:
+    return rn.version_keys(fleet(spark, path).runs)
+
+
 def top_tables(spark: SparkSession, path: str, n: int = 20) -> DataFrame:
     """Tables costing the most refresh time per server, top ``n``."""
     from pyspark.sql import Window

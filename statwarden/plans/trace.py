@@ -29,6 +29,16 @@ def event_counts(spark: SparkSession, path: str) -> DataFrame:
     return tr.event_counts(_captured(spark, path))
 
 
+def spill_events(spark: SparkSession, path: str) -> DataFrame:
+    """Spills of statistics refreshes, matched to a logged refresh or not."""
+    return tr.spill_events(capture_filter(spark, path))
+
+
+def refresh_waits(spark: SparkSession, path: str) -> DataFrame:
+    """How long each refresh waited for locks, disk, parallel workers and the network."""
+    return tr.refresh_waits(capture_filter(spark, path), fleet(spark, path).refresh)
+
+
 def wait_summary(spark: SparkSession, path: str) -> DataFrame:
     return tr.wait_summary(_captured(spark, path))
 

@@ -113,8 +113,42 @@ FINDING_CATEGORIES = {
     "long_running_stats": "DURATION",
     "overlapping_runs": "RUNS",
     "critical_no_match": "CONFIG",
+    "degrading_throughput": "DURATION",
+    "sample_rate_degradation": "SAMPLING",
+    "suboptimal_parameters": "CONFIG",
+    "workload_not_effective": "WORKLOAD",
+    "excessive_overhead": "DURATION",
+    "high_impact_deprioritized": "WORKLOAD",
+    "mopup_ineffective": "BUDGET",
+    "lock_timeout_ineffective": "FAILURES",
+    "parameter_churn": "CONFIG",
+    "perpetually_skipped": "BACKLOG",
+    "recurring_safety_stop": "RUNS",
+    "recurring_warnings": "ENVIRONMENT",
+    "unused_features": "CONFIG",
+    "version_history": "CONFIG",
+    "workload_efficacy": "WORKLOAD",
+    "workload_inflection": "WORKLOAD",
+    "workload_cpu_trend": "WORKLOAD",
+    "workload_concentration": "WORKLOAD",
+    "parallel_rank_unreliable": "WORKLOAD",
+    "failure_clustering": "FAILURES",
+    "coverage_drift": "BACKLOG",
+    "parallel_opportunity": "BUDGET",
+    "mopup_missing_pagecount": "SAMPLING",
+    "heap_time_budget": "DURATION",
+    "critical_coverage": "BACKLOG",
+    "noop_unconfirmed": "RUNS",
+    "secondary_by_design": "RUNS",
+    "priority_pass_empty": "BUDGET",
+    "parameter_history_note": "CONFIG",
+    "top_cost_note": "DURATION",
+    "run_health_trend": "RUNS",
 }
 
+# Severity of the checks that do not state one per row; other such checks inform.
+CHECK_SEVERITIES = {"excessive_overhead": "WARNING", "perpetually_skipped": "WARNING"}
+
 SEVERITY_ORDER = ["CRITICAL", "WARNING", "INFO"]
 
 # Grading (our own formulas; the procedure does not publish them).

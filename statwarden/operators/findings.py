@@ -30,6 +30,26 @@ RECOMMENDATIONS = {
                            "EXEC dbo.usp_RefreshStats @LongRunningSamplePercent = 10"),
     "overlapping_runs": ("Schedule runs so they do not overlap unless they are workers of one parallel job.", ""),
     "critical_no_match": ("Fix or remove the critical-table pattern; it matches no table.", ""),
+    "degrading_throughput": ("Refreshes take longer than before: look for growth, contention or slower disks.", ""),
+    "sample_rate_degradation": ("Persist the sample rate, or state one, so that later refreshes do not sample less.", ""),
+    "suboptimal_parameters": ("Set a time limit and leave tiered thresholds on.",
+                              "EXEC dbo.usp_RefreshStats @TimeLimit = 3600, @TieredThresholds = 1"),
+    "workload_not_effective": ("Order by modifications; the workload order changes nothing here.",
+                               "EXEC dbo.usp_RefreshStats @SortOrder = N'MODIFICATION_COUNTER'"),
+    "excessive_overhead": ("Much of the run is not spent refreshing: narrow the selection or run less often.", ""),
+    "high_impact_deprioritized": ("Order by workload so that the costliest queries' tables come first.",
+                                  "EXEC dbo.usp_RefreshStats @SortOrder = N'QUERY_STORE'"),
+    "mopup_ineffective": ("The mop-up pass refreshes nothing: switch it off or leave it more time.",
+                          "EXEC dbo.usp_RefreshStats @MopUpPass = N'N'"),
+    "lock_timeout_ineffective": ("The same tables time out again: refresh them at another hour.", ""),
+    "parameter_churn": ("Keep settings stable for some runs, so that their effect can be judged.", ""),
+    "perpetually_skipped": ("This statistic never gets its turn: mark its table as critical or raise the budget.", ""),
+    "recurring_safety_stop": ("Resolve the condition that keeps stopping the runs.", ""),
+    "recurring_warnings": ("Look into warnings about the environment; the others are for information.", ""),
+    "failure_clustering": ("One error explains most failures: fix its cause first.", ""),
+    "coverage_drift": ("Runs cover less of the qualifying work than before: raise the budget.", ""),
+    "parallel_opportunity": ("Let several workers share the work.", "EXEC dbo.usp_RefreshStats @StatsInParallel = N'Y'"),
+    "priority_pass_empty": ("Lower the modification threshold; the first pass finds nothing to do.", ""),
 }
 
 
@@ -41,11 +61,12 @@ def to_findings(check: str, df: DataFrame, category: str | None = None) -> DataF
     """Project one check's rows to the finding schema."""
     names = [c for c in NAME_COLUMNS if c in df.columns]
     metrics = [c for c in df.columns if c not in ("server", "severity", *names)]
+    severity = F.col("severity") if "severity" in df.columns else F.lit(config.CHECK_SEVERITIES.get(check, "INFO"))
     obj = F.concat_ws(".", *[F.col(c) for c in names]) if names else F.lit(None).cast("string")
     parts = ([obj] if names else []) + [_fmt(c) for c in metrics]
     rec, example = RECOMMENDATIONS.get(check, ("", ""))
     return df.select(
-        "server", "severity",
+        "server", severity.alias("severity"),
         F.lit(category or config.FINDING_CATEGORIES.get(check, "OTHER")).alias("category"),
         F.lit(check).alias("finding"),
         F.concat_ws("; ", *parts).alias("evidence"),
@@ -88,31 +109,27 @@ def top_issues(findings: DataFrame, k: int = 3) -> DataFrame:
 
 
 def evidence_rollup(findings: DataFrame, first: int = 20) -> DataFrame:
-    """Per grouped issue: one shared evidence text, or the first servers' evidence and a count of the rest."""
-    keyed = findings.filter(F.trim(F.coalesce("evidence", F.lit(""))) != "")
-    per = keyed.groupBy("severity", "category", "finding", "recommendation", "example_call").agg(
-        F.count_distinct("evidence").alias("distinct_evidence"),
-        F.min("evidence").alias("shared"),
-        F.count_distinct("server").alias("servers"),
-    )
-    w = Window.partitionBy("severity", "category", "finding", "recommendation", "example_call").orderBy("server", "evidence")
-    listed = (
-        keyed.withColumn("pos", F.row_number().over(w))
-        .filter(F.col("pos") <= first)
-        .groupBy("severity", "category", "finding", "recommendation", "example_call")
-        .agg(F.array_sort(F.collect_list(F.struct("pos", F.concat_ws(": ", "server", "evidence").alias("t")))).alias("l"))
-    )
-    total = keyed.groupBy("severity", "category", "finding", "recommendation", "example_call").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    df = per.join(listed, ["severity", "category", "finding", "recommendation", "example_call"]).join(
-        total, ["severity", "category", "finding", "recommendation", "example_call"]
-    )
+    """Per grouped issue: one shared evidence text, or the first servers' evidence and how many servers are left.
+
+    A server with several findings of an issue shows its first and their number.
+    """
+    issue = ["severity", "category", "finding", "recommendation", "example_call"]
+    stated = findings.filter(F.trim(F.coalesce("evidence", F.lit(""))) != "")
+    each = stated.groupBy(*issue, "server").agg(
+        F.min("evidence").alias("low"), F.max("evidence").alias("high"), F.count(F.lit(1)).alias("n")
+    )
+    others = F.when(F.col("n") > 1, F.format_string(" (and %d more)", F.col("n") - 1)).otherwise("")
+    text = F.concat("server", F.lit(": "), "low", others)
+    placed = each.withColumn("place", F.row_number().over(Window.partitionBy(*issue).orderBy("server")))
+    df = placed.groupBy(*issue).agg(
+        F.count(F.lit(1)).alias("servers"), F.min("low").alias("low"), F.max("high").alias("high"),
+        F.array_sort(F.collect_list(F.when(F.col("place") <= first, F.struct("place", text.alias("text"))))).alias("listed"),
+    )
+    shared = F.col("low") == F.col("high")
     return df.select(
-        "severity", "category", "finding", "servers",
-        F.when(F.col("distinct_evidence") == 1, F.col("shared")).alias("shared_evidence"),
-        F.when(F.col("distinct_evidence") > 1, F.transform("l", lambda x: x["t"])).alias("server_evidence"),
-        F.when(F.col("distinct_evidence") > 1, F.greatest(F.col("rows") - first, F.lit(0))).otherwise(F.lit(0)).alias("more"),
+        "severity", "category", "finding", "servers", F.when(shared, F.col("low")).alias("shared_evidence"),
+        F.when(~shared, F.col("listed.text")).alias("server_evidence"),
+        F.when(shared, 0).otherwise(F.greatest(F.col("servers") - first, F.lit(0))).cast("bigint").alias("more"),
     )
 
 
@@ -181,12 +198,16 @@ DIGEST_LIMITS = {"dashboard": 20, "efficacy_weekly": 8}
 
 
 def server_digest(results: dict[str, DataFrame], default_rows: int = 5) -> DataFrame:
-    """Per server and result set: the first rows as JSON for a report, and how many were left out."""
+    """Per server and result set: the first rows as JSON for a report, and how many were left out.
+
+    Ranked results begin with the first rank, dated ones with the newest row.
+    """
     out = None
     for name, df in results.items():
         n = DIGEST_LIMITS.get(name, default_rows)
         other = [c for c in df.columns if c != "server"]
-        w = Window.partitionBy("server").orderBy(*other)
+        newest = [F.col(c).desc() for c in ("start_time", "run_start", "week_start") if c in other][:1]
+        w = Window.partitionBy("server").orderBy(*(["rank"] if "rank" in other else newest), *other)
         part = (
             df.withColumn("__pos", F.row_number().over(w))
             .withColumn("__rows", F.count(F.lit(1)).over(Window.partitionBy("server")))

@@ -8,7 +8,7 @@ only fixed-size parameter tables (weights, overrides) are built on the driver.
 from __future__ import annotations
 
 import logging
-from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,8 +30,8 @@ SEED = "fleet-2026"
 GRADE_OVERRIDES = {"SPEED": "IGNORE", "COMPLETION": "B"}
 USER_WEIGHTS = {"COMPLETION": 50.0}
 
-# The checks whose findings make up the fleet report, by name.
-REPORTED_CHECKS = [
+# The checks that summaries by severity and the most widespread issues count; all others are in the report too.
+HEADLINE_CHECKS = [
     "killed_runs", "repeated_failures", "time_limit_exhaustion", "silent_noop_run",
     "stale_backlog", "long_running_stats", "overlapping_runs", "critical_no_match",
 ]
@@ -66,23 +66,22 @@ def collection_status(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _check_frames(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    f = fleet(spark, path)
-    return {name: f.memo(f"check:{name}", lambda n=name: getattr(dg, n)(spark, path)) for name in REPORTED_CHECKS}
+    return {name: getattr(dg, name)(spark, path) for name in config.FINDING_CATEGORIES}
 
 
 def findings(spark: SparkSession, path: str) -> DataFrame:
-    """The reported checks' rows as findings, one schema for all."""
+    """The rows of all checks as findings, one schema for all."""
 
     def build() -> DataFrame:
-        out = None
-        for name, df in _check_frames(spark, path).items():
-            part = fd.to_findings(name, df)
-            out = part if out is None else out.unionByName(part)
-        return out
+        return reduce(DataFrame.unionByName, (fd.to_findings(name, df) for name, df in _check_frames(spark, path).items()))
 
     return fleet(spark, path).memo("findings", build)
 
 
+def headline_findings(spark: SparkSession, path: str) -> DataFrame:
+    return findings(spark, path).filter(F.col("finding").isin(HEADLINE_CHECKS))
+
+
 def version_skew(spark: SparkSession, path: str) -> DataFrame:
     return fd.version_skew(ck.latest_run(fleet(spark, path).runs))
 
@@ -100,15 +99,15 @@ def fleet_findings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def severity_counts(spark: SparkSession, path: str) -> DataFrame:
-    return fd.severity_counts(findings(spark, path))
+    return fd.severity_counts(headline_findings(spark, path))
 
 
 def group_findings(spark: SparkSession, path: str) -> DataFrame:
-    return fd.group_findings(findings(spark, path).select("server", "severity", "category", "finding"))
+    return fd.group_findings(headline_findings(spark, path).select("server", "severity", "category", "finding"))
 
 
 def top_issues(spark: SparkSession, path: str) -> DataFrame:
-    return fd.top_issues(findings(spark, path)).select(
+    return fd.top_issues(headline_findings(spark, path)).select(
         "severity", "category", "finding", "findings", "servers", F.col("rank").cast("int")
     )
 
@@ -231,7 +230,7 @@ def _result_sets(spark: SparkSession, path: str) -> dict[int, DataFrame]:
 
 
 def result_envelope(spark: SparkSession, path: str) -> DataFrame:
-    """All result sets stacked as (ResultSetID, RowNum, RowData); empty ones get an UNAVAILABLE marker."""
+    """All result sets stacked as (ResultSetID, RowNum, RowData); empty ones get an UNAVAILABLE marker that tells why."""
     return fleet(spark, path).memo("result_envelope", lambda: _envelope(spark, path))
 
 
@@ -245,14 +244,19 @@ def _envelope(spark: SparkSession, path: str) -> DataFrame:
             F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("RowData"),
         )
         out = part if out is None else out.unionByName(part)
-    has_log = fleet(spark, path).log.select("server").distinct()
+    f = fleet(spark, path)
+    logged = f.log.select("server").distinct().withColumn("reason", F.lit("NO_ROWS"))
+    key = F.lower(F.trim("server"))
+    silent = f.table("inventory").filter(key != "").select("server").distinct().join(
+        logged.select(key.alias("key")), key == F.col("key"), "left_anti"
+    ).withColumn("reason", F.lit("NO_COMMANDLOG_DATA"))
     ids = F.array(*[F.lit(i) for i in range(3, 14)])
     markers = (
-        has_log.select(F.col("server").alias("Server"), F.explode(ids).alias("ResultSetID"))
+        logged.unionByName(silent).select(F.col("server").alias("Server"), "reason", F.explode(ids).alias("ResultSetID"))
         .join(out.select("Server", "ResultSetID").distinct(), ["Server", "ResultSetID"], "left_anti")
         .select(
             "ResultSetID", "Server", F.lit(1).alias("RowNum"),
-            F.to_json(F.struct(F.lit("UNAVAILABLE").alias("DataStatus"), F.lit("NO_COMMANDLOG_DATA").alias("Reason"))).alias("RowData"),
+            F.to_json(F.struct(F.lit("UNAVAILABLE").alias("DataStatus"), F.col("reason").alias("Reason"))).alias("RowData"),
         )
     )
     return out.unionByName(markers)
@@ -327,12 +331,20 @@ def server_digest(spark: SparkSession, path: str) -> DataFrame:
         "top_tables": dg.top_tables(spark, path),
         "failing_stats": dg.failing_stats(spark, path),
         "long_running_detail": dg.long_running_detail(spark, path),
+        "run_health": dg.run_health(spark, path),
+        "parameter_changes": dg.parameter_changes(spark, path),
+        "efficacy_per_run": dg.efficacy_per_run(spark, path),
+        "high_cpu_positions": dg.high_cpu_positions(spark, path),
+        "findings": findings(spark, path),
     }
     return fd.server_digest(results)
 
 
 # ---------------------------------------------------------------- pseudonymisation
 
+# Columns of checks that hold several tables' names in one value.
+NAME_LISTS = ["top_tables", "tables"]
+
 
 def server_tokens(spark: SparkSession, path: str, seed: str = SEED) -> DataFrame:
     return pv.server_tokens(fleet(spark, path).log.select("server"), seed)
@@ -371,20 +383,20 @@ def decode_tokens(spark: SparkSession, path: str, seed: str = SEED) -> DataFrame
 
 
 def _shareable_findings(spark: SparkSession, path: str, seed: str) -> DataFrame:
-    """Findings formatted after tokenising, so no real name reaches the text."""
-    out = None
+    """Findings formatted after tokenising, so no real name reaches the text; ``real_server`` is for audits only.
+
+    Lists of table names are left out. Findings across servers name servers by their tokens.
+    """
+    parts = []
     for name, df in _check_frames(spark, path).items():
-        tok = df.withColumn("__real", F.col("server"))
-        tok = pv.tokenise_names(tok, seed)
-        if name == "critical_no_match":
+        tok = pv.tokenise_names(df.drop(*NAME_LISTS), seed)
+        if "pattern" in df.columns:
             tok = tok.withColumn("pattern", pv.pattern_token(F.col("pattern"), seed))
-        part = fd.to_findings(name, tok.drop("__real")).withColumn("real_server", F.col("server"))
-        part = part.drop("real_server").join(
-            tok.select(F.col("server").alias("s"), F.col("__real").alias("real_server")).distinct(),
-            F.col("server") == F.col("s"), "left",
-        ).drop("s")
-        out = part if out is None else out.unionByName(part)
-    return out
+        parts.append(fd.to_findings(name, tok))
+    latest = pv.tokenise_names(ck.latest_run(fleet(spark, path).runs).select("server", "version", "time_limit_s"), seed)
+    parts.append(fd.cross_findings(fd.version_skew(latest), fd.time_limit_drift(latest)))
+    names = server_tokens(spark, path, seed).select(F.col("server").alias("real_server"), F.col("token").alias("_token"))
+    return reduce(DataFrame.unionByName, parts).join(names, F.col("server") == F.col("_token"), "left").drop("_token")
 
 
 def shareable_results(spark: SparkSession, path: str, seed: str = SEED) -> DataFrame:
@@ -497,14 +509,17 @@ def run_progress(spark: SparkSession, path: str, min_done: int = 5) -> DataFrame
         F.count(F.lit(1)).alias("done"), F.sum("duration_ms").alias("ms"), F.count("duration_ms").alias("timed"),
         F.max("end_time").alias("last_end"),
     )
-    agg = members.join(per_member, ["server", "member"], "left").groupBy("server", "run_label").agg(
+    known = f.runs.select("server", F.col("run_label").alias("member"), "found").join(
+        totals.withColumnRenamed("run_label", "member"), ["server", "member"], "left"
+    )
+    agg = members.join(per_member, ["server", "member"], "left").join(known, ["server", "member"], "left").groupBy("server", "run_label").agg(
+        F.max(F.coalesce("tag_total", "found")).alias("largest_total"),
         F.count(F.lit(1)).alias("workers"), F.sum(F.coalesce("done", F.lit(0))).alias("done"),
         F.sum("ms").alias("ms"), F.sum("timed").alias("timed"), F.max("last_end").alias("last_end"),
     )
-    df = agg.join(f.runs.select("server", "run_label", "found", "has_end"), ["server", "run_label"]).join(
-        totals, ["server", "run_label"], "left"
-    )
-    total = F.coalesce("tag_total", "found")
+    df = agg.join(f.runs.select("server", "run_label", "has_end"), ["server", "run_label"])
+    # Workers share one list of work, and some learn of it late: the largest total counts, and never less than is done.
+    total = F.greatest("largest_total", F.when(F.col("largest_total").isNotNull(), F.col("done")))
     left = F.greatest(total - F.col("done"), F.lit(0))
     mean_ms = F.try_divide(F.col("ms"), F.col("timed"))
     eta = F.when(

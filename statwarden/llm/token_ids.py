@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 END_OF_DOCUMENT = 2
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 
 def default_tokenizer(name: str) -> str:

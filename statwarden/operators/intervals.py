@@ -2,14 +2,10 @@
 
 Runs, refreshes and spills are time intervals keyed by server. Joining them on
 the server alone makes every pair of a server's rows meet in one task, and one
-server can hold a third of all rows. Instead each interval is cut into time
-bins of fixed width and the join key becomes (key, bin). A pair of overlapping
-intervals is emitted only in the bin that holds the later of the two starts, so
-no pair appears twice and no ``distinct`` is needed.
-
-Intervals longer than ``max_bins`` bins would multiply rows, so they take a
-second path: they are joined on the key alone against the other side. Such
-rows are rare (a run or refresh lasting days), which keeps that path small.
+server can hold a third of all rows. Time bins of fixed width are therefore part
+of the join key. Of two overlapping intervals, one holds the start of the other:
+each side's starts are looked up in the bins that the other side's intervals
+cover. Every pair appears once, however long its intervals are.
 """
 
 from __future__ import annotations
@@ -32,7 +28,6 @@ def overlap_join(
     left_interval: tuple[str, str],
     right_interval: tuple[str, str],
     bin_hours: int = 6,
-    max_bins: int = 32,
     extra: Column | None = None,
 ) -> DataFrame:
     """Inner join of rows whose closed intervals overlap and whose keys are equal.
@@ -43,42 +38,20 @@ def overlap_join(
     ls, le = left_interval
     rs, re_ = right_interval
 
-    def binned(df: DataFrame, s: str, e: str, tag: str) -> DataFrame:
-        first, last = time_bin(F.col(s), bin_hours), time_bin(F.col(e), bin_hours)
-        return df.withColumn(f"__{tag}_first", first).withColumn(f"__{tag}_last", last).withColumn(
-            f"__{tag}_long", (F.col(f"__{tag}_last") - F.col(f"__{tag}_first")) >= F.lit(max_bins)
-        )
-
-    lb = binned(left, ls, le, "l")
-    rb = binned(right, rs, re_, "r")
-
-    def cond(with_bin: bool) -> Column:
-        c = F.lit(True)
-        for lk, rk in keys:
-            c = c & (F.col(lk) == F.col(rk))
-        c = c & (F.col(ls) <= F.col(re_)) & (F.col(rs) <= F.col(le))
-        if with_bin:
-            c = c & (F.col("__l_bin") == F.col("__r_bin"))
-        if extra is not None:
-            c = c & extra
-        return c
+    same = (F.col(ls) <= F.col(re_)) & (F.col(rs) <= F.col(le)) & (F.col("__start_bin") == F.col("__bin"))
+    for lk, rk in keys:
+        same = same & (F.col(lk) == F.col(rk))
+    if extra is not None:
+        same = same & extra
 
-    def explode_bins(df: DataFrame, tag: str) -> DataFrame:
-        return df.filter(~F.col(f"__{tag}_long")).withColumn(
-            f"__{tag}_bin", F.explode(F.sequence(F.col(f"__{tag}_first"), F.col(f"__{tag}_last")))
-        )
+    def starts(df: DataFrame, start: str) -> DataFrame:
+        return df.withColumn("__start_bin", time_bin(F.col(start), bin_hours))
 
-    short = (
-        explode_bins(lb, "l")
-        .join(explode_bins(rb, "r"), cond(True), "inner")
-        .filter(F.col("__l_bin") == F.greatest(F.col("__l_first"), F.col("__r_first")))
-    )
-    long_left = lb.filter(F.col("__l_long")).join(rb, cond(False), "inner")
-    long_right = lb.filter(~F.col("__l_long")).join(rb.filter(F.col("__r_long")), cond(False), "inner")
+    def covered(df: DataFrame, start: str, end: str) -> DataFrame:
+        bins = F.sequence(time_bin(F.col(start), bin_hours), time_bin(F.col(end), bin_hours))
+        return df.filter(F.col(start) <= F.col(end)).withColumn("__bin", F.explode(bins))
 
+    left_starts_inside = starts(left, ls).join(covered(right, rs, re_), same & (F.col(ls) >= F.col(rs)))
+    right_starts_inside = covered(left, ls, le).join(starts(right, rs), same & (F.col(ls) < F.col(rs)))
     out_cols = left.columns + right.columns
-    return (
-        short.select(*out_cols)
-        .unionByName(long_left.select(*out_cols))
-        .unionByName(long_right.select(*out_cols))
-    )
+    return left_starts_inside.select(*out_cols).unionByName(right_starts_inside.select(*out_cols))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from statwarden import config
 from statwarden.operators import checks as ck
 from statwarden.operators import runs as rn
-from statwarden.plans.context import fleet
+from statwarden.plans.context import Fleet, fleet
 from statwarden.sources import command_log as cl
 from statwarden.sources.tables import STAT_KEY
 
@@ -420,15 +420,18 @@ def high_cpu_positions(spark: SparkSession, path: str, n: int = 20) -> DataFrame
     )
 
 
-def ingest_command_log(spark: SparkSession, path: str) -> DataFrame:
+def ingest_command_log(spark: SparkSession, path: str, fleet_name: str | None = None) -> DataFrame:
     """Typed, deduplicated refresh attempts, stored partitioned by server and start date.
 
     Re-running on the same extract adds nothing; a later extract replaces open
-    rows by their closed copies; unreadable payloads are quarantined.
+    rows by their closed copies; unreadable payloads are quarantined. Extracts
+    that arrive in different folders share a table when given the same
+    ``fleet_name``. The log is read as it is now, not as earlier jobs of the
+    session saw it.
     """
     from statwarden.plans.storage import ingest_refresh_rows
 
-    return ingest_refresh_rows(spark, fleet(spark, path))
+    return ingest_refresh_rows(spark, Fleet(spark, path).log, fleet_name or path)
 
 
 # Reference SQL over the input tables as views, stating what the jobs above return.

@@ -20,7 +20,7 @@ from statwarden.operators import findings as fd
 from statwarden.operators import grading as gr
 from statwarden.operators import privacy as pv
 from statwarden.plans import diagnostics as dg
-from statwarden.plans.context import fleet, new_output_dir
+from statwarden.plans.context import Fleet, fleet, new_output_dir
 from statwarden.plans.storage import append_missing, table_dir
 from statwarden.sources import fleet as fl
 
@@ -143,20 +143,21 @@ def dashboard(spark: SparkSession, path: str) -> DataFrame:
     return fleet(spark, path).memo("dashboard", build)
 
 
-def _run_scores(spark: SparkSession, path: str) -> DataFrame:
-    f = fleet(spark, path)
+def _run_scores(f: Fleet) -> DataFrame:
     return gr.run_scores(f.runs, f.completion, f.run_counts)
 
 
-def append_health_history(spark: SparkSession, path: str) -> DataFrame:
+def append_health_history(spark: SparkSession, path: str, fleet_name: str | None = None) -> DataFrame:
     """Append one record per newly ended run; already stored runs are never added again.
 
     New runs are found by the (server, run_label) guard against the stored
     table; a run that started before the latest stored start but ended since is
     still new, so the start-time watermark only narrows the stored rows read.
+    The log is read as it is now; ``fleet_name`` lets extracts in different
+    folders share a history.
     """
-    target = table_dir(spark, "health_history", path)
-    scores = _run_scores(spark, path).withColumn("captured_at", F.current_timestamp())
+    target = table_dir(spark, "health_history", fleet_name or path)
+    scores = _run_scores(Fleet(spark, path)).withColumn("captured_at", F.current_timestamp())
     cols = ["server", "run_label", "run_start", "captured_at", "health_score", "overall_grade", "completion_pct"]
     append_missing(spark, scores.select(*cols), target, ["server", "run_label", "run_start"])
     return spark.read.schema(scores.select(*cols).schema).parquet(target)
@@ -164,7 +165,7 @@ def append_health_history(spark: SparkSession, path: str) -> DataFrame:
 
 def health_trend(spark: SparkSession, path: str) -> DataFrame:
     w = Window.partitionBy("server").orderBy("run_start", "run_label")
-    s = _run_scores(spark, path)
+    s = _run_scores(fleet(spark, path))
     return s.select(
         "server", "run_label", "run_start", "health_score", "overall_grade",
         (F.col("health_score") - F.lag("health_score").over(w)).alias("change_since_prior"),

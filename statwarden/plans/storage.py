@@ -22,7 +22,7 @@ from statwarden.sources import command_log as cl
 
 
 def table_dir(spark: SparkSession, name: str, source: str) -> str:
-    """A stable folder for a table derived from one source folder."""
+    """A stable folder for a table kept for one source: an input folder or a fleet's name."""
     digest = hashlib.sha1(os.path.abspath(source).encode() if "://" not in source else source.encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/{name}-{digest}"
 
@@ -49,31 +49,29 @@ def append_missing(
     writer.parquet(path)
 
 
-def ingest_refresh_rows(spark: SparkSession, f: Fleet) -> DataFrame:
-    """Write refresh rows as a table partitioned by server and start date.
+def ingest_refresh_rows(spark: SparkSession, log: DataFrame, fleet_name: str) -> DataFrame:
+    """Add an extract's refresh rows to the fleet's table, partitioned by server and start date.
 
     A row is appended when its (server, id) is new, or when the table only holds
     an open copy and this extract has the closed one. Reading takes the closed
-    copy, so re-running on the same input adds nothing and a later extract
-    replaces open rows. Malformed payloads also go to a quarantine table.
+    copy and then drops skips, so re-running on the same input adds nothing and
+    a later extract replaces open rows. Malformed payloads also go to a
+    quarantine table.
     """
-    path = table_dir(spark, "refresh_rows", f.path)
-    rows = f.refresh.select(*cl.REFRESH_COLUMNS).withColumn("start_date", F.to_date("start_time"))
-    rows = rows.withColumn("is_closed", F.col("end_time").isNotNull())
+    path = table_dir(spark, "refresh_rows", fleet_name)
+    rows = cl.refresh_rows(log).select(*cl.REFRESH_COLUMNS, "skipped", "corrupt_payload", F.to_date("start_time").alias("start_date"))
     existing = read_or_none(spark, path, rows.schema)
-    if existing is None:
-        new = rows
-    else:
-        held = existing.groupBy("server", "id").agg(F.max("is_closed").alias("held_closed"))
-        new = rows.join(held, ["server", "id"], "left").filter(
-            F.col("held_closed").isNull() | (~F.col("held_closed") & F.col("is_closed"))
-        ).drop("held_closed")
+    new = rows
+    if existing is not None:
+        held = existing.groupBy("server", "id").agg(F.max(F.col("end_time").isNotNull()).alias("held_closed"))
+        closed_now = ~F.col("held_closed") & F.col("end_time").isNotNull()
+        new = rows.join(held, ["server", "id"], "left").filter(F.col("held_closed").isNull() | closed_now).drop("held_closed")
     # Cluster by the partition columns first: one file per partition folder, not one per task.
     new.repartition("server", "start_date").write.mode("append").partitionBy("server", "start_date").parquet(path)
-    quarantine = cl.corrupt_payloads(f.log)
-    append_missing(spark, quarantine, table_dir(spark, "refresh_quarantine", f.path), ["server", "id"])
     stored = spark.read.schema(rows.schema).parquet(path)
-    return cl.latest_copy(stored.drop("start_date", "is_closed")).select(*cl.REFRESH_COLUMNS)
+    quarantine = cl.corrupt_payloads(stored).dropDuplicates(["server", "id"])
+    append_missing(spark, quarantine, table_dir(spark, "refresh_quarantine", fleet_name), ["server", "id"])
+    return cl.latest_copy(stored.drop("start_date", "corrupt_payload")).filter(~F.col("skipped")).select(*cl.REFRESH_COLUMNS)
 
 
 def store_runs(spark: SparkSession, f: Fleet) -> DataFrame:

@@ -89,14 +89,14 @@ def is_skip(message: Column) -> Column:
     return F.coalesce(message.startswith("SKIPPED:") | (message == F.lit("TOCTOU_SKIP")), F.lit(False))
 
 
-def refresh_attempts(log: DataFrame) -> DataFrame:
-    """Typed refresh attempts: one row per (server, id) of UPDATE_STATISTICS.
+def refresh_rows(log: DataFrame) -> DataFrame:
+    """Typed refresh rows, skips included: one row per (server, id) of UPDATE_STATISTICS.
 
-    Skips (``SKIPPED: …`` and ``TOCTOU_SKIP`` messages) are not attempts and are
-    dropped; NULL messages and failures stay. ``payload_corrupt`` marks rows
-    whose payload was not well-formed; their payload fields are all NULL.
+    ``skipped`` marks skips. Tables that grow by extracts keep them, as a row
+    first seen open can turn out to be a skip. ``corrupt_payload`` holds a
+    payload that was not well-formed; the payload's fields are then all NULL.
     """
-    rows = log_rows(log, config.REFRESH).filter(~is_skip(F.col("error_message")))
+    rows = log_rows(log, config.REFRESH)
     p = "p"
     parsed = rows.withColumn(p, parse_payload("extended_info", REFRESH_FIELDS))
     return parsed.select(
@@ -123,9 +123,16 @@ def refresh_attempts(log: DataFrame) -> DataFrame:
         field(p, "QSExecutions").try_cast("bigint").alias("qs_executions"),
         "error_message",
         F.col(f"{p}.{CORRUPT}").isNotNull().alias("payload_corrupt"),
+        F.when(F.col(f"{p}.{CORRUPT}").isNotNull(), F.col("extended_info")).alias("corrupt_payload"),
+        is_skip(F.col("error_message")).alias("skipped"),
     )
 
 
+def refresh_attempts(log: DataFrame) -> DataFrame:
+    """Refresh rows without skips (``SKIPPED: …`` and ``TOCTOU_SKIP`` messages); failures stay."""
+    return refresh_rows(log).filter(~F.col("skipped")).drop("skipped", "corrupt_payload")
+
+
 REFRESH_COLUMNS = [
     "server", "database_name", "schema_name", "object_name", "statistics_name", "id", "run_label",
     "start_time", "end_time", "duration_ms", "error_number", "failed", "modification_counter",
@@ -218,9 +225,8 @@ def denied_starts(log: DataFrame) -> DataFrame:
     )
 
 
-def corrupt_payloads(log: DataFrame) -> DataFrame:
-    """Quarantine: refresh rows whose payload is not well-formed, with server and id."""
-    rows = log_rows(log, config.REFRESH).withColumn("p", parse_payload("extended_info", ["RunLabel"]))
-    return rows.filter(F.col(f"p.{CORRUPT}").isNotNull()).select(
-        "server", "id", "command_type", "start_time", F.col("extended_info").alias("payload")
+def corrupt_payloads(rows: DataFrame) -> DataFrame:
+    """Quarantine: the ``refresh_rows`` whose payload is not well-formed, with server and id."""
+    return rows.filter(F.col("corrupt_payload").isNotNull()).select(
+        "server", "id", "start_time", F.col("corrupt_payload").alias("payload")
     )

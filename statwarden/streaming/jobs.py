@@ -43,9 +43,12 @@ def _latest(spark: SparkSession, out: str, schema: T.StructType, key: list[str])
     return rows.groupBy(*key).agg(F.max_by(F.struct(*rest), "batch_id").alias("r")).select(*key, "r.*")
 
 
-def _read(spark: SparkSession, table: str, folder: str, files_per_batch: int = 2) -> DataFrame:
-    """A folder of extract files as a stream, a few files per micro-batch."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def _read(spark: SparkSession, table: str, folder: str, files_per_batch: int | None) -> DataFrame:
+    """A folder of extract files as a stream; all new files make one micro-batch unless a number is given."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def _run(query) -> None:
@@ -57,7 +60,7 @@ def _run(query) -> None:
 
 def stream_event_summary(
     spark: SparkSession, events_dir: str, wait_map: DataFrame, out: str, checkpoint: str,
-    size: str = "5 minutes", lateness: str = "1 day",
+    size: str = "5 minutes", lateness: str = "1 day", files_per_batch: int | None = None,
 ) -> DataFrame:
     """Captured events per server, 5-minute event-time window and event name; waits also summed.
 
@@ -65,7 +68,7 @@ def stream_event_summary(
     emits each window as it changes, so the stored table is complete when the
     available data has been processed.
     """
-    events = _read(spark, "trace_events", events_dir)
+    events = _read(spark, "trace_events", events_dir, files_per_batch)
     captured = tr.capture_filter(events.withWatermark("event_time", lateness), wait_map)
     deduped = captured.dropDuplicates(tr.EVENT_COLUMNS)
     agg = deduped.groupBy("server", F.window("event_time", size).alias("w"), "event_name").agg(
@@ -96,24 +99,27 @@ INGEST_COLUMNS = [
 ]
 
 
-def stream_ingest_command_log(spark: SparkSession, log_dir: str, out: str, quarantine: str, checkpoint: str) -> DataFrame:
+def stream_ingest_command_log(
+    spark: SparkSession, log_dir: str, out: str, quarantine: str, checkpoint: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Refresh rows upserted by (server, id): a row first seen open is replaced by its closed copy.
 
     Each batch's rows are stored under its batch id; the table reads the closed
-    copy of each key when one exists, as the batch reader of the log does.
+    copy of each key when one exists, as the batch reader of the log does, and
+    then drops skips.
     Malformed payloads go to the quarantine folder, also keyed by batch.
     """
-    log = _read(spark, "command_log", log_dir)
+    log = _read(spark, "command_log", log_dir, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = cl.refresh_attempts(batch)
-        rows.select(*INGEST_COLUMNS).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-        cl.corrupt_payloads(batch).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        rows = cl.refresh_rows(batch)
+        rows.select(*INGEST_COLUMNS, "skipped").write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        cl.corrupt_payloads(rows).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
 
     q = log.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
     stored = spark.read.parquet(out).drop("batch_id")
-    return cl.latest_copy(stored).select(*INGEST_COLUMNS)
+    return cl.latest_copy(stored).filter(~F.col("skipped")).select(*INGEST_COLUMNS)
 
 
 MONITOR_STATE = T.StructType(
@@ -164,6 +170,12 @@ def _monitor(key, batches, state: GroupState, start_kind="STATS_RUN_START", end_
         r = pdf[(pdf["command_type"] == refresh_kind) & pdf["end_time"].notna()]
         done.update(int(i) for i in r["id"])
     state.update((start, real, reason, sorted(done)))
+    if start is None and real:
+        # The START is still to come, or came so long ago that its state is gone.
+        yield pd.DataFrame(
+            [{"server": server, "run_label": label, "status": "COMPLETED", "refreshes_done": len(done),
+              "stop_reason": reason, "event_time": pd.NaT}]
+        )
     if start is not None:
         timeout_at = pd.Timestamp(start) + pd.Timedelta(hours=24)
         wm = state.getCurrentWatermarkMs()
@@ -174,7 +186,7 @@ def _monitor(key, batches, state: GroupState, start_kind="STATS_RUN_START", end_
         )
 
 
-def stream_run_monitor(spark: SparkSession, log_dir: str, out: str, checkpoint: str) -> DataFrame:
+def stream_run_monitor(spark: SparkSession, log_dir: str, out: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Progress of each run from the log stream; a run is KILLED until a real END arrives.
 
     State per run key holds the START time, whether a real END arrived and the
@@ -182,7 +194,7 @@ def stream_run_monitor(spark: SparkSession, log_dir: str, out: str, checkpoint:
     timeout 24 hours after the START retires the state; a real END arriving
     even later replaces KILLED in the stored table.
     """
-    log = _read(spark, "command_log", log_dir)
+    log = _read(spark, "command_log", log_dir, files_per_batch)
     kinds = log.filter(F.col("command_type").isin(config.RUN_START, config.RUN_END, config.REFRESH))
     p = "p"
     parsed = kinds.withColumn(p, cl.parse_payload("extended_info", ["RunLabel", "StopReason"])).select(
@@ -200,43 +212,55 @@ def stream_run_monitor(spark: SparkSession, log_dir: str, out: str, checkpoint:
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     _run(q)
-    schema = T.StructType(
-        [
-            T.StructField("server", T.StringType()), T.StructField("run_label", T.StringType()),
-            T.StructField("status", T.StringType()), T.StructField("refreshes_done", T.LongType()),
-            T.StructField("stop_reason", T.StringType()), T.StructField("event_time", T.TimestampType()),
-        ]
+    # Every update of a run is stored: once completed it stays so, and only runs whose START was seen count.
+    updates = spark.read.schema(f"{MONITOR_OUT}, batch_id long").parquet(out)
+    best = F.struct(F.col("status") == "COMPLETED", "batch_id")
+    return (
+        updates.groupBy("server", "run_label")
+        .agg(
+            F.max_by("status", best).alias("status"), F.max("refreshes_done").alias("refreshes_done"),
+            F.max_by("stop_reason", best).alias("stop_reason"), F.max("event_time").alias("started"),
+        )
+        .filter(F.col("started").isNotNull()).drop("started")
     )
-    latest = _latest(spark, out, schema, ["server", "run_label"]).drop("event_time")
-    # Runs are keyed by START: keys that only ever saw END or refresh rows are not runs.
-    starts = cl.run_starts(spark.read.schema(SCHEMAS["command_log"]).parquet(log_dir)).select("server", "run_label")
-    return latest.join(starts.distinct(), ["server", "run_label"], "left_semi")
 
 
-def stream_health_history(spark: SparkSession, log_dir: str, raw: str, history: str, checkpoint: str) -> DataFrame:
+def stream_health_history(
+    spark: SparkSession, log_dir: str, parsed: str, history: str, checkpoint: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Health history kept current from the log stream, one record per run with an END.
 
-    Each batch stores its raw rows by batch id, then scores the runs whose END
-    arrived in it from everything stored so far and appends the ones the
-    history does not hold yet. Restarting after any batch gives the same table.
+    Each batch parses and stores only its own rows, by batch id. The runs whose
+    START or END arrived in it, in either order, are then scored from the parsed
+    rows, and the ones that the history does not hold yet are appended.
+    Restarting after any batch gives the same table.
     """
     from statwarden.operators import grading as gr
     from statwarden.operators import runs as rn
     from statwarden.plans.storage import append_missing
 
-    log = _read(spark, "command_log", log_dir)
+    log = _read(spark, "command_log", log_dir, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{raw}/batch_id={batch_id}")
-        ended = cl.run_ends(batch).select("server", "run_label").distinct()
-        if ended.isEmpty():
+        def kept(name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+            """This batch's parsed rows and those of all batches."""
+            rows.write.mode("overwrite").parquet(f"{parsed}/{name}/batch_id={batch_id}")
+            read = spark.read.schema(rows.schema)
+            return read.parquet(f"{parsed}/{name}/batch_id={batch_id}"), read.parquet(f"{parsed}/{name}")
+
+        new_starts, starts = kept("starts", cl.run_starts(batch))
+        new_ends, ends = kept("ends", cl.run_ends(batch))
+        _, refresh = kept("refresh", cl.refresh_rows(batch).drop("corrupt_payload"))
+        run = ["server", "run_label"]
+        touched = new_starts.select(*run).unionByName(new_ends.select(*run)).distinct()
+        if touched.isEmpty():
             return
-        all_rows = spark.read.schema(SCHEMAS["command_log"]).parquet(raw)
-        refresh = cl.refresh_attempts(all_rows)
-        runs = rn.build_runs(cl.run_starts(all_rows), cl.run_ends(all_rows)).join(ended, ["server", "run_label"], "left_semi")
-        intervals = rn.run_intervals(runs, refresh)
-        completion = rn.completion_pct(runs, rn.worker_groups(intervals))
-        scores = gr.run_scores(runs, completion, rn.refresh_counts(refresh)).withColumn("captured_at", F.current_timestamp())
+        starts = starts.join(touched, run, "left_semi").dropDuplicates(["server", "start_id"])
+        ends = ends.join(touched, run, "left_semi").dropDuplicates(["server", "end_id"])
+        attempts = cl.latest_copy(refresh.join(touched, run, "left_semi")).filter(~F.col("skipped"))
+        runs = rn.build_runs(starts, ends)
+        completion = rn.completion_pct(runs, rn.worker_groups(rn.run_intervals(runs, attempts)))
+        scores = gr.run_scores(runs, completion, rn.refresh_counts(attempts)).withColumn("captured_at", F.current_timestamp())
         cols = ["server", "run_label", "run_start", "captured_at", "health_score", "overall_grade", "completion_pct"]
         append_missing(spark, scores.select(*cols), history, ["server", "run_label", "run_start"])
 
@@ -245,71 +269,30 @@ def stream_health_history(spark: SparkSession, log_dir: str, raw: str, history:
     return spark.read.parquet(history)
 
 
-PAIR_STATE = T.StructType(
-    [
-        T.StructField("starts", T.ArrayType(T.TimestampType())),
-        T.StructField("ends", T.ArrayType(T.TimestampType())),
-    ]
-)
-PAIR_OUT = "server string, session_id int, sql_text string, start_time timestamp, end_time timestamp"
-
-
-def _pair(key, batches, state: GroupState, max_hours: int = 6):
-    """Hold starts until the watermark passes start + max_hours, then emit the earliest completion."""
-    import pandas as pd
-
-    server, session, text = key
-    starts, ends = (list(state.get[0] or []), list(state.get[1] or [])) if state.exists else ([], [])
-    if not state.hasTimedOut:
-        for pdf in batches:
-            starts += list(pdf.loc[pdf["event_name"] == "sp_statement_starting", "event_time"])
-            ends += list(pdf.loc[pdf["event_name"] == "sp_statement_completed", "event_time"])
-    starts = sorted(set(pd.Timestamp(s) for s in starts))
-    ends = sorted(set(pd.Timestamp(e) for e in ends))
-    wm = state.getCurrentWatermarkMs()
-    horizon = pd.Timedelta(hours=max_hours)
-    ready, pending = [], []
-    for s in starts:
-        done = state.hasTimedOut or (wm > 0 and (s + horizon).timestamp() * 1000 < wm)
-        (ready if done else pending).append(s)
-    rows = []
-    for s in ready:
-        match = [e for e in ends if s <= e <= s + horizon]
-        rows.append({"server": server, "session_id": session, "sql_text": text, "start_time": s, "end_time": match[0] if match else None})
-    keep_from = min(pending) if pending else None
-    ends = [e for e in ends if keep_from is None or e >= keep_from] if pending else [e for e in ends if wm <= 0 or e.timestamp() * 1000 >= wm]
-    if pending or ends:
-        state.update((pending, ends))
-        nxt = (min(pending) + horizon) if pending else max(ends)
-        state.setTimeoutTimestamp(max(int(nxt.timestamp() * 1000) + 1, wm + 1))
-    else:
-        state.remove()
-    if rows:
-        yield pd.DataFrame(rows)
-
-
 def stream_pair_statements(
     spark: SparkSession, events_dir: str, wait_map: DataFrame, out: str, checkpoint: str,
-    max_hours: int = 6, lateness: str = "1 day", text_chars: int = 200,
+    max_hours: int = 6, lateness: str = "1 day", text_chars: int = 200, files_per_batch: int | None = None,
 ) -> DataFrame:
     """Each captured statement start with its earliest completion within ``max_hours``.
 
-    State per (server, session, text key) keeps pending starts and recent
-    completions; a start is emitted once the watermark passes its horizon,
-    with NULL when no completion arrived.
+    Starts and completions are joined as two streams, within the time a
+    statement may take. A start without a completion appears, with NULL, once
+    the watermark has passed that time.
     """
-    events = _read(spark, "trace_events", events_dir).withWatermark("event_time", lateness)
-    captured = tr.capture_filter(events, wait_map).filter(
-        F.col("event_name").isin("sp_statement_starting", "sp_statement_completed")
-    ).dropDuplicates(tr.EVENT_COLUMNS)
-    keyed = captured.select("server", "session_id", F.substring("sql_text", 1, text_chars).alias("sql_text"), "event_name", "event_time")
-    paired = keyed.groupBy("server", "session_id", "sql_text").applyInPandasWithState(
-        lambda k, b, s: _pair(k, b, s, max_hours), PAIR_OUT, PAIR_STATE.simpleString(), "append", GroupStateTimeout.EventTimeTimeout
+
+    def captured(event_name: str) -> DataFrame:
+        events = _read(spark, "trace_events", events_dir, files_per_batch).filter(F.col("event_name") == event_name)
+        return tr.capture_filter(events.withWatermark("event_time", lateness), wait_map)
+
+    text = F.substring("sql_text", 1, text_chars)
+    starts = captured("sp_statement_starting").select("server", "session_id", text.alias("sql_text"), F.col("event_time").alias("start_time"))
+    ends = captured("sp_statement_completed").select(
+        F.col("server").alias("e_server"), F.col("session_id").alias("e_session"), text.alias("e_text"), F.col("event_time").alias("end_time")
     )
+    in_time = F.expr(f"end_time >= start_time AND end_time <= start_time + INTERVAL {int(max_hours)} HOURS")
+    same = (F.col("server") == F.col("e_server")) & (F.col("session_id") == F.col("e_session")) & (F.col("sql_text") == F.col("e_text"))
+    paired = starts.join(ends, same & in_time, "leftOuter").select("server", "session_id", "sql_text", "start_time", "end_time")
     q = paired.writeStream.outputMode("append").foreachBatch(_batch_sink(out)).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
-    rows = spark.read.parquet(out).drop("batch_id").distinct()
-    return rows.select(
-        "server", "session_id", "sql_text", "start_time", "end_time",
-        (F.unix_millis("end_time") - F.unix_millis("start_time")).alias("duration_ms"),
-    )
+    first = spark.read.parquet(out).groupBy("server", "session_id", "sql_text", "start_time").agg(F.min("end_time").alias("end_time"))
+    return first.withColumn("duration_ms", F.unix_millis("end_time") - F.unix_millis("start_time"))

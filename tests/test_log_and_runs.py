@@ -67,7 +67,7 @@ def test_malformed_payload_reads_null_and_is_quarantined(log_frame):
     log = log_frame([tuple(row)])
     r = cl.refresh_attempts(log).first()
     assert r["run_label"] is None and r["position"] is None and r["payload_corrupt"]
-    assert cl.corrupt_payloads(log).count() == 1
+    assert cl.corrupt_payloads(cl.refresh_rows(log)).count() == 1
 
 
 def test_span_beyond_32_bits_has_null_duration(log_frame):

@@ -1,14 +1,11 @@
 """Document fingerprints by consistent weighted sampling.
 
 A document's terms are its five-word shingles, weighted by how often they
-occur. For a sample, each term draws two gamma variates and a uniform one from
-its own hash; they turn its weight into a level and a rank, and the term of the
-lowest rank is sampled together with its level. Two documents draw the same
-sample with a probability equal to their generalised Jaccard similarity.
-
-The terms are dealt by hash into ``PARTS`` parts with ``SAMPLES`` samples each,
-so a term takes part in a few samples only. The share of equal samples, over
-the parts in which either document has terms, estimates the similarity.
+occur. The first, second, third occurrence of a term are elements of their own,
+so a term weighs as much as it has elements. For each sample every element
+draws a number from its own hash, and the lowest number of the document is
+taken. Two documents have the same sample with a probability equal to their
+generalised Jaccard similarity, so the share of equal samples estimates it.
 """
 
 from __future__ import annotations
@@ -20,30 +17,15 @@ from pyspark.sql import functions as F
 from statwarden.llm.common import read_documents
 
 SHINGLE_WORDS = 5
-PARTS = 8
-SAMPLES = 8
+SAMPLES = 64
 #: Tasks for each of the session's shuffle partitions: a text's terms take many times its room, and those of a task should fit in memory.
 TASKS = 8
 SPACE = r"[\x20\x09-\x0D]+"
 
 
-def _uniform(bits: Column) -> Column:
-    """A number between 0 and 1 from the lowest 32 bits."""
-    return (bits.bitwiseAND(0xFFFFFFFF) + 0.5) / float(1 << 32)
-
-
 def _sample(number: int) -> Column:
-    """One sample over rows of ``term`` and ``log_weight``: its rank above, its 16-bit code in the lowest bits."""
-
-    def gamma(bits: Column) -> Column:
-        return -F.log(_uniform(bits) * _uniform(F.shiftrightunsigned(bits, 32)))
-
-    shape = gamma(F.xxhash64("term", F.lit(3 * number)))
-    shift = _uniform(F.xxhash64("term", F.lit(3 * number + 1)))
-    level = F.floor(F.col("log_weight") / shape + shift)
-    rank = F.log(gamma(F.xxhash64("term", F.lit(3 * number + 2)))) - shape * (level - shift + 1)
-    code = F.greatest(F.xxhash64("term", level).bitwiseAND(0xFFFF), F.lit(1).cast("long"))
-    return F.min(F.shiftleft(((rank + 4096) * (1 << 30)).cast("long"), 16).bitwiseOR(code)).bitwiseAND(0xFFFF).cast("int")
+    """The lowest number that the rows of ``element`` draw for one sample."""
+    return F.min(F.xxhash64(F.col("element").bitwiseXOR(number)))
 
 
 def padded_words(text: Column) -> Column:
@@ -58,27 +40,33 @@ def shingles(words: Column) -> Column:
 
 
 def signatures(texts: DataFrame, keys: list[str], versions: list[str]) -> DataFrame:
-    """For each row of ``keys``, an array of 16-bit samples for every column named in ``versions``; 0 where a part has no terms."""
+    """For each row of ``keys``, an array of 16-bit samples for every column named in ``versions``.
+
+    Versions of a text share most elements, so each element draws once for all
+    versions that have it: ``held_by`` has a bit for each of them.
+    """
     each = F.explode(F.array(*(F.struct(F.lit(k).alias("version"), F.col(c).alias("text")) for k, c in enumerate(versions)))).alias("v")
     split = texts.select(*keys, each).select(*keys, "v.version", padded_words(F.col("v.text")).alias("words"))
     terms = split.select(*keys, "version", F.explode(shingles(F.col("words"))).alias("shingle"))
-    weighted = terms.select(*keys, "version", F.xxhash64("shingle").alias("term")).groupBy(*keys, "version", "term").agg(F.log(F.count("*")).alias("log_weight"))
-    drawn = weighted.groupBy(*keys, "version", F.pmod("term", F.lit(PARTS)).alias("part")).agg(*(_sample(k).alias(f"s{k}") for k in range(SAMPLES)))
+    counts = [F.count_if(F.col("version") == v).alias(f"n{v}") for v in range(len(versions))]
+    weighted = terms.select(*keys, "version", F.xxhash64("shingle").alias("term")).groupBy(*keys, "term").agg(*counts)
+    most = F.array_max(F.array(*(f"n{v}" for v in range(len(versions)))))
+    single = weighted.withColumn("occurrence", F.explode(F.sequence(F.lit(1).cast("long"), most)))
+    held_by = sum((F.when(F.col("occurrence") <= F.col(f"n{v}"), 1 << v).otherwise(0) for v in range(len(versions))), F.lit(0))
+    elements = single.select(*keys, held_by.alias("held_by"), F.xxhash64("term", "occurrence").alias("element"))
+    drawn = elements.groupBy(*keys, "held_by").agg(*(_sample(k).alias(f"s{k}") for k in range(SAMPLES)))
     found = [
-        F.coalesce(F.max(F.when((F.col("version") == v) & (F.col("part") == part), F.col(f"s{k}"))), F.lit(0)).alias(f"{name}_{part}_{k}")
+        F.min(F.when(F.col("held_by").bitwiseAND(1 << v) != 0, F.col(f"s{k}"))).bitwiseAND(0xFFFF).cast("int").alias(f"{name}_{k}")
         for v, name in enumerate(versions)
-        for part in range(PARTS)
         for k in range(SAMPLES)
     ]
     wide = drawn.groupBy(*keys).agg(*found)
-    return wide.select(*keys, *(F.array(*(f"{name}_{part}_{k}" for part in range(PARTS) for k in range(SAMPLES))).alias(name) for name in versions))
+    return wide.select(*keys, *(F.array(*(f"{name}_{k}" for k in range(SAMPLES))).alias(name) for name in versions))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The estimated similarity of two documents from their samples."""
-    pairs = F.zip_with(a, b, lambda x, y: F.when((x == 0) & (y == 0), None).otherwise((x == y).cast("int")))
-    known = F.filter(pairs, lambda x: x.isNotNull())
-    return F.coalesce(F.aggregate(known, F.lit(0), lambda s, x: s + x) / F.nullif(F.size(known), F.lit(0)), F.lit(1.0))
+    """The estimated similarity of two documents: the share of equal samples."""
+    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / F.lit(SAMPLES)
 
 
 def as_text(samples: Column) -> Column:

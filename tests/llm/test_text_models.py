@@ -77,6 +77,13 @@ def test_fingerprints_estimate_likeness(spark):
     assert all(rows[i].near_next < 0.2 and 0.25 < rows[i].near_edited < 0.8 for i in (2, 3, 4, 5, 6))
 
 
+def test_repeated_shingles_weigh_in_fingerprints(spark):
+    """One shingle occurs 1,000 times in both texts; all others differ."""
+    texts = ["same " * 1004 + " ".join(f"{name}{i}" for i in range(100)) for name in "ab"]
+    signed = fingerprints.signatures(spark.createDataFrame([(1, *texts)], "id int, a string, b string"), ["id"], ["a", "b"])
+    assert signed.select(fingerprints.likeness(F.col("a"), F.col("b"))).first()[0] == pytest.approx(1000 / 1200, abs=0.15)
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(4)
     rows = [(i, "w " * rng.randint(0, 300), f"s{i % 4}" if i % 5 else None) for i in range(400)] + [(1000, "a b", "tiny"), (1001, None, "s1")]

@@ -1,11 +1,11 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
-Time runs in slots, each worth one block of words. A slot's point is the
-fractional part of its number times the golden ratio; where the point falls
-among the sources' cumulative shares names the slot's source, so any stretch of
-the schedule is close to the target weights. Each source's documents are
-shuffled into one stream and cut into blocks of equal size; its n-th slot takes
-its n-th block, beginning anew when all are used.
+Each source's documents are shuffled into one stream and cut into blocks of
+equal size, the last one shorter. The source takes its blocks in order, anew
+when all are used, until it has its target to the word; so its target says how
+many slots it needs. A slot's point is the fractional part of its number times
+the golden ratio. Sources own consecutive points, as many as they need slots,
+so any stretch of the schedule is close to the target weights.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ MOST_REPEATS = 3
 SLOTS = 1 << 17
 BLOCK_WORDS = 8192
 ROWS_A_PART = 50_000
-CELLS = 4096
 _range = 1 << 32
 
 
@@ -51,20 +50,27 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_
     return water.select("source", "source_size", share.cast("double").alias("target"))
 
 
-def schedule(spark: SparkSession, targets: DataFrame, slots: int) -> DataFrame:
-    """``slot`` and ``source`` for a number of slots, and ``turn``, the slot's rank within its source."""
-    order = Window.orderBy(F.col("source").asc_nulls_last())
-    total = F.sum("target").over(Window.partitionBy())
-    above = F.sum("target").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    shares = targets.where("target > 0").select("source", (above / total * _range).cast("long").alias("above"))
-    shares = shares.withColumn("from", F.lag("above", 1, 0).over(order)).where("above > from")
-    width = _range // CELLS
-    cells = F.explode(F.sequence(F.floor(F.col("from") / width), F.floor((F.col("above") - 1) / width))).alias("cell")
-    intervals = shares.select("source", "from", "above", cells)
-    points = spark.range(slots).select(F.col("id").alias("slot"), ((F.col("id") * 2654435769) % _range).alias("point"))
-    points = points.withColumn("cell", F.floor(F.col("point") / width))
-    named = points.join(intervals, "cell").where("point >= from AND point < above").select("slot", "source", F.lit(1).alias("one"))
-    named = named.withColumn("part", F.floor(F.col("slot") / ROWS_A_PART))
+def slots_needed(targets: DataFrame, block: int) -> DataFrame:
+    """Add to each source its ``blocks``, the ``passes`` over all of them, the ``rest`` in words after these, and ``slots``."""
+    size, wanted = F.col("source_size"), F.round("target").cast("long")
+    cut = targets.where("source_size > 0").withColumn("blocks", F.ceil(size / block)).withColumn("passes", F.floor(wanted / size))
+    cut = cut.withColumn("rest", wanted - F.col("passes") * size)
+    return cut.withColumn("slots", F.col("passes") * F.col("blocks") + F.ceil(F.col("rest") / block))
+
+
+def schedule(needs: DataFrame) -> DataFrame:
+    """``slot`` and ``source`` for a table of ``source`` and ``slots``, and ``turn``, the slot's rank within its source."""
+    spark = needs.sparkSession
+    slots = needs.agg(F.coalesce(F.sum("slots"), F.lit(0))).first()[0]
+    earlier = Window.orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    owners = needs.withColumn("from", F.coalesce(F.sum("slots").over(earlier), F.lit(0))).where("slots > 0")
+    runs = owners.select("source", "slots", "from", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / ROWS_A_PART))).alias("run"))
+    last = F.least((F.col("run") + 1) * ROWS_A_PART, F.col("slots")) - 1
+    owned = runs.select("source", F.explode(F.sequence(F.col("from") + F.col("run") * ROWS_A_PART, F.col("from") + last)).alias("owned"))
+    points = spark.range(slots).select(F.col("id").alias("slot"), ((F.col("id") * 2654435769) % _range).alias("point"), F.lit(1).alias("one"))
+    points = points.withColumn("all", F.lit(0)).withColumn("part", F.floor(F.col("point") * parts_for(slots, ROWS_A_PART) / _range))
+    ranked = running_total(points, "all", "part", [F.col("point"), F.col("slot")], "one", "rank")
+    named = ranked.join(owned, F.col("rank") == F.col("owned")).select("slot", "source", "one", F.floor(F.col("slot") / ROWS_A_PART).alias("part"))
     return running_total(named, "source", "part", [F.col("slot")], "one", "turn").select("slot", "source", "turn")
 
 
@@ -75,10 +81,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeat
     ``row``, ``first_word``, ``words``. The documents have ``row``, ``doc_id``,
     ``size`` in words, ``source_size`` and ``target``. The same input and
     ``seed`` give the same mix. Null texts and texts without words have size 0
-    and are in no slot. A block has as many words as give the whole mix
+    and are in no slot. A block has as many words as give the whole mix about
     ``SLOTS`` slots, but ``BLOCK_WORDS`` at most.
     """
-    spark = docs.sparkSession
     fields = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), word_count(F.col("text")).alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("place"))
     sized = stored(fields.withColumn("row", F.monotonically_increasing_id()), "sizes")
     targets = stored(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_repeats), "targets")
@@ -94,13 +99,16 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeat
     stretches = placed.select("source", "row", "size", "begins", blocks)
     first = F.greatest(F.col("block") * block, F.col("begins"))
     last = F.least((F.col("block") + 1) * block, F.col("begins") + F.col("size"))
-    stretches = stretches.select("source", "block", "row", (first - F.col("begins")).alias("first_word"), (last - first).alias("words"))
-    counts = targets.select(F.col("source").alias("of"), F.ceil(F.col("source_size") / block).alias("blocks"))
-    turns = schedule(spark, targets, -(-words // block)).join(F.broadcast(counts), F.col("source").eqNullSafe(F.col("of")))
-    turns = turns.where(F.col("turn") < F.col("blocks") * most_repeats)
-    taken = turns.select("slot", F.col("source").alias("from_source"), (F.col("turn") % F.col("blocks")).alias("from_block"))
+    stretches = stretches.select("source", "block", "row", "begins", first.alias("first"), last.alias("last"))
+    needs = stored(slots_needed(targets, block), "slots")
+    owners = needs.select(F.col("source").alias("of"), "source_size", "blocks", "passes", "rest")
+    turns = schedule(needs).join(F.broadcast(owners), F.col("source").eqNullSafe(F.col("of")))
+    until = F.when(F.floor(F.col("turn") / F.col("blocks")) < F.col("passes"), F.col("source_size")).otherwise(F.col("rest"))
+    taken = turns.select("slot", F.col("source").alias("from_source"), (F.col("turn") % F.col("blocks")).alias("from_block"), until.alias("until"))
     same = F.col("source").eqNullSafe(F.col("from_source")) & (F.col("block") == F.col("from_block"))
-    return stretches.join(taken, same).select("slot", "row", "first_word", "words"), documents
+    words_of = F.least("last", "until") - F.col("first")
+    mix = stretches.join(taken, same).select("slot", "row", (F.col("first") - F.col("begins")).alias("first_word"), words_of.alias("words"))
+    return mix.where("words > 0"), documents
 
 
 def words_taken(docs: DataFrame, **settings) -> DataFrame:

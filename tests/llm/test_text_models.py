@@ -101,6 +101,19 @@ def test_mix_meets_targets(spark):
     assert mixing.words_taken(docs.limit(0)).count() == 0
 
 
+def test_sources_smaller_than_a_block_meet_targets(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SLOTS", 20)
+    sizes = {"big": 40_000} | {f"s{i}": 100 + 37 * i for i in range(30)} | {None: 3500}
+    rows = [(k, "w " * (n // 10), source) for source, n in sizes.items() for k in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix, documents = mixing.mix_sources(docs)
+    taken = mix.join(documents, "row").groupBy("source", "target").agg(F.sum("words").alias("words")).collect()
+    assert {r.source for r in taken} == set(sizes)
+    assert all(abs(r.words - r.target) <= 0.5 for r in taken)
+    slots = [r.slot for r in mix.select("slot").distinct().orderBy("slot").collect()]
+    assert slots == list(range(len(slots)))
+
+
 def test_shards_fit_their_limit(spark):
     rows = [(i, "x" * (i % 50)) for i in range(500)] + [(7, "same")] * 300 + [(None, None), (9999, "y" * 3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -149,11 +149,14 @@ def disguised_identifiers(text: str) -> list[Span]:
 
 
 def find_identifiers(text: str | None) -> tuple[list[Span], list[Span]]:
-    """Plain identifiers, and these together with disguised ones that overlap none of their kind."""
+    """Plain identifiers, and these together with disguised ones that do not lie within a plain one of their kind.
+
+    A plain identifier may be a fragment of a disguised one; then both are listed.
+    """
     text = text or ""
     base = plain_identifiers(text)
     known = set(base)
-    extra = [s for s in disguised_identifiers(text) if s not in known and not any(s[0] == kind and s[1] < end and start < s[2] for kind, start, end in base)]
+    extra = [s for s in disguised_identifiers(text) if s not in known and not any(s[0] == kind and start <= s[1] and s[2] <= end for kind, start, end in base)]
     return base, sorted(base + extra, key=lambda s: (KINDS.index(s[0]), s[1], s[2]))
 
 

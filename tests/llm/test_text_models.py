@@ -55,6 +55,17 @@ def test_personal_data_in_source_positions():
     assert personal_data.find_identifiers(None) == ([], [])
 
 
+def test_disguises_that_leave_a_plain_fragment():
+    """Identifiers made up for the test; the first letter of one address and an ending hold a Cyrillic letter."""
+    cases = {
+        "to \u0430lice@example.com": ["\u0430lice@example.com", "lice@example.com"],
+        "to alice@example.c\u043em": ["alice@example.c", "alice@example.c\u043em"],
+        "+49 170 5551 two three four": ["+49 170 5551", "+49 170 5551 two three four"],
+    }
+    for text, found in cases.items():
+        assert [text[a:b] for _, a, b in personal_data.find_identifiers(text)[1]] == found
+
+
 def test_long_runs_without_breaks_are_read_once():
     """Quadratic searches would take hours on these made-up texts."""
     assert personal_data.find_identifiers("7" * 500_000) == ([], [])

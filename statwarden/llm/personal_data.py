@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statwarden.llm.common import read_documents
+from statwarden.llm.top_level_domains import TOP_LEVEL_DOMAINS
 
 KINDS = ("email", "ip", "card", "phone")
 RESULT = "n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string"
@@ -44,11 +45,13 @@ _spelled = re.compile(rf"(?<![^\W_])(?:{_names})(?:[ -](?:{_names}|[0-9]+))+(?![
 _spelled_pair = re.compile(rf"(?:{_names})[ -](?:{_names}|[0-9])")
 _host = r"[A-Za-z0-9-]+(?:(?:\s*[\[({]\s*(?:dot|\.)\s*[\])}]\s*|\s+dot\s+|\.)[A-Za-z0-9-]+)+"
 _address = re.compile(rf"(?<=[A-Za-z0-9])(?P<at>\s*[\[({{]\s*(?:at|@)\s*[\])}}]\s*|\s+at\s+|\s*@\s*)(?P<host>{_host})", re.I)
-#: Endings that make plain words around "at" and "dot" an address.
-_ending = re.compile(r"(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu)\Z", re.I)
+#: Words that no host is named by: "look at the dot in the middle" has no address.
+_articles = frozenset(("a", "an", "the", "this", "that", "each", "every"))
 _bracket = re.compile(r"[\[({]")
 _dot = re.compile(r"\s*[\[({]\s*(?:dot|\.)\s*[\])}]\s*|\s+dot\s+", re.I)
-_disguised_sign = re.compile(r"[\[({]\s*(?:at|@|dot|\.)\s*[\])}]|\sdot\s", re.I)
+_local_dot = re.compile(rf"(?<=[A-Za-z0-9_%+-])(?:{_dot.pattern})(?=[A-Za-z0-9_%+-])", re.I)
+_host_dot = re.compile(rf"{_dot.pattern}|\.", re.I)
+_disguised_sign = re.compile(r"[\[({]\s*(?:at|@|dot|\.)\s*[\])}]|\sdot\s|\s@|@\s", re.I)
 
 
 def _luhn(digits: str) -> bool:
@@ -125,12 +128,41 @@ def _spelled_digits(match: re.Match) -> list[tuple[int, int, str]]:
     return out
 
 
-def _address_signs(match: re.Match) -> list[tuple[int, int, str]]:
-    """The at and dot signs of an address; without brackets, it must end as addresses do."""
-    dots = [(match.start("host") + m.start(), match.start("host") + m.end(), ".") for m in _dot.finditer(match["host"])]
-    if not _bracket.search(match[0]) and not (dots and _ending.search(match["host"])):
-        return []
-    return [(*match.span("at"), "@"), *dots]
+def _host_end(host: str) -> int:
+    """Where the longest part of a host ends that has a top-level domain; 0 if there is none."""
+    dots = [m.span() for m in _host_dot.finditer(host)]
+    labels = list(zip([0, *(b for _, b in dots)], [*(a for a, _ in dots), len(host)]))
+    if host[slice(*labels[0])].lower() in _articles:
+        return 0
+    return next((b for a, b in reversed(labels[1:]) if host[a:b].lower() in TOP_LEVEL_DOMAINS), 0)
+
+
+def _address_signs(text: str) -> Callable[[re.Match], list[tuple[int, int, str]]]:
+    """A function that lists the at and dot signs of an address in ``text``; without brackets, it must end as addresses do."""
+    local_dots = {m.end(): m.start() for m in _local_dot.finditer(text)}
+    done = 0
+
+    def write(match: re.Match) -> list[tuple[int, int, str]]:
+        nonlocal done
+        start, before = match.start(), []
+        while True:
+            while start > done and text[start - 1] in _local:
+                start -= 1
+            if local_dots.get(start, 0) <= done:
+                break
+            before.insert(0, (local_dots[start], start, "."))
+            start = local_dots[start]
+        begin, end = match.span("host")
+        if not _bracket.search(text, before[0][0] if before else match.start(), end):
+            end = begin + _host_end(match["host"])
+        dots = [(begin + m.start(), begin + m.end(), ".") for m in _dot.finditer(match["host"]) if begin + m.end() <= end]
+        written_out = match["at"].strip().lower() == "at" or match["at"] == "@"
+        if end == begin or written_out and not before and not dots:
+            return []
+        done = end
+        return [*before, (*match.span("at"), "@"), *dots]
+
+    return write
 
 
 def disguised_identifiers(text: str) -> list[Span]:
@@ -143,7 +175,7 @@ def disguised_identifiers(text: str) -> list[Span]:
     if digits:
         aligned.rewrite(_spelled, _spelled_digits)
     if signs:
-        aligned.rewrite(_address, _address_signs)
+        aligned.rewrite(_address, _address_signs(aligned.text))
         aligned.rewrite(re.compile(r"(?<=[0-9])(?:\s*[\[(]\s*(?:dot|\.)\s*[\])]\s*|\s+dot\s+)(?=[0-9])", re.I), lambda m: [(*m.span(), ".")])
     return [(kind, *aligned.source(a, b)) for kind, a, b in plain_identifiers(aligned.text)]
 

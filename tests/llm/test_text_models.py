@@ -66,11 +66,24 @@ def test_disguises_that_leave_a_plain_fragment():
         assert [text[a:b] for _, a, b in personal_data.find_identifiers(text)[1]] == found
 
 
+def test_worded_signs_of_addresses():
+    """Addresses made up for the test."""
+    whole = ["jane [dot] doe [at] example [dot] com", "jane dot m dot doe at example dot com", "anna at firma dot pl", "jane @ example.com", "jo @firma.ch", "anna (at) firma.it"]
+    for address in whole:
+        text = f"Ask {address}, or look at jane."
+        assert [text[a:b] for _, a, b in personal_data.find_identifiers(text)[1]] == [address]
+    text = "look at jane dot doe at firma dot nl dot Or at joe at mail dot com"
+    assert [text[a:b] for _, a, b in personal_data.find_identifiers(text)[1]] == ["jane dot doe at firma dot nl", "joe at mail dot com"]
+    for prose in ("look at the dot in the middle", "two @ 1.50 each", "meet us at example.com", "a @ b"):
+        assert personal_data.find_identifiers(prose)[1] == []
+
+
 def test_long_runs_without_breaks_are_read_once():
     """Quadratic searches would take hours on these made-up texts."""
     assert personal_data.find_identifiers("7" * 500_000) == ([], [])
     found = [("email", 500_001, 500_007)]
     assert personal_data.find_identifiers("a" * 500_000 + ",x@y.de") == (found, found)
+    assert personal_data.find_identifiers("a dot " * 100_000 + "\t" * 100_000 + "b @ c") == ([], [])
 
 
 def test_fingerprints_estimate_likeness(spark):

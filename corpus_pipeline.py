@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from statwarden.llm.common import read_documents, stored
 from statwarden.llm.exact_dedup import exact_duplicates
-from statwarden.llm.mixing import words_taken
+from statwarden.llm.mixing import words_taken_by_row
 from statwarden.llm.packing import pack_documents
 from statwarden.llm.quality import THRESHOLD, fit_quality_model, labelled_texts, quality_of
 from statwarden.llm.simhash import near_duplicates
@@ -56,9 +56,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix takes it, to the nearest whole number."""
-    taken = words_taken(docs).groupBy("doc_id").agg((F.sum("taken") / F.nullif(F.sum("size"), F.lit(0))).alias("times"))
-    copies = taken.select(F.col("doc_id").alias("_doc_id"), F.round("times").cast("int").alias("_copies")).where("_copies > 0")
-    repeated = docs.join(copies, docs.doc_id.eqNullSafe(copies._doc_id))
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    times = F.round(F.col("taken") / F.nullif(F.col("size"), F.lit(0))).cast("int")
+    copies = words_taken_by_row(numbered, row=F.col("_row")).select(F.col("row").alias("_row"), times.alias("_copies")).where("_copies > 0")
+    repeated = numbered.join(copies, "_row")
     return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
 
 

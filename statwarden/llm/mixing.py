@@ -74,18 +74,20 @@ def schedule(needs: DataFrame) -> DataFrame:
     return running_total(named, "source", "part", [F.col("slot")], "one", "turn").select("slot", "source", "turn")
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeats: int = MOST_REPEATS, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeats: int = MOST_REPEATS, seed: int = 0, row: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """The mix, and the documents it is made of.
 
     The mix has a row for each stretch of a document in a slot: ``slot``,
     ``row``, ``first_word``, ``words``. The documents have ``row``, ``doc_id``,
-    ``size`` in words, ``source_size`` and ``target``. The same input and
+    ``size`` in words, ``source_size`` and ``target``. ``row`` is a number of
+    its own for each document, made here unless given. The same input and
     ``seed`` give the same mix. Null texts and texts without words have size 0
     and are in no slot. A block has as many words as give the whole mix about
     ``SLOTS`` slots, but ``BLOCK_WORDS`` at most.
     """
-    fields = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), word_count(F.col("text")).alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("place"))
-    sized = stored(fields.withColumn("row", F.monotonically_increasing_id()), "sizes")
+    number = F.monotonically_increasing_id() if row is None else row
+    fields = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), word_count(F.col("text")).alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("place"), number.alias("row"))
+    sized = stored(fields, "sizes")
     targets = stored(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_repeats), "targets")
     documents = sized.join(F.broadcast(targets.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of"))).select(
         "row", "doc_id", "source", "size", "source_size", "target"
@@ -111,12 +113,17 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeat
     return mix.where("words > 0"), documents
 
 
-def words_taken(docs: DataFrame, **settings) -> DataFrame:
-    """For each document its size, its source's size and target, and how many of its words the mix takes, repeats counted."""
+def words_taken_by_row(docs: DataFrame, **settings) -> DataFrame:
+    """What ``words_taken`` lists, with the number of each document's ``row``."""
     mix, documents = mix_sources(docs, **settings)
     taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
     joined = documents.join(taken, "row", "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
-    return joined.select("doc_id", "size", "source_size", "target", "taken")
+    return joined.select("row", "doc_id", "size", "source_size", "target", "taken")
+
+
+def words_taken(docs: DataFrame, **settings) -> DataFrame:
+    """For each document its size, its source's size and target, and how many of its words the mix takes, repeats counted."""
+    return words_taken_by_row(docs, **settings).drop("row")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

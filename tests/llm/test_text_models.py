@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from statwarden.llm import fingerprints, language, mixing, personal_data, quality, sharding
 
 WORDS = {"xx": "ba be bi bo bu", "yy": "kra kre kri kro kru"}
@@ -138,6 +139,15 @@ def test_sources_smaller_than_a_block_meet_targets(spark, monkeypatch):
     assert slots == list(range(len(slots)))
 
 
+def test_documents_without_identifier_are_mixed_one_by_one(spark):
+    rows = [(i, f"a{i} " * 10, "a") for i in range(100)] + [(1000 + i, f"b{i} " * 10, "b") for i in range(100)] + [(None, f"c{i} " * 10, "c") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_by_source(spark, docs, "")
+    assert mixed.columns == docs.columns
+    found = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert all(abs(found[s] - 300 * weight / 8) <= 1 for s, weight in zip("abc", (5, 2, 1)))
+
+
 def test_shards_fit_their_limit(spark):
     rows = [(i, "x" * (i % 50)) for i in range(500)] + [(7, "same")] * 300 + [(None, None), (9999, "y" * 3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

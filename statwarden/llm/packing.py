@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from zlib import crc32
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -56,13 +57,16 @@ class Sequences:
         self.room: list[int] = []
         self.by_room: list[set[int]] = [set() for _ in range(limit + 1)]
         self.rooms = 0
+        self.sizes = np.array(lengths, np.int64)
+        self.sequence_of = np.zeros(len(lengths), np.int64)
+        self.room_of = np.zeros(len(lengths), np.int64)
 
     def _mark(self, sequence: int, room: int) -> None:
         old = self.room[sequence]
         self.by_room[old].discard(sequence)
         if not self.by_room[old]:
             self.rooms &= ~(1 << old)
-        self.room[sequence] = room
+        self.room[sequence] = self.room_of[sequence] = room
         self.by_room[room].add(sequence)
         self.rooms |= 1 << room
 
@@ -73,6 +77,7 @@ class Sequences:
 
     def put(self, piece: int, sequence: int) -> None:
         self.members[sequence].add(piece)
+        self.sequence_of[piece] = sequence
         self._mark(sequence, self.room[sequence] - self.lengths[piece])
 
     def take(self, piece: int, sequence: int) -> None:
@@ -112,26 +117,33 @@ class Sequences:
                 self.put(piece, target)
         return best[0] > 0
 
-    def search(self, tries: int = 200) -> None:
-        """Empty the least filled sequences into the fuller ones that have room.
-
-        A giver is tried against ``tries`` takers, those with most room first;
-        once none of them can take more, the next giver's turn comes.
-        """
-        givers = sorted((s for s in range(len(self.room)) if self.room[s]), key=lambda s: -self.room[s])
-        for giver in givers:
-            improved = True
-            while improved and self.members[giver]:
-                improved = False
-                tried = 0
-                rooms = self.rooms & ((1 << self.room[giver]) - 1) & ~1
-                while rooms and tried < tries and self.members[giver]:
-                    room = rooms.bit_length() - 1
-                    rooms &= ~(1 << room)
-                    for taker in sorted(self.by_room[room])[: tries - tried]:
-                        tried += 1
-                        if self.members[giver] and self.room[taker] < self.room[giver] and self._improve(giver, taker):
-                            improved = True
+    def _takers(self, giver: int) -> list[int]:
+        """All fuller sequences that an exchange with ``giver`` makes fuller, those with most room first."""
+        given = self.sizes[list(self.members[giver])]
+        a, b = np.triu_indices(len(given), 1)
+        offers = np.concatenate([given, given[a] + given[b]])
+        largest = np.zeros(self.limit + 1, np.int64)
+        largest[offers[offers <= self.limit]] = offers[offers <= self.limit]
+        largest = np.maximum.accumulate(largest)
+        open_ones = (self.room_of > 0) & (self.room_of < self.room[giver])
+        taking = open_ones & (largest[self.room_of] > 0)
+        pieces = np.flatnonzero(open_ones[self.sequence_of])
+        sizes, sequences = self.sizes[pieces], self.sequence_of[pieces]
+        taking[sequences[largest[sizes + self.room_of[sequences]] > sizes]] = True
+        found = np.flatnonzero(taking)
+        return found[np.argsort(-self.room_of[found], kind="stable")].tolist()
+
+    def search(self) -> None:
+        """Empty the least filled sequences into the fuller ones, until no exchange makes a fuller one fuller."""
+        improved = True
+        while improved:
+            improved = False
+            for giver in sorted((s for s in range(len(self.room)) if self.room[s]), key=lambda s: -self.room[s]):
+                while self.members[giver] and (takers := self._takers(giver)):
+                    improved = True
+                    for taker in takers:
+                        if self.members[giver] and self.room[taker] < self.room[giver]:
+                            self._improve(giver, taker)
 
 
 def pack(lengths: list[int], limit: int) -> list[list[int]]:

@@ -83,6 +83,18 @@ def test_search_empties_sequences():
     assert len(packed) <= 1.01 * sum(lengths) / 1024 + 1
 
 
+def test_search_goes_on_beyond_sequences_that_cannot_take():
+    """300 sequences have as much room as the only one that can exchange with the last, which then is emptied."""
+    lengths = [9] * 300 + [8, 1, 2]
+    sequences = packing.Sequences(lengths, 10)
+    for pieces in [*([i] for i in range(300)), [300, 301], [302]]:
+        new = sequences.open()
+        for piece in pieces:
+            sequences.put(piece, new)
+    sequences.search()
+    assert sum(1 for m in sequences.members if m) == 301
+
+
 def test_token_files_round_trip(spark, tmp_path):
     rows, docs = _docs(spark)
     library, path = Tokenizer.from_file(_path(FILES[1])), str(tmp_path / "files")

@@ -48,6 +48,14 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+def _sampled_hashes(rows: DataFrame, per_label: int) -> DataFrame:
+    """The rows of about ``per_label`` different values of ``text_hash`` for each ``label``."""
+    sizes = rows.groupBy("label").agg(F.approx_count_distinct("text_hash").alias("texts"))
+    share = sizes.select("label", (F.lit(per_label) / F.col("texts")).alias("share"))
+    point = F.shiftrightunsigned(F.xxhash64(F.lit(per_label), "text_hash"), 11) / F.lit(float(1 << 53))
+    return rows.join(F.broadcast(share), "label").where(point < F.col("share"))
+
+
 def sample_by_label(labelled: DataFrame, per_label: int) -> DataFrame:
     """About ``per_label`` different texts of each ``label``, from a table of ``text`` and ``label``.
 
@@ -55,11 +63,20 @@ def sample_by_label(labelled: DataFrame, per_label: int) -> DataFrame:
     text count once, however many there are.
     """
     rows = labelled.select("label", "text", F.xxhash64("text").alias("text_hash")).where("text IS NOT NULL AND label IS NOT NULL")
-    sizes = rows.groupBy("label").agg(F.approx_count_distinct("text_hash").alias("texts"))
-    share = sizes.select("label", (F.lit(per_label) / F.col("texts")).alias("share"))
-    point = F.shiftrightunsigned(F.xxhash64(F.lit(per_label), "text_hash"), 11) / F.lit(float(1 << 53))
-    chosen = rows.join(F.broadcast(share), "label").where(point < F.col("share"))
-    return chosen.groupBy("label", "text_hash").agg(F.first("text").alias("text")).select("label", "text")
+    return _sampled_hashes(rows, per_label).groupBy("label", "text_hash").agg(F.first("text").alias("text")).select("label", "text")
+
+
+def sample_by_known_label(docs: DataFrame, known: DataFrame, per_label: int) -> DataFrame:
+    """The same from ``docs`` (``doc_id``, ``text``) and a table of ``doc_id`` and ``label``, without moving all texts.
+
+    The join and the choice see hashes only. The list of chosen ones is as short
+    as the sample, and a second scan picks their texts.
+    """
+    hashes = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_hash"))
+    labelled = stored(hashes.join(known.where("label IS NOT NULL"), "doc_id").select("label", "text_hash"), "labelled")
+    chosen = stored(_sampled_hashes(labelled, per_label).select("label", "text_hash").distinct(), "chosen")
+    texts = docs.select("text", F.xxhash64("text").alias("text_hash")).join(F.broadcast(chosen), "text_hash")
+    return stored(texts.groupBy("label", "text_hash").agg(F.first("text").alias("text")).select("label", "text"), "sample")
 
 
 def running_total(df: DataFrame, key: str, part: str, order: list[Column], value: str, total: str) -> DataFrame:

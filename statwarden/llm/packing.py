@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statwarden.llm.common import parts_for, read_documents, stored
-from statwarden.llm.token_ids import END_OF_DOCUMENT, default_tokenizer, encode_in_groups
+from statwarden.llm.token_ids import END_OF_DOCUMENT, default_tokenizer, encoded
 
 SEQUENCE_TOKENS = 1024
 GROUP_PIECES = 40_000
@@ -38,7 +38,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode_in_groups(tokenizer, batch.column("text").to_pylist())):
+            for doc_id, ids in encoded(tokenizer, batch):
                 ids += end
                 points = cut_points(len(ids) // 4, limit)
                 rows += [(doc_id, k, a, b - a, crc32(ids[4 * a : 4 * b])) for k, (a, b) in enumerate(zip(points, points[1:]))]

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statwarden.llm.common import in_fold, read_documents, sample_by_label, text_pieces
+from statwarden.llm.common import in_fold, read_documents, sample_by_known_label, sample_by_label, text_pieces
 
 WORDS = 1 << 15
 SIZE = 48
@@ -172,10 +172,10 @@ def quality_of(spark: SparkSession, model: QualityModel | None, text: Column) ->
     return score(text)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``label`` of the documents that may be learned from: four fifths of the labelled ones."""
+def labelled_texts(docs: DataFrame, labels: DataFrame, texts_per_label: int = 3000) -> DataFrame:
+    """``text`` and ``label`` of a sample of the documents that may be learned from: four fifths of the labelled ones."""
     known = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("quality").cast("int").alias("label"))
-    return docs.where(~in_fold(F.col("doc_id"), 5, 0)).select("doc_id", "text").join(known, "doc_id").select("text", "label")
+    return sample_by_known_label(docs.where(~in_fold(F.col("doc_id"), 5, 0)), known, texts_per_label)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

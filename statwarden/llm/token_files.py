@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statwarden.llm.common import parts_for, read_documents
-from statwarden.llm.token_ids import END_OF_DOCUMENT, default_tokenizer, encode_in_groups
+from statwarden.llm.token_ids import END_OF_DOCUMENT, default_tokenizer, encoded
 from statwarden.plans.context import work_dir
 
 BLOCK_BYTES = 4 << 20
@@ -118,9 +118,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, block_bytes: i
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc_ids, ids, size = [], [], 0
         for batch in batches:
-            for doc_id, encoded in zip(batch.column("doc_id").to_pylist(), encode_in_groups(tokenizer, batch.column("text").to_pylist())):
+            for doc_id, own in encoded(tokenizer, batch):
                 doc_ids.append(doc_id)
-                ids.append(encoded + end)
+                ids.append(own + end)
                 size += len(ids[-1])
                 if size >= block_bytes:
                     yield pa.RecordBatch.from_pylist([_block(doc_ids, ids)], schema)
@@ -135,6 +135,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, block_bytes: i
     ordered.mapInArrow(blocks, BLOCK).write.option("compression", "zstd").parquet(path)
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The blocks of some batches as Python values, one at a time."""
+    for batch in batches:
+        for i in range(len(batch)):
+            yield {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+
+
 def _parts(row: dict) -> tuple[np.ndarray, KeyIndex, np.ndarray]:
     """A block's keys, its index and where each document's identifiers end, from 0 on."""
     slots = np.frombuffer(row["slots"], "<u4").reshape(-1, 2)
@@ -168,16 +175,15 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     starts = starts.select("file", "row", (F.col("before_file") + F.col("before_block")).alias("before"))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                keys, index, ends = _parts(row)
-                out = [
-                    (None if key == NO_ID else key, int(ends[i]), int(ends[i + 1] - ends[i]), crc32(row["ids"][4 * ends[i] : 4 * ends[i + 1]]))
-                    for key, i in _found(np.unique(keys), keys, index)
-                ]
-                names = ["doc_id", "within", "n_tokens", "ids_crc32"]
-                made = [pa.array([r[k] for r in out], pa.int64()) for k in range(4)]
-                yield pa.RecordBatch.from_arrays([*made, pa.array([row["file"]] * len(out)), pa.array([row["row"]] * len(out))], [*names, "file", "row"])
+        for row in _rows(batches):
+            keys, index, ends = _parts(row)
+            out = [
+                (None if key == NO_ID else key, int(ends[i]), int(ends[i + 1] - ends[i]), crc32(row["ids"][4 * ends[i] : 4 * ends[i + 1]]))
+                for key, i in _found(np.unique(keys), keys, index)
+            ]
+            names = ["doc_id", "within", "n_tokens", "ids_crc32"]
+            made = [pa.array([r[k] for r in out], pa.int64()) for k in range(4)]
+            yield pa.RecordBatch.from_arrays([*made, pa.array([row["file"]] * len(out)), pa.array([row["row"]] * len(out))], [*names, "file", "row"])
 
     found = named.drop("place").mapInArrow(documents, "doc_id long, within long, n_tokens long, ids_crc32 long, file string, row long")
     joined = found.join(starts, ["file", "row"])
@@ -191,13 +197,12 @@ def look_up(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
     near = F.exists(F.array(*(F.lit(d).cast("long") for d in wanted)), lambda d: d.between(F.col("first_id"), F.col("last_id"))) if wanted else F.lit(False)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                keys, index, ends = _parts(row)
-                ids = np.frombuffer(row["ids"], "<u4")
-                out = [(key, ids[ends[i] : ends[i + 1]].astype(np.int64)) for key, i in _found(np.array(wanted), keys, index)]
-                kinds = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int64()))])
-                yield pa.RecordBatch.from_pydict({"doc_id": [k for k, _ in out], "ids": [v for _, v in out]}, kinds)
+        for row in _rows(batches):
+            keys, index, ends = _parts(row)
+            ids = np.frombuffer(row["ids"], "<u4")
+            out = [(key, ids[ends[i] : ends[i + 1]].astype(np.int64)) for key, i in _found(np.array(wanted), keys, index)]
+            kinds = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int64()))])
+            yield pa.RecordBatch.from_pydict({"doc_id": [k for k, _ in out], "ids": [v for _, v in out]}, kinds)
 
     if wanted:
         blocks = blocks.where((F.col("last_id") >= wanted[0]) & (F.col("first_id") <= wanted[-1]))

@@ -1,16 +1,23 @@
-"""Token identifiers of whole texts, encoded word by word with a cache."""
+"""Token identifiers of whole texts, with each different word encoded once."""
 
 from __future__ import annotations
 
 import os
-import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from statwarden.llm.words import NOT_SPACE, joined, run_hashes, slices
+
 END_OF_DOCUMENT = 2
-CACHED_WORDS = 1_000_000
+SLOT_BITS = 21
+POOL_IDS = 12 << 20
+SLICE_BYTES = 4 << 20
+#: Characters beyond ASCII that are white space, and ASCII ones that only some programs take for it.
+RARE_SPACES = [*range(0x1C, 0x20), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 
 def default_tokenizer(name: str) -> str:
@@ -18,36 +25,90 @@ def default_tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where a tokenizer splits joined texts: at words, each with the space before it, and at white space between."""
+    if not len(data):
+        return np.zeros(0, np.int64)
+    word, first = NOT_SPACE[data], np.zeros(len(data) + 1, bool)
+    first[bounds] = True
+    last = first[1:]
+    before_word = np.zeros(len(data), bool)
+    before_word[:-1] = ~word[:-1] & word[1:] & ~last[:-1]
+    after_space = np.zeros(len(data), bool)
+    after_space[1:] = (data[:-1] == 32) & ~first[1:-1]
+    begins = before_word | (word & ~after_space)
+    begins[1:] &= ~(word[1:] & word[:-1])
+    begins[1:] |= ~word[1:] & word[:-1]
+    return np.flatnonzero(begins | first[:-1])
+
+
 class WordEncoder:
-    """Encodes texts as the tokenizers library does, but each different word once.
+    """Encodes texts as the tokenizers library does, but each different word once, as long as it is remembered.
 
     Both kinds of tokenizer split at white space before they merge, so a text's
-    identifiers are those of its words in order. A word carries the space before
-    it. Texts in which the library sees more than words (special tokens,
-    separators that only Python counts as white space) are encoded whole.
+    identifiers are those of its words in order. Words are known by their
+    hashes, in a table of fixed size where new ones replace old ones. Texts in
+    which the library sees more than words (special tokens, rare white space)
+    are encoded whole.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join(["[\x1c-\x1f\x85]", *special]))
-        self.words = re.compile(r" ?\S+|\s+(?!\S)|\s+").findall
-        self.cache: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = [x.encode() for x in (*special, *map(chr, RARE_SPACES))]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.places = np.zeros(1 << SLOT_BITS, np.uint64), np.full((1 << SLOT_BITS, 2), -1, np.int32)
+        self.pool, self.used = np.zeros(POOL_IDS, "<u4"), 0
+
+    def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Encode some words; returns where the identifiers of each stand in the pool, and their number."""
+        words = [data[a:b].tobytes().decode() for a, b in zip(starts, ends)]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        counts = np.array([len(x) for x in found], np.int64)
+        ids = np.fromiter((i for x in found for i in x), "<u4", int(counts.sum()))
+        if self.used + len(ids) > len(self.pool):
+            self.pool = np.concatenate([self.pool[: self.used], ids])
+        self.pool[self.used : self.used + len(ids)] = ids
+        places = np.stack([self.used + np.cumsum(counts) - counts, counts], axis=1)
+        self.used += len(ids)
+        return places
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The identifiers of each text as little-endian unsigned 32-bit numbers; null is empty."""
-        split = [None if self.whole.search(t or "") else self.words(t or "") for t in texts]
-        missing = {w for words in split if words for w in words} - self.cache.keys()
-        if len(self.cache) + len(missing) > CACHED_WORDS:
-            self.cache.clear()
-            missing = {w for words in split if words for w in words}
-        missing = sorted(missing)
-        self.cache.update(zip(missing, self._encode(missing)))
-        return [self._encode([t])[0] if w is None else b"".join(map(self.cache.__getitem__, w)) for t, w in zip(texts, split)]
+        if self.used > POOL_IDS // 2:
+            self._forget()
+        data, bounds = joined(texts)
+        starts = piece_starts(data, bounds)
+        hashes, ends = run_hashes(data, starts), np.append(starts[1:], len(data))
+        slots = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        places = self.places[slots]
+        missing = np.flatnonzero((self.hashes[slots] != hashes) | (places[:, 0] < 0))
+        if len(missing):
+            new, first, number = np.unique(hashes[missing], return_index=True, return_inverse=True)
+            learned = self._learn(data, starts[missing[first]], ends[missing[first]])
+            places[missing] = learned[number]
+            slots = (new >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+            self.hashes[slots], self.places[slots] = new, learned
+        counts = places[:, 1].astype(np.int64)
+        upto = np.concatenate([[0], np.cumsum(counts)])
+        ids = self.pool[np.arange(upto[-1]) + np.repeat(places[:, 0] - upto[:-1], counts)].tobytes()
+        at = 4 * upto[np.searchsorted(starts, bounds)]
+        out = [ids[a:b] for a, b in zip(at, at[1:])]
+        for row in self._rows_to_encode_whole(data.tobytes(), bounds):
+            out[row] = np.array(self.tokenizer.encode(texts[row].as_py(), add_special_tokens=False).ids, "<u4").tobytes()
+        return out
+
+    def _rows_to_encode_whole(self, data: bytes, bounds: np.ndarray) -> set[int]:
+        rows = set()
+        for pattern in self.whole:
+            at = data.find(pattern)
+            while at >= 0:
+                rows.add(int(np.searchsorted(bounds, at, "right")) - 1)
+                at = data.find(pattern, int(bounds[np.searchsorted(bounds, at, "right")]))
+        return rows
 
 
 @lru_cache(maxsize=2)
@@ -56,13 +117,7 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def encode_in_groups(path: str, texts: list[str | None], characters: int = 1 << 22):
-    """The identifiers of each text in turn, with the texts encoded in groups of bounded size."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text)
-        size += len(text or "")
-        if size >= characters:
-            yield from encoder(path).encode(group)
-            group, size = [], 0
-    yield from encoder(path).encode(group)
+def encoded(path: str, batch: pa.RecordBatch) -> Iterator[tuple[int | None, bytes]]:
+    """``doc_id`` and the identifiers of ``text`` for each row, a few megabytes of text at a time."""
+    for part in slices(batch, size=SLICE_BYTES):
+        yield from zip(part.column("doc_id").to_pylist(), encoder(path).encode(part.column("text")))

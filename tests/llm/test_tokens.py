@@ -5,6 +5,7 @@ import random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -37,11 +38,11 @@ def _docs(spark):
 @pytest.mark.parametrize("name", FILES)
 def test_words_encode_as_whole_texts(name):
     library, words = Tokenizer.from_file(_path(name)), WordEncoder(_path(name))
-    got = words.encode(TEXTS)
+    got = words.encode(pa.array(TEXTS))
     assert [np.frombuffer(g, "<u4").tolist() for g in got] == [_ids(library, t)[:-1] for t in TEXTS]
     random.seed(1)
     mixed = ["".join(random.choices("ab'sé1 \n\t.-Σ　\x1c", k=40)) for _ in range(400)]
-    assert [np.frombuffer(g, "<u4").tolist() for g in words.encode(mixed)] == [_ids(library, t)[:-1] for t in mixed]
+    assert [np.frombuffer(g, "<u4").tolist() for g in words.encode(pa.array(mixed))] == [_ids(library, t)[:-1] for t in mixed]
 
 
 def test_packing_places_every_token_once(spark):

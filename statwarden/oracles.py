@@ -7,7 +7,7 @@ names; the tests compare the Spark jobs with them.
 
 from __future__ import annotations
 
-from statwarden.plans import catalog, diagnostics, fleet_report, statistics, trace
+from statwarden.plans import catalog, diagnostics, fleet_report, refresh_cache, statistics, trace
 
 ORACLES: dict[str, str] = {
     "build_runs": diagnostics.BUILD_RUNS_SQL,
@@ -84,6 +84,10 @@ ORACLES: dict[str, str] = {
     "failure_streaks": diagnostics.FAILURE_STREAKS_SQL,
     "parameter_churn": diagnostics.PARAMETER_CHURN_SQL,
     "unused_features": diagnostics.UNUSED_FEATURES_SQL,
+    "refresh_update_cache": refresh_cache.REFRESH_UPDATE_CACHE_SQL,
+    "forced_plan_failure_delta": catalog.FORCED_PLAN_FAILURE_DELTA_SQL,
+    "explain_forced_plan_failures": catalog.EXPLAIN_FORCED_PLAN_FAILURES_SQL,
+    "refresh_impact": catalog.REFRESH_IMPACT_SQL,
 }
 
 JOBS = {
@@ -161,4 +165,8 @@ JOBS = {
     "failure_streaks": diagnostics.failure_streaks,
     "parameter_churn": diagnostics.parameter_churn,
     "unused_features": diagnostics.unused_features,
+    "refresh_update_cache": refresh_cache.refresh_update_cache,
+    "forced_plan_failure_delta": catalog.forced_plan_failure_delta,
+    "explain_forced_plan_failures": catalog.explain_forced_plan_failures,
+    "refresh_impact": catalog.refresh_impact,
 }

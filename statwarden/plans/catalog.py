@@ -246,33 +246,23 @@ def workload_data_status(spark: SparkSession, path: str) -> DataFrame:
 
 
 def forced_plan_failure_delta(spark: SparkSession, path: str) -> DataFrame:
-    """Rise in manual forced-plan failures per database since the previous stored snapshot.
+    """Failures of manually forced plans per database since the snapshot taken before."""
+    f = fleet(spark, path)
+    return wl.forced_plan_failure_delta(f.table("plans_before"), f.table("plans"))
 
-    Each call stores the current snapshot of forced-plan failure counts; a
-    database without an earlier snapshot has no baseline and is skipped, so the
-    first call returns no rows.
-    """
-    from statwarden.plans.storage import read_or_none, table_dir
 
+def explain_forced_plan_failures(spark: SparkSession, path: str) -> DataFrame:
+    """Whether statistics refreshes touched the tables of forced plans that fail more than before."""
     f = fleet(spark, path)
-    store = table_dir(spark, "forced_plan_snapshots", path)
-    plans = f.table("plans").select(
-        "server", "database_name", "plan_id", "plan_forcing_type", "force_failure_count", "last_force_failure_reason"
-    )
-    before = read_or_none(spark, store)
-    if before is not None:
-        last = before.agg(F.max("snapshot").alias("s")).first()["s"]
-        before = before.filter(F.col("snapshot") == last).drop("snapshot")
-        result = wl.forced_plan_failure_delta(before, plans)
-        result = f.store("forced_plan_delta", result)
-        snap = (last or 0) + 1
-    else:
-        result = spark.createDataFrame(
-            [], "server string, database_name string, failures_before bigint, failures_after bigint, failure_delta bigint, sample_reason string"
-        )
-        snap = 1
-    plans.withColumn("snapshot", F.lit(snap)).write.mode("append").parquet(store)
-    return result
+    failing = wl.new_forced_failures(f.table("plans_before"), f.table("plans"))
+    return wl.explain_forced_plan_failures(failing, f.table("plan_deps"), f.refresh)
+
+
+def refresh_impact(spark: SparkSession, path: str) -> DataFrame:
+    """Whether queries got cheaper after the statistics of their tables were refreshed."""
+    f = fleet(spark, path)
+    refs = f.memo("plan_refs", lambda: wl.plan_table_refs(f.table("plans"))[0])
+    return wl.refresh_impact(f.refresh, refs, f.table("plan_runtime"))
 
 
 # Reference SQL over the input tables as views, stating what the jobs above return.
@@ -451,3 +441,45 @@ TOP_PLANS_SQL = f"""WITH m AS ({PLAN_METRICS_SQL})
 SELECT server, database_name, plan_id, cpu_ms,
        row_number() OVER (PARTITION BY server, database_name ORDER BY cpu_ms DESC, plan_id)::INTEGER AS rank
 FROM m QUALIFY rank <= 500"""
+
+_NEW_FAILURES_SQL = """taken AS (SELECT server, database_name, max(captured_at) AS since FROM plans_before GROUP BY ALL),
+earlier AS (SELECT server, database_name, plan_id, arg_max(force_failure_count, captured_at) AS n FROM plans_before WHERE plan_forcing_type = 1 GROUP BY ALL),
+failing AS (
+  SELECT p.*, t.since, p.force_failure_count - CASE WHEN e.n <= p.force_failure_count THEN e.n ELSE 0 END AS new_failures
+  FROM (SELECT DISTINCT server, database_name, plan_id, query_text, force_failure_count, last_force_failure_reason FROM plans WHERE plan_forcing_type = 1) p
+  JOIN taken t USING (server, database_name) LEFT JOIN earlier e USING (server, database_name, plan_id))"""
+
+EXPLAIN_FORCED_PLAN_FAILURES_SQL = f"""{_BASE}, {_NEW_FAILURES_SQL},
+touching AS (
+  SELECT f.server, f.database_name, f.plan_id, r.id, r.end_time FROM failing f
+  JOIN refresh r ON r.server = f.server AND r.database_name = f.database_name AND r.end_time >= f.since AND NOT r.failed
+  WHERE CASE WHEN EXISTS (SELECT 1 FROM plan_deps d WHERE d.server = f.server AND d.database_name = f.database_name AND d.plan_id = f.plan_id)
+        THEN EXISTS (SELECT 1 FROM plan_deps d WHERE d.server = f.server AND d.database_name = f.database_name AND d.plan_id = f.plan_id
+                     AND lower(d.schema_name) = lower(r.schema_name) AND lower(d.object_name) = lower(r.object_name))
+        ELSE contains(lower(f.query_text), '[' || lower(replace(r.schema_name, ']', ']]')) || '].[' || lower(replace(r.object_name, ']', ']]')) || ']') END)
+SELECT f.server, f.database_name, f.plan_id, f.new_failures, f.last_force_failure_reason, f.since, count(t.id) AS refreshes, max(t.end_time) AS last_refresh
+FROM failing f LEFT JOIN touching t USING (server, database_name, plan_id) WHERE f.new_failures > 0 GROUP BY ALL"""
+
+FORCED_PLAN_FAILURE_DELTA_SQL = f"""WITH {_NEW_FAILURES_SQL}
+SELECT server, database_name, since, count(*) AS failing_plans, sum(new_failures)::BIGINT AS failure_delta,
+       arg_max(last_force_failure_reason, (new_failures, plan_id)) AS sample_reason
+FROM failing WHERE new_failures > 0 GROUP BY server, database_name, since"""
+
+REFRESH_IMPACT_SQL = f"""{_BASE},
+objects AS (SELECT DISTINCT server, database_name, plan_id, unnest(regexp_extract_all(plan_xml, '<Object [^>]*>')) AS tag FROM plans WHERE plan_xml LIKE '%</PlanDoc>'),
+refs AS (SELECT DISTINCT server, database_name, plan_id, lower(replace(regexp_extract(tag, 'Schema="\\[([^"]*)\\]"', 1), ']]', ']')) AS s,
+                lower(replace(regexp_extract(tag, 'Table="\\[([^"]*)\\]"', 1), ']]', ']')) AS o FROM objects),
+windows AS (SELECT server, run_label, database_name, schema_name, object_name, min(start_time) AS refreshed_from, max(end_time) AS refreshed_to
+            FROM refresh WHERE end_time IS NOT NULL AND NOT failed AND run_label IS NOT NULL GROUP BY ALL),
+sides AS (
+  SELECT w.*, r.database_name AS plan_db, r.plan_id, (t.interval_end <= refreshed_from) AS early, t.cpu_ms, t.executions FROM windows w
+  JOIN refs r ON r.server = w.server AND lower(r.database_name) = lower(w.database_name) AND r.s = lower(w.schema_name) AND r.o = lower(w.object_name)
+  JOIN plan_runtime t ON t.server = r.server AND t.database_name = r.database_name AND t.plan_id = r.plan_id
+   AND (t.interval_end BETWEEN refreshed_from - INTERVAL 168 HOUR AND refreshed_from
+        OR t.interval_end BETWEEN refreshed_to + INTERVAL 1 HOUR AND refreshed_to + INTERVAL 169 HOUR)),
+both_sides AS (SELECT * FROM sides QUALIFY count(DISTINCT early) OVER (PARTITION BY server, run_label, database_name, schema_name, object_name, plan_db, plan_id) = 2),
+summed AS (SELECT server, run_label, database_name, schema_name, object_name, refreshed_from, refreshed_to, count(DISTINCT (plan_db, plan_id)) AS plans,
+                  (sum(cpu_ms) FILTER (WHERE early))::DOUBLE / nullif(sum(executions) FILTER (WHERE early), 0) AS before_cpu_ms,
+                  (sum(cpu_ms) FILTER (WHERE NOT early))::DOUBLE / nullif(sum(executions) FILTER (WHERE NOT early), 0) AS after_cpu_ms
+           FROM both_sides GROUP BY ALL)
+SELECT *, CASE WHEN before_cpu_ms >= 0.1 AND after_cpu_ms IS NOT NULL THEN least(1000.0, 100 * (after_cpu_ms - before_cpu_ms) / before_cpu_ms) END AS change_pct FROM summed"""

@@ -121,6 +121,8 @@ def refresh_rows(log: DataFrame) -> DataFrame:
         field(p, "QSPlanCount").try_cast("int").alias("qs_plan_count"),
         field(p, "QSBoost").try_cast("double").alias("qs_boost"),
         field(p, "QSExecutions").try_cast("bigint").alias("qs_executions"),
+        field(p, "QSMemoryGrantKb").try_cast("bigint").alias("qs_memory_grant_kb"),
+        field(p, "QSTempdbPages").try_cast("bigint").alias("qs_tempdb_pages"),
         "error_message",
         F.col(f"{p}.{CORRUPT}").isNotNull().alias("payload_corrupt"),
         F.when(F.col(f"{p}.{CORRUPT}").isNotNull(), F.col("extended_info")).alias("corrupt_payload"),

@@ -56,6 +56,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("server", S), ("database_name", S), ("plan_id", L), ("plan_xml", S), ("query_text", S),
         ("plan_forcing_type", I), ("force_failure_count", L), ("last_force_failure_reason", S),
     ),
+    "plans_before": _schema(
+        ("server", S), ("database_name", S), ("plan_id", L), ("plan_forcing_type", I), ("force_failure_count", L), ("captured_at", NTZ),
+    ),
     "plan_runtime": _schema(
         ("server", S), ("database_name", S), ("plan_id", L), ("interval_end", NTZ),
         ("executions", L), ("cpu_ms", L), ("duration_ms", L), ("logical_reads", L),

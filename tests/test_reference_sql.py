@@ -13,7 +13,7 @@ from statwarden.oracles import JOBS, ORACLES
 
 TABLES = [
     "command_log", "stat_catalog", "partitions", "databases", "trace_events", "wait_map", "plans",
-    "plan_runtime", "plan_waits", "plan_deps", "plan_feedback", "inventory", "lineitem",
+    "plan_runtime", "plan_waits", "plan_deps", "plan_feedback", "plans_before", "inventory", "lineitem",
 ]
 
 

@@ -77,7 +77,12 @@ def run_intervals(runs: DataFrame, refresh: DataFrame) -> DataFrame:
     activity = refresh.groupBy("server", "run_label").agg(
         F.max(F.greatest("start_time", "end_time")).alias("last_activity")
     )
-    return runs.join(activity, ["server", "run_label"], "left").withColumn(
+    return with_interval_end(runs, activity)
+
+
+def with_interval_end(runs: DataFrame, activity: DataFrame) -> DataFrame:
+    """Runs with ``interval_end``, from a table with the ``last_activity`` of each run."""
+    return runs.join(activity.select("server", "run_label", "last_activity"), ["server", "run_label"], "left").withColumn(
         "interval_end", F.coalesce("end_time", "last_activity", "start_time")
     )
 

@@ -125,6 +125,7 @@ def stream_ingest_command_log(
 MONITOR_STATE = T.StructType(
     [
         T.StructField("start_time", T.TimestampNTZType()),
+        T.StructField("first_seen", T.TimestampNTZType()),
         T.StructField("real_end", T.BooleanType()),
         T.StructField("stop_reason", T.StringType()),
         T.StructField("done_ids", T.ArrayType(T.LongType())),
@@ -141,24 +142,31 @@ def _monitor(key, batches, state: GroupState, start_kind="STATS_RUN_START", end_
     import pandas as pd
 
     server, label = key
+
+    def after(moment, days: int) -> int:
+        return int((pd.Timestamp(moment) + pd.Timedelta(days=days)).tz_localize("UTC").timestamp() * 1000)
+
+    def report(start, real, reason, done):
+        return pd.DataFrame(
+            [{"server": server, "run_label": label, "status": "COMPLETED" if real else "KILLED",
+              "refreshes_done": len(done), "stop_reason": reason if real else "KILLED", "event_time": pd.Timestamp(start)}]
+        )
+
     if state.hasTimedOut:
-        start, real, reason, done = state.get
-        if start is not None and state.getCurrentWatermarkMs() < int((pd.Timestamp(start) + pd.Timedelta(days=30)).tz_localize("UTC").timestamp() * 1000):
+        start, seen, real, reason, done = state.get
+        if state.getCurrentWatermarkMs() < after(seen, 30):
             # Past the run timeout: report, but keep the state a while so a late real END still replaces KILLED.
-            state.setTimeoutTimestamp(int((pd.Timestamp(start) + pd.Timedelta(days=30)).tz_localize("UTC").timestamp() * 1000))
+            state.setTimeoutTimestamp(after(seen, 30))
         else:
             state.remove()
-        yield pd.DataFrame(
-            [{"server": server, "run_label": label, "status": "COMPLETED" if real else "KILLED",
-              "refreshes_done": len(done), "stop_reason": reason if real else "KILLED", "event_time": pd.Timestamp(start)}]
-        )
+        if start is not None:
+            yield report(start, real, reason, done or [])
         return
-    if state.exists:
-        start, real, reason, done = state.get
-        done = set(done or [])
-    else:
-        start, real, reason, done = None, False, None, set()
+    start, seen, real, reason, done = state.get if state.exists else (None, None, False, None, [])
+    done = set(done or [])
     for pdf in batches:
+        first = pdf["start_time"].min()
+        seen = first if seen is None else min(seen, first)
         s = pdf[pdf["command_type"] == start_kind]
         if len(s):
             first = s["start_time"].min()
@@ -169,30 +177,20 @@ def _monitor(key, batches, state: GroupState, start_kind="STATS_RUN_START", end_
             reason = None if pd.isna(reason) else reason
         r = pdf[(pdf["command_type"] == refresh_kind) & pdf["end_time"].notna()]
         done.update(int(i) for i in r["id"])
-    state.update((start, real, reason, sorted(done)))
-    if start is None and real:
-        # The START is still to come, or came so long ago that its state is gone.
-        yield pd.DataFrame(
-            [{"server": server, "run_label": label, "status": "COMPLETED", "refreshes_done": len(done),
-              "stop_reason": reason, "event_time": pd.NaT}]
-        )
-    if start is not None:
-        timeout_at = pd.Timestamp(start) + pd.Timedelta(hours=24)
-        wm = state.getCurrentWatermarkMs()
-        state.setTimeoutTimestamp(max(int(timeout_at.tz_localize("UTC").timestamp() * 1000), wm + 1))
-        yield pd.DataFrame(
-            [{"server": server, "run_label": label, "status": "COMPLETED" if real else "KILLED",
-              "refreshes_done": len(done), "stop_reason": reason if real else "KILLED", "event_time": pd.Timestamp(start)}]
-        )
+    state.update((start, seen, real, reason, sorted(done)))
+    state.setTimeoutTimestamp(max(after(seen if start is None else start, 1), state.getCurrentWatermarkMs() + 1))
+    if start is not None or real:
+        # Without a START, it is still to come, or came so long ago that its state is gone.
+        yield report(start, real, reason, done)
 
 
 def stream_run_monitor(spark: SparkSession, log_dir: str, out: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Progress of each run from the log stream; a run is KILLED until a real END arrives.
 
     State per run key holds the START time, whether a real END arrived and the
-    ids of finished refreshes (so repeated rows count once). An event-time
-    timeout 24 hours after the START retires the state; a real END arriving
-    even later replaces KILLED in the stored table.
+    ids of finished refreshes (so repeated rows count once). It is kept for 30
+    days of event time, for runs without a START, too; a real END arriving even
+    later replaces KILLED in the stored table.
     """
     log = _read(spark, "command_log", log_dir, files_per_batch)
     kinds = log.filter(F.col("command_type").isin(config.RUN_START, config.RUN_END, config.REFRESH))
@@ -225,48 +223,77 @@ def stream_run_monitor(spark: SparkSession, log_dir: str, out: str, checkpoint:
     )
 
 
+HISTORY = "server string, run_label string, run_start timestamp_ntz, captured_at timestamp, health_score double, overall_grade string, completion_pct double"
+
+
 def stream_health_history(
     spark: SparkSession, log_dir: str, parsed: str, history: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Health history kept current from the log stream, one record per run with an END.
 
-    Each batch parses and stores only its own rows, by batch id. The runs whose
-    START or END arrived in it, in either order, are then scored from the parsed
-    rows, and the ones that the history does not hold yet are appended.
-    Restarting after any batch gives the same table.
+    Each batch stores its own parsed rows, by batch id. Refresh rows are summed
+    up by run and day, and only days with new rows are summed up again, so late
+    and closed copies replace what they correct. The runs of the servers that
+    sent something are then scored from these sums, as a late row can also
+    change the scores of parallel workers. New and changed records are added,
+    and a reader takes a run's latest one. So the history is that of the whole
+    log, in whatever order and batches it came, also after a stop.
     """
     from statwarden.operators import grading as gr
     from statwarden.operators import runs as rn
-    from statwarden.plans.storage import append_missing
 
     log = _read(spark, "command_log", log_dir, files_per_batch)
+    run = ["server", "run_label"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        def kept(name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-            """This batch's parsed rows and those of all batches."""
-            rows.write.mode("overwrite").parquet(f"{parsed}/{name}/batch_id={batch_id}")
-            read = spark.read.schema(rows.schema)
-            return read.parquet(f"{parsed}/{name}/batch_id={batch_id}"), read.parquet(f"{parsed}/{name}")
+        def kept(name: str, rows: DataFrame, *by: str) -> tuple[DataFrame, DataFrame]:
+            """This batch's rows of one kind, and those of all batches so far."""
+            own, read = f"{parsed}/{name}/batch_id={batch_id}", spark.read.schema(T.StructType([*rows.schema.fields, T.StructField("batch_id", T.LongType())]))
+            rows.write.mode("overwrite").partitionBy(*by).parquet(own)
+            return spark.read.schema(rows.schema).parquet(own), read.parquet(f"{parsed}/{name}").where(F.col("batch_id") <= batch_id)
 
         new_starts, starts = kept("starts", cl.run_starts(batch))
         new_ends, ends = kept("ends", cl.run_ends(batch))
-        _, refresh = kept("refresh", cl.refresh_rows(batch).drop("corrupt_payload"))
-        run = ["server", "run_label"]
-        touched = new_starts.select(*run).unionByName(new_ends.select(*run)).distinct()
-        if touched.isEmpty():
-            return
-        starts = starts.join(touched, run, "left_semi").dropDuplicates(["server", "start_id"])
-        ends = ends.join(touched, run, "left_semi").dropDuplicates(["server", "end_id"])
-        attempts = cl.latest_copy(refresh.join(touched, run, "left_semi")).filter(~F.col("skipped"))
-        runs = rn.build_runs(starts, ends)
-        completion = rn.completion_pct(runs, rn.worker_groups(rn.run_intervals(runs, attempts)))
-        scores = gr.run_scores(runs, completion, rn.refresh_counts(attempts)).withColumn("captured_at", F.current_timestamp())
-        cols = ["server", "run_label", "run_start", "captured_at", "health_score", "overall_grade", "completion_pct"]
-        append_missing(spark, scores.select(*cols), history, ["server", "run_label", "run_start"])
+        refresh = cl.refresh_rows(batch).where("run_label IS NOT NULL").drop("corrupt_payload")
+        new_refresh, refresh = kept("refresh", refresh.withColumn("day", F.date_format("start_time", "yyyy-MM-dd")), "day")
+        days = [r["day"] for r in new_refresh.select("day").distinct().collect()]
+        attempts = cl.latest_copy(refresh.drop("batch_id").where(F.col("day").isin(days)).join(new_refresh.select(*run, "day").distinct(), [*run, "day"], "left_semi"))
+        # A skip still replaces its open copy, and a day can be left without any attempt.
+        attempt = attempts.select(*run, "day", *(F.when(~F.col("skipped"), F.col(c)).alias(c) for c in attempts.columns if c not in (*run, "day")))
+        sums = rn.refresh_counts(attempt.withColumn("run_label", F.struct("run_label", "day")).where("id IS NOT NULL"))
+        activity = attempt.groupBy(*run, "day").agg(F.max(F.greatest("start_time", "end_time")).alias("last_activity"))
+        by_day = activity.join(sums.select("server", F.col("run_label.run_label"), F.col("run_label.day"), *sums.columns[2:]), [*run, "day"], "left")
+        _, by_day = kept("days", by_day)
+
+        servers = new_starts.select("server").union(new_ends.select("server")).union(new_refresh.select("server")).distinct()
+        own = [c for c in by_day.columns if c not in (*run, "day", "batch_id")]
+        latest = by_day.join(servers, "server", "left_semi").groupBy(*run, "day").agg(F.max_by(F.struct(*own), "batch_id").alias("r")).select(*run, "r.*")
+        highest = ("last_activity", "max_position")
+        totals = latest.groupBy(*run).agg(*(F.max(c).alias(c) if c in highest else F.sum(c).alias(c) for c in own))
+        runs = rn.build_runs(
+            starts.drop("batch_id").join(servers, "server", "left_semi").dropDuplicates(["server", "start_id"]),
+            ends.drop("batch_id").join(servers, "server", "left_semi").dropDuplicates(["server", "end_id"]),
+        )
+        completion = rn.completion_pct(runs, rn.worker_groups(rn.with_interval_end(runs, totals)))
+        scores = gr.run_scores(runs, completion, totals)
+        values = ["run_start", "health_score", "overall_grade", "completion_pct"]
+        if batch_id:
+            known = _latest_records(spark, history, batch_id - 1).select(*run, F.struct(*values).alias("known"))
+            scores = scores.join(known, run, "left").where(~F.struct(*values).eqNullSafe(F.col("known")))
+        records = scores.withColumn("captured_at", F.current_timestamp()).select(*T.StructType.fromDDL(HISTORY).fieldNames())
+        records.write.mode("overwrite").parquet(f"{history}/batch_id={batch_id}")
 
     q = log.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
-    return spark.read.parquet(history)
+    return _latest_records(spark, history)
+
+
+def _latest_records(spark: SparkSession, history: str, upto: int | None = None) -> DataFrame:
+    """A run's latest record of the history, as it stood after a batch."""
+    rows = spark.read.schema(f"{HISTORY}, batch_id long").parquet(history)
+    rows = rows if upto is None else rows.where(F.col("batch_id") <= upto)
+    names = T.StructType.fromDDL(HISTORY).fieldNames()
+    return rows.groupBy("server", "run_label").agg(F.max_by(F.struct(*names[2:]), "batch_id").alias("r")).select("server", "run_label", "r.*")
 
 
 def stream_pair_statements(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -95,3 +96,35 @@ def test_sketches_count_rows_without_a_date_and_forget_lost_months(spark, tmp_pa
     counts = lambda df: {r["partition"]: r["rows"] for r in df.collect()}
     assert counts(update_partition_sketches(table(rows), store)) == {"2026-01": 2, None: 1, "2026-02": 1}
     assert counts(update_partition_sketches(table(rows[1:3]), store)) == {"2026-01": 1, None: 1}
+
+
+def _mixed_log():
+    """Serial and parallel runs of two servers, with refreshes that arrive open, closed, repeated and as skips."""
+    rows = []
+    for n in range(12):
+        server, day, worker = "ab"[n % 2], 2 + n // 4, n % 4 // 2
+        at, label, parallel = f"2026-11-{day:02d} 0{1 + worker}:", f"R{n}", "<StatsInParallel>Y</StatsInParallel>" if day != 3 else ""
+        rows.append(start_row(server, label, at + "00:00", 100 * n, extra=f"{parallel}<SortOrder>QUERY_STORE</SortOrder>"))
+        for k in range(1, 7):
+            end = None if k == 5 else f"2026-11-{day:02d} 0{2 + worker}:{k * n % 60:02d}:30"
+            extra = f"<QSPlanCount>{k % 2}</QSPlanCount>"
+            rows.append(refresh_row(server, label, 100 * n + k, at + f"{k:02d}:00", None, extra=extra))
+            rows += [refresh_row(server, label, 100 * n + k, at + f"{k:02d}:00", end, message="SKIPPED: x" if k == 3 else None, extra=extra)] * (1 + k % 2)
+        if n % 5 != 4:
+            rows.append(end_row(server, label, f"2026-11-{day:02d} 0{3 + worker}:10:00", 100 * n + 50, reason="PARALLEL_COMPLETE" if parallel else "COMPLETED", found=9 + n, processed=n, remaining=n % 3))
+    return rows
+
+
+def test_streamed_scores_equal_those_of_the_whole_log_in_any_order(spark, log_frame, tmp_path):
+    rows = _mixed_log()
+    log_frame(rows).write.parquet(f"{tmp_path}/whole/command_log.parquet")
+    columns = ["server", "run_label", "run_start", "health_score", "overall_grade", "completion_pct"]
+    wanted = sorted(map(tuple, fleet_report.append_health_history(spark, f"{tmp_path}/whole").select(*columns).collect()))
+    assert len(wanted) == 10 and len({r[3] for r in wanted}) > 5
+    random.seed(5)
+    random.shuffle(rows)
+    for part in (rows[:30], rows[30:45], rows[45:150], rows[150:]):
+        log_frame(part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/log")
+        if part is not rows[:30]:
+            found = jobs.stream_health_history(spark, f"{tmp_path}/log", f"{tmp_path}/p", f"{tmp_path}/h", f"{tmp_path}/c", files_per_batch=1)
+    assert sorted(map(tuple, found.select(*columns).collect())) == wanted

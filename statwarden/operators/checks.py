@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from statwarden import config
 from statwarden.functions.columns import like_ci, minutes_between, ntz, split_list, version_at_least, version_key
 from statwarden.operators.intervals import overlap_join
+from statwarden.operators.ordering import add_positions
 from statwarden.operators.runs import ended_runs, millis_between
 
 STAT_KEY = ["server", "database_name", "schema_name", "object_name", "statistics_name"]
@@ -530,20 +531,11 @@ def workload_concentration(window_refresh: DataFrame, share: float = 0.8) -> Dat
         .groupBy(*STAT_KEY)
         .agg(F.max("qs_cpu_ms").alias("load"))
     )
-    w = Window.partitionBy("server").orderBy(F.col("load").desc(), *STAT_KEY)
-    tot = Window.partitionBy("server")
-    ranked = (
-        load.withColumn("k", F.row_number().over(w))
-        .withColumn("cum", F.sum("load").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("total", F.sum("load").over(tot))
-    )
+    ranked = add_positions(load, "server", [F.col("load").desc(), *map(F.col, STAT_KEY[1:])], "k", {"cum": F.col("load")})
+    total = load.groupBy("server").agg(F.sum("load").alias("total"), F.count(F.lit(1)).alias("total_stats"))
     return (
-        ranked.groupBy("server")
-        .agg(
-            F.min(F.when(F.col("cum") >= F.lit(share) * F.col("total"), F.col("k"))).cast("bigint").alias("stats_to_80"),
-            F.count(F.lit(1)).alias("total_stats"),
-            F.max("total").alias("total"),
-        )
+        ranked.join(total, "server").groupBy("server", "total", "total_stats")
+        .agg(F.min(F.when(F.col("cum") >= F.lit(share) * F.col("total"), F.col("k"))).cast("bigint").alias("stats_to_80"))
         .filter("total > 0")
         .select("server", "stats_to_80", "total_stats")
     )

@@ -50,6 +50,23 @@ RECOMMENDATIONS = {
     "coverage_drift": ("Runs cover less of the qualifying work than before: raise the budget.", ""),
     "parallel_opportunity": ("Let several workers share the work.", "EXEC dbo.usp_RefreshStats @StatsInParallel = N'Y'"),
     "priority_pass_empty": ("Lower the modification threshold; the first pass finds nothing to do.", ""),
+    "heap_time_budget": ("Heaps take most of the time: give them clustered indexes, or sample them.",
+                         "EXEC dbo.usp_RefreshStats @LongRunningSamplePercent = 10"),
+    "mopup_missing_pagecount": ("Upgrade the maintenance procedure; its mop-up pass logs no page counts, so its cost is unknown.", ""),
+    "noop_unconfirmed": ("Upgrade the maintenance procedure so that runs log how many statistics they processed.", ""),
+    "secondary_by_design": ("Nothing to mend: schedule maintenance on the primary replica only to avoid these runs.", ""),
+    "parallel_rank_unreliable": ("Let one run work alone to judge the workload order; parallel workers blur positions.",
+                                 "EXEC dbo.usp_RefreshStats @StatsInParallel = N'N'"),
+    "unused_features": ("Try the listed features on this server, one at a time.", ""),
+    "version_history": ("Compare run health before and after each version change.", ""),
+    "workload_efficacy": ("If top statistics come late or not at all, raise the time limit.", "EXEC dbo.usp_RefreshStats @TimeLimit = 7200"),
+    "workload_inflection": ("Keep the workload order if refreshes did not slow down after the switch.", ""),
+    "workload_cpu_trend": ("Where CPU rose after refreshes, look at the plans of those tables.", ""),
+    "workload_concentration": ("Mark the tables of these few statistics as critical, so that they come first.", ""),
+    "critical_coverage": ("If critical tables come late, list them first or raise the time limit.", ""),
+    "parameter_history_note": ("Before judging a trend, check which settings changed in it.", ""),
+    "top_cost_note": ("Sample these tables, or refresh them on a quiet day.", "EXEC dbo.usp_RefreshStats @LongRunningSamplePercent = 10"),
+    "run_health_trend": ("Look at the week in which completion fell, and at what changed in it.", ""),
 }
 
 
@@ -195,19 +212,22 @@ def fleet_scoreboard(dashboard: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 DIGEST_LIMITS = {"dashboard": 20, "efficacy_weekly": 8}
+LEADING_COLUMNS = {"rank": True, "workload_rank": True, "start_time": False, "run_start": False, "WeekLabel": False}
 
 
 def server_digest(results: dict[str, DataFrame], default_rows: int = 5) -> DataFrame:
     """Per server and result set: the first rows as JSON for a report, and how many were left out.
 
-    Ranked results begin with the first rank, dated ones with the newest row.
+    Results with a severity begin with the most severe rows, ranked ones with the
+    first rank, dated ones with the newest row.
     """
     out = None
     for name, df in results.items():
         n = DIGEST_LIMITS.get(name, default_rows)
         other = [c for c in df.columns if c != "server"]
-        newest = [F.col(c).desc() for c in ("start_time", "run_start", "week_start") if c in other][:1]
-        w = Window.partitionBy("server").orderBy(*(["rank"] if "rank" in other else newest), *other)
+        first = [_severity_rank(F.col("severity"))] if "severity" in other else []
+        first += [F.col(c).asc_nulls_last() if rising else F.col(c).desc() for c, rising in LEADING_COLUMNS.items() if c in other]
+        w = Window.partitionBy("server").orderBy(*first, *other)
         part = (
             df.withColumn("__pos", F.row_number().over(w))
             .withColumn("__rows", F.count(F.lit(1)).over(Window.partitionBy("server")))

@@ -88,8 +88,7 @@ def rank_tables(ranked: DataFrame, estimates: DataFrame) -> DataFrame:
         F.min("rank").alias("best_rank"),
         F.sum(F.coalesce("estimate_ms", F.lit(0))).cast("bigint").alias("total_estimate_ms"),
     )
-    w = Window.partitionBy("server").orderBy("best_rank", F.col("total_estimate_ms").desc(), *TABLE_KEY[1:])
-    return t.withColumn("table_rank", F.row_number().over(w))
+    return add_positions(t, "server", [F.col("best_rank"), F.col("total_estimate_ms").desc(), *map(F.col, TABLE_KEY[1:])], "table_rank")
 
 
 def budget_coverage(ranked: DataFrame, estimates: DataFrame, time_limit_s: int | None, batch_limit: int | None = None) -> DataFrame:
@@ -100,22 +99,21 @@ def budget_coverage(ranked: DataFrame, estimates: DataFrame, time_limit_s: int |
     )
     deferred = F.lit(False) if budget_ms is None else F.col("estimate_ms") > budget_ms
     df = df.withColumn("deferred", deferred)
-    w = Window.partitionBy("server").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
-    df = df.withColumn("cumulative_ms", F.sum(F.when(~F.col("deferred"), F.col("estimate_ms")).otherwise(0)).over(w).cast("bigint"))
+    taken = {"cumulative_ms": F.when(~F.col("deferred"), F.col("estimate_ms")).otherwise(0), "_taken": F.when(~F.col("deferred"), 1).otherwise(0)}
+    df = add_positions(df, "server", [F.col("rank"), *map(F.col, STAT_KEY[1:])], "_position", taken).drop("_position")
     fits = ~F.col("deferred")
     if budget_ms is not None:
         fits = fits & (F.col("cumulative_ms") <= budget_ms)
     if batch_limit is not None:
-        fits = fits & (F.count_if(~F.col("deferred")).over(w) <= batch_limit)
-    return df.withColumn("fits", fits)
+        fits = fits & (F.col("_taken") <= batch_limit)
+    return df.withColumn("fits", fits).drop("_taken")
 
 
 def remaining_backlog(ranked: DataFrame, latest: DataFrame, refresh: DataFrame, cap: int = 500) -> DataFrame:
     """Candidates the latest run did not reach, at most ``cap`` listed, with a truncation flag."""
     done = refresh.join(latest.select("server", "run_label"), ["server", "run_label"], "left_semi").select(*STAT_KEY).distinct()
     left = ranked.join(latest.select("server", "run_label"), "server").join(done, STAT_KEY, "left_anti")
-    w = Window.partitionBy("server").orderBy("rank")
-    left = left.withColumn("pos", F.row_number().over(w))
+    left = add_positions(left, "server", [F.col("rank"), *map(F.col, STAT_KEY[1:])], "pos")
     name = F.concat_ws(".", *STAT_KEY[1:])
     agg = left.groupBy("server", "run_label").agg(
         F.count(F.lit(1)).alias("remaining_count"),

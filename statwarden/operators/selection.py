@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statwarden.functions.columns import hours_between, like_any_ci, millis_between, ntz
+from statwarden.operators.ordering import add_positions
 
 STAT_KEY = ["server", "database_name", "schema_name", "object_name", "statistics_name"]
 TABLE_KEY = ["server", "database_name", "schema_name", "object_name"]
@@ -259,10 +260,6 @@ def maintenance_worklist(
         F.col("last_updated").isNull() & (F.coalesce("table_rows", F.lit(0)) > 0), F.lit("NEVER_UPDATED")
     ).when(F.col("effective_counter") >= threshold, F.lit("THRESHOLD"))
     q = counters.withColumn("qualify_reason", reason).filter(F.col("qualify_reason").isNotNull())
-    w = Window.partitionBy("server").orderBy(
-        (F.col("qualify_reason") != "NEVER_UPDATED"), F.col("effective_counter").desc(), *STAT_KEY[1:]
-    )
-    return q.select(
-        *STAT_KEY, "effective_counter", "qualify_reason",
-        F.row_number().over(w).alias("sequence"), refresh_command().alias("command"),
-    )
+    order = [F.col("qualify_reason") != "NEVER_UPDATED", F.col("effective_counter").desc(), *map(F.col, STAT_KEY[1:])]
+    numbered = add_positions(q.select(*STAT_KEY, "effective_counter", "qualify_reason", refresh_command().alias("command")), "server", order, "sequence")
+    return numbered.select(*STAT_KEY, "effective_counter", "qualify_reason", "sequence", "command")

@@ -87,7 +87,8 @@ def maintenance_worklist(spark: SparkSession, path: str) -> DataFrame:
         f.catalog, f.table("databases"), f.table("partitions"), f.last_success, config.MODIFICATION_THRESHOLD
     )
     out = new_output_dir(spark, "worklist")
-    work.repartition("server").sortWithinPartitions("server", "sequence").write.mode("overwrite").parquet(out)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    work.repartitionByRange(parts, "server", "sequence").sortWithinPartitions("server", "sequence").write.mode("overwrite").parquet(out)
     return spark.read.schema(work.schema).parquet(out)
 
 
@@ -214,18 +215,21 @@ def plan_table_refs(spark: SparkSession, path: str) -> DataFrame:
     return refs
 
 
+def _boosts(spark: SparkSession, path: str, statistics: DataFrame) -> DataFrame:
+    """The workload behind some statistics; plan XML is parsed only for the top plans."""
+    top, key = top_plans(spark, path), ["server", "database_name", "plan_id"]
+    refs, _ = wl.plan_table_refs(fleet(spark, path).table("plans").join(top.select(*key), key, "left_semi"))
+    return wl.workload_boost(statistics, top, refs)
+
+
 def workload_boost(spark: SparkSession, path: str) -> DataFrame:
-    f = fleet(spark, path)
-    top = top_plans(spark, path)
-    # Parse XML only for the top plans.
-    refs, _ = wl.plan_table_refs(f.table("plans").join(top.select("server", "database_name", "plan_id"), ["server", "database_name", "plan_id"], "left_semi"))
-    return wl.workload_boost(f.catalog, top, refs)
+    return _boosts(spark, path, fleet(spark, path).catalog)
 
 
 def cached_workload_boost(spark: SparkSession, path: str, metric: str = "CPU") -> DataFrame:
     f = fleet(spark, path)
     fresh_from = f.as_of - timedelta(days=7)
-    return wl.cached_workload_boost(f.catalog, f.refresh, workload_boost(spark, path), metric, fresh_from)
+    return wl.cached_workload_boost(f.catalog, f.refresh, lambda misses: _boosts(spark, path, misses), metric, fresh_from)
 
 
 def forced_plans_at_risk(spark: SparkSession, path: str) -> DataFrame:

@@ -325,6 +325,7 @@ def union_frames(frames: list[DataFrame], server_col: str = "server") -> DataFra
 
 
 def server_digest(spark: SparkSession, path: str) -> DataFrame:
+    started = fleet(spark, path).runs.select("server", "run_label", "start_time")
     results = {
         "dashboard": dashboard(spark, path).drop("position"),
         "efficacy_weekly": dg.efficacy_weekly(spark, path),
@@ -333,8 +334,8 @@ def server_digest(spark: SparkSession, path: str) -> DataFrame:
         "failing_stats": dg.failing_stats(spark, path),
         "long_running_detail": dg.long_running_detail(spark, path),
         "run_health": dg.run_health(spark, path),
-        "parameter_changes": dg.parameter_changes(spark, path),
-        "efficacy_per_run": dg.efficacy_per_run(spark, path),
+        "parameter_changes": dg.parameter_changes(spark, path).join(started, ["server", "run_label"]),
+        "efficacy_per_run": dg.efficacy_per_run(spark, path).join(started, ["server", "run_label"]),
         "high_cpu_positions": dg.high_cpu_positions(spark, path),
         "findings": findings(spark, path),
     }
@@ -400,20 +401,6 @@ def _shareable_findings(spark: SparkSession, path: str, seed: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).join(names, F.col("server") == F.col("_token"), "left").drop("_token")
 
 
-def shareable_results(spark: SparkSession, path: str, seed: str = SEED) -> DataFrame:
-    """One analysis, two copies: confidential findings and a pseudonymised shareable copy.
-
-    Both are written; the token map goes to its own table. Returns the shareable copy.
-    """
-    conf = fleet_findings(spark, path)
-    shared = _shareable_findings(spark, path, seed)
-    base = new_output_dir(spark, "results")
-    conf.write.mode("overwrite").parquet(f"{base}/confidential/findings")
-    shared.drop("real_server").write.mode("overwrite").parquet(f"{base}/shareable/findings")
-    token_map(spark, path, seed)
-    return spark.read.parquet(f"{base}/shareable/findings")
-
-
 def audit_tokens(spark: SparkSession, path: str, seed: str = SEED) -> DataFrame:
     f = fleet(spark, path)
     shared = _shareable_findings(spark, path, seed).select(

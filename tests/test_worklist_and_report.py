@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from statwarden.operators import runs as rn
 from statwarden.operators import selection as se
 from statwarden.operators.ordering import add_positions
 from statwarden.plans import catalog, diagnostics, fleet_report
+from tests.conftest import ts
 
 KEY = "server string, database_name string, schema_name string, object_name string, statistics_name string"
 
@@ -106,8 +108,6 @@ def test_report_holds_the_rows_of_every_check(spark, data_dir):
 def test_shared_results_keep_no_real_name(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     assert fleet_report.audit_tokens(spark, folder).filter("issue = 'LEAK' AND object_type IN ('SERVER', 'TABLE')").isEmpty()
-    shared = fleet_report.shareable_results(spark, folder)
-    assert shared.count() == fleet_report.fleet_findings(spark, folder).count()
 
 
 def test_presets_and_their_overrides_give_a_numbered_worklist(spark, data_dir):
@@ -118,3 +118,27 @@ def test_presets_and_their_overrides_give_a_numbered_worklist(spark, data_dir):
         assert work.count() == due if config.PRESETS[preset].tiered is not False else True
         assert work.groupBy("server").agg(F.max("sequence").alias("last"), F.count("*").alias("n")).where("last != n").isEmpty()
     assert catalog.write_worklist(spark, folder, "NIGHTLY", sample_pct=100).where("command NOT LIKE '%WITH FULLSCAN'").isEmpty()
+
+
+def test_every_check_has_a_remedy():
+    assert set(config.CHECK_SEVERITIES) | set(config.FINDING_CATEGORIES) <= set(fd.RECOMMENDATIONS) | {"version_skew", "time_limit_drift"}
+
+
+def test_digest_begins_with_what_matters_most(spark):
+    found = spark.createDataFrame([("s", "INFO", "a"), ("s", "WARNING", "b"), ("s", "CRITICAL", "c"), ("s", "INFO", "d")], "server string, severity string, finding string")
+    ranked = spark.createDataFrame([("s", "x", 3), ("s", "y", 1), ("s", "z", 2)], "server string, database_name string, workload_rank int")
+    dated = spark.createDataFrame([("s", f"R{i}", ts(f"2026-11-0{i} 01:00:00")) for i in range(1, 4)], "server string, run_label string, start_time timestamp_ntz")
+    digest = {r.result_set: r for r in fd.server_digest({"findings": found, "positions": ranked, "changes": dated}, 2).collect()}
+    first = {name: [list(json.loads(x).values()) for x in r.rows] for name, r in digest.items()}
+    assert [x[1] for x in first["findings"]] == ["c", "b"] and digest["findings"].omitted == 2
+    assert [x[0] for x in first["positions"]] == ["y", "z"] and [x[0] for x in first["changes"]] == ["R3", "R2"]
+
+
+def test_only_statistics_without_a_fresh_score_are_scored(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    cached = catalog.cached_workload_boost(spark, folder)
+    counts = {r["source"]: r["count"] for r in cached.groupBy("source").count().collect()}
+    assert counts["CACHE"] > 0 and sum(counts.values()) == catalog.fleet(spark, folder).catalog.count()
+    computed = cached.where("source = 'COMPUTED'").drop("source")
+    whole = catalog.workload_boost(spark, folder).select(*computed.columns[:-1], F.col("boost").cast("double"))
+    assert computed.exceptAll(whole).isEmpty()

@@ -21,7 +21,7 @@ from statwarden.llm.common import read_documents
 from statwarden.llm.words import Words, mixed, slices, words_of
 
 WINDOW_WORDS = 13
-BITS_A_BYTE_OF_TEXT = 0.3
+CELLS_A_BYTE_OF_TEXT = 0.45
 SKETCH_BYTES = 96 << 20
 PART_BYTES = 1 << 20
 WITHOUT_ID = 1 << 62
@@ -75,8 +75,25 @@ def repeated_in(again: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return found
 
 
-def sketch_windows(docs: DataFrame, width: int, words: int) -> np.ndarray:
-    """Count the windows of all texts; ``width`` cells a row. Returns the bits of cells that were counted again.
+def _packed(bits: np.ndarray) -> bytes:
+    return pa.compress(bits.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, size, "zstd", asbytes=True), np.uint8)
+
+
+def counted_again(parts: dict[int, bytes], width: int) -> np.ndarray:
+    """The bits of the cells that were counted again, out of the merged parts of a sketch."""
+    again = np.zeros(2 * (width // 8), np.uint8)
+    for part, packed in parts.items():
+        own = again[part * PART_BYTES : (part + 1) * PART_BYTES]
+        own[:] = _unpacked(packed, len(own))
+    return again.reshape(2, -1)
+
+
+def sketch_windows(docs: DataFrame, width: int, words: int) -> dict[int, bytes]:
+    """Count the windows of all texts; ``width`` cells a row. Returns which cells were counted again, in packed parts.
 
     There are as many sketches as the cluster has cores, each of a fixed size,
     and they are merged in parts, so memory and traffic do not grow with the texts.
@@ -89,7 +106,7 @@ def sketch_windows(docs: DataFrame, width: int, words: int) -> np.ndarray:
                 sketch.add(windows_of(words_of(part.column("text")), words)[0])
         counted, again = sketch.counted.reshape(-1), sketch.again.reshape(-1)
         for k, begin in enumerate(range(0, len(counted), PART_BYTES)):
-            packed = [pa.compress(x[begin : begin + PART_BYTES].tobytes(), "zstd", asbytes=True) for x in (counted, again)]
+            packed = [_packed(x[begin : begin + PART_BYTES]) for x in (counted, again)]
             yield pa.RecordBatch.from_pydict({"part": pa.array([k], pa.int32()), "counted": [packed[0]], "again": [packed[1]]})
 
     total = 2 * (width // 8)
@@ -98,36 +115,35 @@ def sketch_windows(docs: DataFrame, width: int, words: int) -> np.ndarray:
         size = min(PART_BYTES, total - key[0] * PART_BYTES)
         counted, again = np.zeros((2, size), np.uint8)
         for one, more in zip(rows.counted, rows.again):
-            one, more = (np.frombuffer(pa.decompress(x, size, "zstd", asbytes=True), np.uint8) for x in (one, more))
+            one, more = _unpacked(one, size), _unpacked(more, size)
             again |= more | (counted & one)
             counted |= one
-        return pd.DataFrame({"part": [key[0]], "again": [again.tobytes()]})
+        return pd.DataFrame({"part": [key[0]], "again": [_packed(again)]})
 
     tasks = docs.sparkSession.sparkContext.defaultParallelism
     sketches = docs.select("text").coalesce(tasks).mapInArrow(count, "part int, counted binary, again binary")
-    merged = np.zeros(total, np.uint8)
-    for row in sketches.groupBy("part").applyInPandas(merge, "part int, again binary").toLocalIterator():
-        merged[row.part * PART_BYTES : row.part * PART_BYTES + len(row.again)] = np.frombuffer(row.again, np.uint8)
-    return merged.reshape(2, -1)
+    merged = sketches.groupBy("part").applyInPandas(merge, "part int, again binary")
+    return {row.part: bytes(row.again) for row in merged.toLocalIterator()}
 
 
 def repeated_windows(docs: DataFrame, words: int, sketch_bytes: int) -> DataFrame:
     """``place`` and ``window`` of every window that also starts at a smaller place; ``docs`` has ``place`` and ``text``.
 
     A task sends each window once for a few megabytes of text, with its smallest
-    place there, and knows its larger places there to be repeats. So a window
-    that every document holds makes no large group.
+    place there, and knows its larger places there to be repeats, which it sends
+    without a check. So a window that every document holds makes no large group.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    width = min(int(size * 2 * BITS_A_BYTE_OF_TEXT / 2), sketch_bytes * 4) // 8 * 8 + 64
-    again = docs.sparkSession.sparkContext.broadcast(sketch_windows(docs, width, words))
+    width = min(int(size * CELLS_A_BYTE_OF_TEXT), sketch_bytes * 4) // 8 * 8 + 64
+    sketch = docs.sparkSession.sparkContext.broadcast(sketch_windows(docs, width, words))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        again = counted_again(sketch.value, width)
         for batch in batches:
-            for part in slices(batch, size=32 << 20):
+            for part in slices(batch, size=16 << 20):
                 found = words_of(part.column("text"))
                 hashes, checks, starts = windows_of(found, words)
-                likely = repeated_in(again.value, hashes)
+                likely = repeated_in(again, hashes)
                 hashes, checks = hashes[likely].view(np.int64), checks[likely]
                 places = part.column("place").to_numpy()[found.rows[starts[likely]]]
                 order = np.lexsort((places, checks, hashes))
@@ -136,13 +152,14 @@ def repeated_windows(docs: DataFrame, words: int, sketch_bytes: int) -> DataFram
                 new[1:] = (hashes[1:] != hashes[:-1]) | (checks[1:] != checks[:-1])
                 other = new.copy()
                 other[1:] |= places[1:] != places[:-1]
-                made = [hashes[other], checks[other], places[other], ~new[other]]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in made], ["window", "check", "place", "known"])
+                made = [pa.array(hashes[other]), pa.array(checks[other], mask=~new[other]), pa.array(places[other])]
+                yield pa.RecordBatch.from_arrays(made, ["window", "check", "place"])
 
-    rows = docs.mapInArrow(candidates, "window long, check int, place long, known boolean")
-    spread = F.when(F.col("known"), F.xxhash64("place")).otherwise(F.col("window"))
+    rows = docs.mapInArrow(candidates, "window long, check int, place long")
+    known = F.isnull("check")
+    spread = F.when(known, F.xxhash64("place")).otherwise(F.col("window"))
     first = F.min("place").over(Window.partitionBy(spread, "window", "check"))
-    return rows.withColumn("first", first).where(F.col("known") | (F.col("place") > F.col("first"))).select("place", "window")
+    return rows.withColumn("first", first).where(known | (F.col("place") > F.col("first"))).select("place", "window")
 
 
 def without_repeats(docs: DataFrame, words: int = WINDOW_WORDS, sketch_bytes: int = SKETCH_BYTES) -> DataFrame:

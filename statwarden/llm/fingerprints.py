@@ -1,11 +1,12 @@
 """Document fingerprints by consistent weighted sampling.
 
 A document's terms are its five-word shingles, weighted by how often they
-occur. The first, second, third occurrence of a term are elements of their own,
-so a term weighs as much as it has elements. For each sample every element
-draws a number from its own hash, and the lowest number of the document is
-taken. Two documents have the same sample with a probability equal to their
-generalised Jaccard similarity, so the share of equal samples estimates it.
+occur. For each sample a term draws two gamma variates and a uniform one from
+its hash; they fix steps of weight (level 0, 1, ...) and a priority for every
+level. A term takes part with the highest level that its weight reaches, and
+the document keeps the level of the lowest priority. Two documents have the same
+sample with a probability equal to their generalised Jaccard similarity, so the
+share of equal samples estimates it.
 """
 
 from __future__ import annotations
@@ -23,9 +24,25 @@ TASKS = 8
 SPACE = r"[\x20\x09-\x0D]+"
 
 
-def _sample(number: int) -> Column:
-    """The lowest number that the rows of ``element`` draw for one sample."""
-    return F.min(F.xxhash64(F.col("element").bitwiseXOR(number)))
+def _uniform(bits: Column) -> Column:
+    """A number between 0 and 1 from the low 32 bits."""
+    return (bits.bitwiseAND(0xFFFFFFFF) + F.lit(0.5)) / F.lit(float(1 << 32))
+
+
+def priority(term: Column, weight: Column, number: int) -> Column:
+    """The priority that a term of this weight draws for a sample; the same number for all weights of one level.
+
+    Steps are r wide on the scale of log weights and begin at an offset b * r,
+    with r from Gamma(2, 1) and b uniform. b * r and (1 - b) * r are then
+    independent exponential variates, -ln u and -ln v, which saves most of the
+    logarithms: only a term that occurs more than once can be above level 0.
+    """
+    first = F.xxhash64(term.bitwiseXOR(number))
+    second = F.xxhash64(first)
+    u, v = _uniform(F.shiftrightunsigned(second, 32)), _uniform(second)
+    gamma = -F.ln(_uniform(F.shiftrightunsigned(first, 32)) * _uniform(first))
+    level = F.floor((F.ln(weight) - F.ln(u)) / -F.ln(u * v))
+    return gamma * v * F.when(weight > 1, F.pow(u * v, level)).otherwise(1.0)
 
 
 def padded_words(text: Column) -> Column:
@@ -42,21 +59,22 @@ def shingles(words: Column) -> Column:
 def signatures(texts: DataFrame, keys: list[str], versions: list[str]) -> DataFrame:
     """For each row of ``keys``, an array of 16-bit samples for every column named in ``versions``.
 
-    Versions of a text share most elements, so each element draws once for all
-    versions that have it: ``held_by`` has a bit for each of them.
+    Versions of a text share most terms, so a term draws once for all versions
+    in which it weighs the same: ``held_by`` has a bit for each of them. A
+    priority belongs to one level of one term, so its hash names the sample.
     """
     each = F.explode(F.array(*(F.struct(F.lit(k).alias("version"), F.col(c).alias("text")) for k, c in enumerate(versions)))).alias("v")
     split = texts.select(*keys, each).select(*keys, "v.version", padded_words(F.col("v.text")).alias("words"))
     terms = split.select(*keys, "version", F.explode(shingles(F.col("words"))).alias("shingle"))
     counts = [F.count_if(F.col("version") == v).alias(f"n{v}") for v in range(len(versions))]
     weighted = terms.select(*keys, "version", F.xxhash64("shingle").alias("term")).groupBy(*keys, "term").agg(*counts)
-    most = F.array_max(F.array(*(f"n{v}" for v in range(len(versions)))))
-    single = weighted.withColumn("occurrence", F.explode(F.sequence(F.lit(1).cast("long"), most)))
-    held_by = sum((F.when(F.col("occurrence") <= F.col(f"n{v}"), 1 << v).otherwise(0) for v in range(len(versions))), F.lit(0))
-    elements = single.select(*keys, held_by.alias("held_by"), F.xxhash64("term", "occurrence").alias("element"))
-    drawn = elements.groupBy(*keys, "held_by").agg(*(_sample(k).alias(f"s{k}") for k in range(SAMPLES)))
+    weights = F.array_distinct(F.array(*(f"n{v}" for v in range(len(versions)))))
+    single = weighted.withColumn("weight", F.explode(F.filter(weights, lambda n: n > 0)))
+    held_by = sum((F.when(F.col("weight") == F.col(f"n{v}"), 1 << v).otherwise(0) for v in range(len(versions))), F.lit(0))
+    elements = single.select(*keys, held_by.alias("held_by"), "term", "weight")
+    drawn = elements.groupBy(*keys, "held_by").agg(*(F.min(priority(F.col("term"), F.col("weight"), k)).alias(f"s{k}") for k in range(SAMPLES)))
     found = [
-        F.min(F.when(F.col("held_by").bitwiseAND(1 << v) != 0, F.col(f"s{k}"))).bitwiseAND(0xFFFF).cast("int").alias(f"{name}_{k}")
+        F.xxhash64(F.min(F.when(F.col("held_by").bitwiseAND(1 << v) != 0, F.col(f"s{k}")))).bitwiseAND(0xFFFF).cast("int").alias(f"{name}_{k}")
         for v, name in enumerate(versions)
         for k in range(SAMPLES)
     ]

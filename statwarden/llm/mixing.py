@@ -114,16 +114,21 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeat
 
 
 def words_taken_by_row(docs: DataFrame, **settings) -> DataFrame:
-    """What ``words_taken`` lists, with the number of each document's ``row``."""
+    """What ``words_taken`` lists, with the number of each document's ``row`` and the ``slots`` in which it begins, in order."""
     mix, documents = mix_sources(docs, **settings)
-    taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
+    begins = F.array_sort(F.collect_list(F.when(F.col("first_word") == 0, F.col("slot"))))
+    taken = mix.groupBy("row").agg(F.sum("words").alias("taken"), begins.alias("slots"))
     joined = documents.join(taken, "row", "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
-    return joined.select("row", "doc_id", "size", "source_size", "target", "taken")
+    return joined.select("row", "doc_id", "size", "source_size", "target", "taken", "slots")
 
 
 def words_taken(docs: DataFrame, **settings) -> DataFrame:
-    """For each document its size, its source's size and target, and how many of its words the mix takes, repeats counted."""
-    return words_taken_by_row(docs, **settings).drop("row")
+    """For each document its size, its source's size and target, and how many of its words the mix takes, repeats counted.
+
+    ``first_slot`` is the slot of the schedule in which the document first
+    begins; null if the mix leaves it out. In this order the mix is read.
+    """
+    return words_taken_by_row(docs, **settings).withColumn("first_slot", F.get("slots", F.lit(0))).drop("row", "slots")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

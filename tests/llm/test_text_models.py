@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,6 +110,24 @@ def test_repeated_shingles_weigh_in_fingerprints(spark):
     assert signed.select(fingerprints.likeness(F.col("a"), F.col("b"))).first()[0] == pytest.approx(1000 / 1200, abs=0.15)
 
 
+def test_fingerprints_equal_brute_force_likeness(spark):
+    """Shingles that weigh differently in both texts, against the generalised Jaccard similarity."""
+    rng, rows, exact = random.Random(5), [], []
+    for pair in range(60):
+        often = [(rng.randint(0, 12), rng.randint(0, 12)) for _ in range(20)]
+        texts, counts = [], []
+        for side in (0, 1):
+            words = [w for k, n in enumerate(often) for w in [f"p{pair}w{k}"] * (n[side] + 4 if n[side] else 0)]
+            texts.append(" ".join(words))
+            counts.append(Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4)))
+        rows.append((pair, *texts))
+        exact.append((counts[0] & counts[1]).total() / (counts[0] | counts[1]).total())
+    signed = fingerprints.signatures(spark.createDataFrame(rows, "id int, a string, b string"), ["id"], ["a", "b"])
+    found = dict(signed.select("id", fingerprints.likeness(F.col("a"), F.col("b"))).collect())
+    errors = [found[i] - exact[i] for i in range(60)]
+    assert abs(sum(errors) / 60) < 0.03 and max(map(abs, errors)) < 0.25
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(4)
     rows = [(i, "w " * rng.randint(0, 300), f"s{i % 4}" if i % 5 else None) for i in range(400)] + [(1000, "a b", "tiny"), (1001, None, "s1")]
@@ -117,7 +136,7 @@ def test_mix_meets_targets(spark):
     assert first == again and len(first) == len(rows)
     source = {r[0]: r[2] for r in rows}
     total, target = {}, {}
-    for doc_id, size, source_size, wanted, taken in first:
+    for doc_id, size, source_size, wanted, taken, _ in first:
         assert taken <= 3 * size and wanted <= 3 * source_size
         total[source[doc_id]] = total.get(source[doc_id], 0) + taken
         target[source[doc_id]] = wanted
@@ -148,6 +167,27 @@ def test_documents_without_identifier_are_mixed_one_by_one(spark):
     assert all(abs(found[s] - 300 * weight / 8) <= 1 for s, weight in zip("abc", (5, 2, 1)))
 
 
+def test_mixed_documents_follow_the_schedule(spark):
+    """Any stretch of the mix is near the weights; columns named like those of the mix stay as they are."""
+    docs = spark.createDataFrame([(i, "word " * 10, "ab"[i % 2], i, i, i) for i in range(800)], "doc_id long, text string, source string, row long, Slot long, _copy long")
+    mixed = corpus_pipeline.mix_by_source(spark, docs, "")
+    rows = mixed.collect()
+    assert mixed.columns == docs.columns and all(r.doc_id == r.row == r.Slot == r._copy for r in rows)
+    for begin in range(0, len(rows) - 70, 70):
+        assert abs(sum(r.source == "a" for r in rows[begin : begin + 70]) - 50) <= 4
+    first = {r.doc_id: r.first_slot for r in mixing.words_taken(docs).collect()}
+    assert all((n is None) == (i not in {r.doc_id for r in rows}) for i, n in first.items())
+
+
+def test_whole_pipeline(spark, data_dir):
+    """Every piece lies at a place of its own, and only documents of the corpus are packed."""
+    folder = f"{data_dir}/sf0.001"
+    packed = corpus_pipeline.run(spark, folder)
+    assert packed.join(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "left_anti").isEmpty()
+    places = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), F.max(F.col("offset") + F.col("length")).alias("end"), F.count_distinct("offset").alias("places"), F.count("*").alias("pieces"))
+    assert places.count() > 0 and places.where("length > 1024 OR length != end OR places != pieces").isEmpty()
+
+
 def test_shards_fit_their_limit(spark):
     rows = [(i, "x" * (i % 50)) for i in range(500)] + [(7, "same")] * 300 + [(None, None), (9999, "y" * 3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -20,6 +20,13 @@ from statwarden.llm.simhash import near_duplicates
 from statwarden.llm.token_ids import default_tokenizer
 
 
+def _new_name(docs: DataFrame, name: str) -> str:
+    """``name``, or with underscores in front if the documents have such a column."""
+    while name.lower() in {c.lower() for c in docs.columns}:
+        name = f"_{name}"
+    return name
+
+
 def _matching(docs: DataFrame, kept: DataFrame, keys: dict[str, Column]) -> DataFrame:
     """The documents whose ``keys`` are in ``kept``; a null key matches null."""
     wanted = kept.select(*(F.col(k).alias(f"_kept_{k}") for k in keys))
@@ -30,7 +37,10 @@ def _matching(docs: DataFrame, kept: DataFrame, keys: dict[str, Column]) -> Data
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that a classifier, learned from the labelled ones among them, does not reject."""
+    """Documents that a classifier, learned from the labelled ones among them, does not reject.
+
+    Null texts are judged as empty ones; repeated rows are judged alike.
+    """
     model = fit_quality_model(labelled_texts(docs, spark.read.parquet(f"{folder}/labels.parquet")))
     return docs.where(quality_of(spark, model, F.col("text")) >= THRESHOLD)
 
@@ -42,7 +52,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     kept = _matching(docs, decided.where("kept"), {"doc_id": docs.doc_id, "text_sha256": digest})
     if decided.groupBy("doc_id", "text_sha256").count().where("count > 1").isEmpty():
         return kept
-    return kept.withColumn("_digest", digest).dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+    name = _new_name(docs, "digest")
+    return kept.withColumn(name, digest).dropDuplicates(["doc_id", name]).drop(name)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,16 +66,23 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as often as the mix takes it, to the nearest whole number."""
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    """Each document as often as the mix takes it, to the nearest whole number, in the order of the mix's schedule.
+
+    Documents without words are in no slot and go. Repeated rows are mixed one
+    by one, also those without an identifier.
+    """
+    row, slot = (_new_name(docs, name) for name in ("row", "slot"))
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
     times = F.round(F.col("taken") / F.nullif(F.col("size"), F.lit(0))).cast("int")
-    copies = words_taken_by_row(numbered, row=F.col("_row")).select(F.col("row").alias("_row"), times.alias("_copies")).where("_copies > 0")
-    repeated = numbered.join(copies, "_row")
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    copies = words_taken_by_row(numbered, row=F.col(row)).where("taken > 0").select(F.col("row").alias(row), F.explode(F.slice("slots", F.lit(1), times)).alias(slot))
+    return numbered.join(copies, row).repartitionByRange(slot, row).sortWithinPartitions(slot, row).select(*docs.columns)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each piece of a document lies in the training sequences."""
+    """Where each piece of a document lies in the training sequences.
+
+    A null or empty text is its end token alone; repeated rows are packed one by one.
+    """
     return pack_documents(docs, default_tokenizer("byte_bpe_50k.json"))
 
 

@@ -44,3 +44,17 @@ def add_positions(df: DataFrame, key: str, order: list[Column], position: str, t
     found = {t: F.col(f"_before_{t}") + F.col(f"_sum_{t}") for t in totals}
     kept = [F.col(c) for c in df.columns if c not in totals and c != position]
     return joined.select(*kept, (F.col("_rows_before") + F.col("_n")).cast("int").alias(position), *[c.alias(t) for t, c in found.items()])
+
+
+def running_max(df: DataFrame, key: str, part: str, order: list[str], value: str, name: str, earlier_only: bool = False) -> DataFrame:
+    """Add ``name``, the largest ``value`` among a key's rows up to this one, or only before it.
+
+    ``part`` is a column that splits a key's rows into consecutive parts, so no
+    task sees all rows of a key; the maxima of whole parts are a small table.
+    """
+    before = Window.partitionBy("_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    tops = df.groupBy(F.col(key).alias("_key"), F.col(part).alias("_part")).agg(F.max(value).alias("_top"))
+    tops = tops.select("_key", "_part", F.max("_top").over(before).alias("_before"))
+    inside = Window.partitionBy(key, part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1 if earlier_only else 0)
+    joined = df.withColumn("_inside", F.max(value).over(inside)).join(tops, (F.col(key) == F.col("_key")) & (F.col(part) == F.col("_part")))
+    return joined.withColumn(name, F.greatest("_before", "_inside")).drop("_key", "_part", "_before", "_inside")

@@ -7,7 +7,7 @@ names; the tests compare the Spark jobs with them.
 
 from __future__ import annotations
 
-from statwarden.plans import catalog, diagnostics, fleet_report, refresh_cache, statistics, trace
+from statwarden.plans import catalog, comparisons, diagnostics, fleet_report, refresh_cache, statistics, trace
 
 ORACLES: dict[str, str] = {
     "build_runs": diagnostics.BUILD_RUNS_SQL,
@@ -88,6 +88,8 @@ ORACLES: dict[str, str] = {
     "forced_plan_failure_delta": catalog.FORCED_PLAN_FAILURE_DELTA_SQL,
     "explain_forced_plan_failures": catalog.EXPLAIN_FORCED_PLAN_FAILURES_SQL,
     "refresh_impact": catalog.REFRESH_IMPACT_SQL,
+    "parallel_gain": comparisons.PARALLEL_GAIN_SQL,
+    "quiet_window": comparisons.QUIET_WINDOW_SQL,
 }
 
 JOBS = {
@@ -169,4 +171,6 @@ JOBS = {
     "forced_plan_failure_delta": catalog.forced_plan_failure_delta,
     "explain_forced_plan_failures": catalog.explain_forced_plan_failures,
     "refresh_impact": catalog.refresh_impact,
+    "parallel_gain": comparisons.parallel_gain,
+    "quiet_window": comparisons.quiet_window,
 }

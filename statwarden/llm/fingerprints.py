@@ -7,6 +7,11 @@ level. A term takes part with the highest level that its weight reaches, and
 the document keeps the level of the lowest priority. Two documents have the same
 sample with a probability equal to their generalised Jaccard similarity, so the
 share of equal samples estimates it.
+
+A Gamma(2, 1) variate is the sum of two exponential ones, and its product with
+a uniform variate is exponential, too. Drawn in these parts, the priority of
+level 0 rises with a single uniform variate. Priorities are therefore kept on
+that scale, where a term that occurs once needs no more than its hash.
 """
 
 from __future__ import annotations
@@ -24,25 +29,32 @@ TASKS = 8
 SPACE = r"[\x20\x09-\x0D]+"
 
 
-def _uniform(bits: Column) -> Column:
-    """A number between 0 and 1 from the low 32 bits."""
-    return (bits.bitwiseAND(0xFFFFFFFF) + F.lit(0.5)) / F.lit(float(1 << 32))
+def _draw(term: Column, number: Column | int) -> Column:
+    return F.xxhash64(term.bitwiseXOR(number))
+
+
+def _exponential(draw: Column) -> Column:
+    """An exponential variate that rises with a hash."""
+    return -F.log1p(-((F.shiftright(draw, 12) + F.lit(0.5)) / F.lit(float(1 << 52)) + F.lit(0.5)))
 
 
-def priority(term: Column, weight: Column, number: int) -> Column:
-    """The priority that a term of this weight draws for a sample; the same number for all weights of one level.
+def repeated_priorities(term: Column, weight: Column) -> Column:
+    """For each sample, the priority of a term at the highest level that its weight reaches, on the scale of hashes.
 
-    Steps are r wide on the scale of log weights and begin at an offset b * r,
-    with r from Gamma(2, 1) and b uniform. b * r and (1 - b) * r are then
-    independent exponential variates, -ln u and -ln v, which saves most of the
-    logarithms: only a term that occurs more than once can be above level 0.
+    With c and r from Gamma(2, 1) and b uniform, a level is r wide on the scale
+    of log weights, and offset by b * r. ``first`` is c times a uniform variate
+    v, ``rest`` is c * (1 - v), ``offset`` is b * r, and (1 - b) * r is -ln v.
     """
-    first = F.xxhash64(term.bitwiseXOR(number))
-    second = F.xxhash64(first)
-    u, v = _uniform(F.shiftrightunsigned(second, 32)), _uniform(second)
-    gamma = -F.ln(_uniform(F.shiftrightunsigned(first, 32)) * _uniform(first))
-    level = F.floor((F.ln(weight) - F.ln(u)) / -F.ln(u * v))
-    return gamma * v * F.when(weight > 1, F.pow(u * v, level)).otherwise(1.0)
+
+    def priority(number: Column) -> Column:
+        draw = _draw(term, number)
+        first, rest, offset = _exponential(draw), _exponential(F.xxhash64(draw)), _exponential(F.xxhash64(draw, F.lit(1)))
+        width = offset + F.log1p(rest / first)
+        level = F.floor((F.ln(weight) + offset) / width)
+        uniform = -F.expm1(-first * F.exp(-width * level))
+        return F.when(level == 0, draw).otherwise(((uniform - 0.5) * F.lit(float((1 << 64) - (1 << 12)))).cast("long"))
+
+    return F.transform(F.sequence(F.lit(0).cast("long"), F.lit(SAMPLES - 1).cast("long")), priority)
 
 
 def padded_words(text: Column) -> Column:
@@ -71,8 +83,11 @@ def signatures(texts: DataFrame, keys: list[str], versions: list[str]) -> DataFr
     weights = F.array_distinct(F.array(*(f"n{v}" for v in range(len(versions)))))
     single = weighted.withColumn("weight", F.explode(F.filter(weights, lambda n: n > 0)))
     held_by = sum((F.when(F.col("weight") == F.col(f"n{v}"), 1 << v).otherwise(0) for v in range(len(versions))), F.lit(0))
-    elements = single.select(*keys, held_by.alias("held_by"), "term", "weight")
-    drawn = elements.groupBy(*keys, "held_by").agg(*(F.min(priority(F.col("term"), F.col("weight"), k)).alias(f"s{k}") for k in range(SAMPLES)))
+    repeated = F.when(F.col("weight") > 1, repeated_priorities(F.col("term"), F.col("weight")))
+    elements = single.select(*keys, held_by.alias("held_by"), "term", repeated.alias("repeated"))
+    drawn = elements.groupBy(*keys, "held_by").agg(
+        *(F.min(F.coalesce(F.get("repeated", F.lit(k)), _draw(F.col("term"), k))).alias(f"s{k}") for k in range(SAMPLES))
+    )
     found = [
         F.xxhash64(F.min(F.when(F.col("held_by").bitwiseAND(1 << v) != 0, F.col(f"s{k}")))).bitwiseAND(0xFFFF).cast("int").alias(f"{name}_{k}")
         for v, name in enumerate(versions)

@@ -128,3 +128,10 @@ def test_streamed_scores_equal_those_of_the_whole_log_in_any_order(spark, log_fr
         if part is not rows[:30]:
             found = jobs.stream_health_history(spark, f"{tmp_path}/log", f"{tmp_path}/p", f"{tmp_path}/h", f"{tmp_path}/c", files_per_batch=1)
     assert sorted(map(tuple, found.select(*columns).collect())) == wanted
+
+
+def test_interval_join_sends_no_side_whole(spark):
+    left = spark.createDataFrame([("s", ts("2026-11-02 01:00:00"), ts("2026-11-02 03:00:00"))], "lk string, ls timestamp_ntz, le timestamp_ntz")
+    right = left.toDF("rk", "rs", "re")
+    found = overlap_join(left, right, [("lk", "rk")], ("ls", "le"), ("rs", "re"))
+    assert found.count() == 1 and "Broadcast" not in found._jdf.queryExecution().sparkPlan().toString()

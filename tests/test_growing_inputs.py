@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from statwarden.operators.intervals import overlap_join
 from statwarden.plans import diagnostics, fleet_report
+from statwarden.plans.context import Fleet, small_broadcasts
 from statwarden.plans.statistics import update_partition_sketches
 from statwarden.streaming import jobs
 from tests.conftest import end_row, refresh_row, start_row, ts
@@ -135,3 +136,15 @@ def test_interval_join_sends_no_side_whole(spark):
     right = left.toDF("rk", "rs", "re")
     found = overlap_join(left, right, [("lk", "rk")], ("ls", "le"), ("rs", "re"))
     assert found.count() == 1 and "Broadcast" not in found._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_stored_tables_send_only_small_ones_to_the_driver(spark, tmp_path):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    own, rows = spark.conf.get(name), spark.range(1000)
+    with small_broadcasts(spark, "100b"):
+        with small_broadcasts(spark, "100b"):
+            pass
+        assert "Broadcast" not in rows.join(spark.range(500), "id")._jdf.queryExecution().sparkPlan().toString()
+    assert spark.conf.get(name) == own
+    stored = Fleet(spark, str(tmp_path)).memo("parts", lambda: [rows, spark.range(5)])
+    assert stored.count() == 1005 and len(stored._jdf.queryExecution().sparkPlan().collectLeaves().mkString(" ").split("FileScan")) == 2

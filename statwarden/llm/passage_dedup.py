@@ -24,6 +24,7 @@ WINDOW_WORDS = 13
 CELLS_A_BYTE_OF_TEXT = 0.45
 SKETCH_BYTES = 96 << 20
 PART_BYTES = 1 << 20
+TEXT_BYTES = 4 << 20
 WITHOUT_ID = 1 << 62
 
 
@@ -102,7 +103,7 @@ def sketch_windows(docs: DataFrame, width: int, words: int) -> dict[int, bytes]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = Sketch(width)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=TEXT_BYTES):
                 sketch.add(windows_of(words_of(part.column("text")), words)[0])
         counted, again = sketch.counted.reshape(-1), sketch.again.reshape(-1)
         for k, begin in enumerate(range(0, len(counted), PART_BYTES)):
@@ -137,15 +138,19 @@ def repeated_windows(docs: DataFrame, words: int, sketch_bytes: int) -> DataFram
     width = min(int(size * CELLS_A_BYTE_OF_TEXT), sketch_bytes * 4) // 8 * 8 + 64
     sketch = docs.sparkSession.sparkContext.broadcast(sketch_windows(docs, width, words))
 
+    def likely_windows(again: np.ndarray, part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found = words_of(part.column("text"))
+        hashes, checks, starts = windows_of(found, words)
+        likely = repeated_in(again, hashes)
+        places = part.column("place").to_numpy()[found.rows[starts[likely]]]
+        return hashes[likely].view(np.int64), checks[likely], places
+
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         again = counted_again(sketch.value, width)
         for batch in batches:
-            for part in slices(batch, size=16 << 20):
-                found = words_of(part.column("text"))
-                hashes, checks, starts = windows_of(found, words)
-                likely = repeated_in(again, hashes)
-                hashes, checks = hashes[likely].view(np.int64), checks[likely]
-                places = part.column("place").to_numpy()[found.rows[starts[likely]]]
+            for part in slices(batch, size=4 * TEXT_BYTES):
+                found = [likely_windows(again, piece) for piece in slices(part, size=TEXT_BYTES)]
+                hashes, checks, places = (np.concatenate(x) for x in zip(*found))
                 order = np.lexsort((places, checks, hashes))
                 hashes, checks, places = hashes[order], checks[order], places[order]
                 new = np.full(len(order), True)
@@ -182,7 +187,7 @@ def without_repeats(docs: DataFrame, words: int = WINDOW_WORDS, sketch_bytes: in
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=TEXT_BYTES):
                 texts = part.column("text").cast(pa.large_binary())
                 all_words = words_of(texts)
                 hashes, _, starts = windows_of(all_words, words)

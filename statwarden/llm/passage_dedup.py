@@ -76,6 +76,19 @@ def repeated_in(again: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return found
 
 
+def likely_repeats(again: np.ndarray, docs: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, check and place of the windows that may be repeated. Holds all windows of a few megabytes of text only."""
+    kept = []
+    for part in slices(docs, size=TEXT_BYTES):
+        found = words_of(part.column("text"))
+        hashes, checks, starts = windows_of(found, words)
+        likely = repeated_in(again, hashes)
+        places = part.column("place").to_numpy()[found.rows[starts[likely]]]
+        kept.append((hashes[likely].view(np.int64), checks[likely], places))
+    hashes, checks, places = (np.concatenate(x) for x in zip(*kept))
+    return hashes, checks, places
+
+
 def _packed(bits: np.ndarray) -> bytes:
     return pa.compress(bits.tobytes(), "zstd", asbytes=True)
 
@@ -138,19 +151,11 @@ def repeated_windows(docs: DataFrame, words: int, sketch_bytes: int) -> DataFram
     width = min(int(size * CELLS_A_BYTE_OF_TEXT), sketch_bytes * 4) // 8 * 8 + 64
     sketch = docs.sparkSession.sparkContext.broadcast(sketch_windows(docs, width, words))
 
-    def likely_windows(again: np.ndarray, part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        found = words_of(part.column("text"))
-        hashes, checks, starts = windows_of(found, words)
-        likely = repeated_in(again, hashes)
-        places = part.column("place").to_numpy()[found.rows[starts[likely]]]
-        return hashes[likely].view(np.int64), checks[likely], places
-
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         again = counted_again(sketch.value, width)
         for batch in batches:
             for part in slices(batch, size=4 * TEXT_BYTES):
-                found = [likely_windows(again, piece) for piece in slices(part, size=TEXT_BYTES)]
-                hashes, checks, places = (np.concatenate(x) for x in zip(*found))
+                hashes, checks, places = likely_repeats(again, part, words)
                 order = np.lexsort((places, checks, hashes))
                 hashes, checks, places = hashes[order], checks[order], places[order]
                 new = np.full(len(order), True)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 
 from statwarden.llm import words
-from statwarden.llm.passage_dedup import without_repeats
+from statwarden.llm.passage_dedup import likely_repeats, without_repeats
 
 
 def direct(rows: list[tuple[int | None, str | None]], width: int) -> list[tuple]:
@@ -56,3 +58,13 @@ def test_no_documents_and_a_long_one(spark):
     long_text = " ".join(map(str, range(300_000)))
     found = without_repeats(spark.createDataFrame([(1, long_text), (2, "0 " + long_text)], "doc_id long, text string")).orderBy("doc_id").collect()
     assert [(r.n_words, r.n_removed) for r in found] == [(300_000, 0), (300_001, 300_000)] and found[1].kept_text == "0"
+
+
+def test_windows_of_long_batches_take_little_memory():
+    docs = pa.RecordBatch.from_pydict({"text": ["some words " * 50_000] * 24, "place": list(range(24))})
+    nothing_repeated = np.zeros((2, 1024), np.uint8)
+    tracemalloc.start()
+    found = likely_repeats(nothing_repeated, docs, 13)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [len(x) for x in found] == [0, 0, 0] and peak < 150 << 20

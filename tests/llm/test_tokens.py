@@ -45,6 +45,14 @@ def test_words_encode_as_whole_texts(name):
     assert [np.frombuffer(g, "<u4").tolist() for g in words.encode(pa.array(mixed))] == [_ids(library, t)[:-1] for t in mixed]
 
 
+def test_a_word_is_encoded_once_whatever_stands_around_it():
+    words = WordEncoder(_path("word_bpe_49k.json"))
+    words.encode(pa.array([" alphabetagamma , .;"]))
+    known = words.used
+    words.encode(pa.array([" AlphaBetaGamma, alphabetagamma.", " ALPHABETAGAMMA;"]))
+    assert words.used - known <= 3
+
+
 def test_packing_places_every_token_once(spark):
     rows, docs = _docs(spark)
     library = Tokenizer.from_file(_path(FILES[0]))

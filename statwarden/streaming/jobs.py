@@ -134,10 +134,15 @@ MONITOR_STATE = T.StructType(
 MONITOR_OUT = "server string, run_label string, status string, refreshes_done long, stop_reason string, event_time timestamp"
 
 
-def _monitor(key, batches, state: GroupState, start_kind="STATS_RUN_START", end_kind="STATS_RUN_END", refresh_kind="UPDATE_STATISTICS"):
+# What the monitor is told of a row, as a number.
+STARTED, ENDED, REFRESHED = 1, 2, 3
+
+
+def _monitor(key, batches, state: GroupState):
     """Per run: START seen, real END seen, finished refresh ids; KILLED until a real END arrives.
 
-    Runs on executors, so it refers to nothing but pandas and its arguments.
+    Runs on executors, once for each run of a batch. Most runs have few rows, so
+    it works on plain arrays: every operation on a frame costs more than they do.
     """
     import pandas as pd
 
@@ -148,8 +153,8 @@ def _monitor(key, batches, state: GroupState, start_kind="STATS_RUN_START", end_
 
     def report(start, real, reason, done):
         return pd.DataFrame(
-            [{"server": server, "run_label": label, "status": "COMPLETED" if real else "KILLED",
-              "refreshes_done": len(done), "stop_reason": reason if real else "KILLED", "event_time": pd.Timestamp(start)}]
+            {"server": [server], "run_label": [label], "status": ["COMPLETED" if real else "KILLED"],
+             "refreshes_done": [len(done)], "stop_reason": [reason if real else "KILLED"], "event_time": [pd.Timestamp(start)]}
         )
 
     if state.hasTimedOut:
@@ -159,26 +164,28 @@ def _monitor(key, batches, state: GroupState, start_kind="STATS_RUN_START", end_
             state.setTimeoutTimestamp(after(seen, 30))
         else:
             state.remove()
-        if start is not None:
+        if start is not None and not real:
             yield report(start, real, reason, done or [])
         return
     start, seen, real, reason, done = state.get if state.exists else (None, None, False, None, [])
     done = set(done or [])
     for pdf in batches:
-        first = pdf["start_time"].min()
+        kinds, ids, times = pdf["kind"].to_numpy(), pdf["id"].to_numpy(), pdf["start_time"].to_numpy()
+        first = pd.Timestamp(times.min())
         seen = first if seen is None else min(seen, first)
-        s = pdf[pdf["command_type"] == start_kind]
-        if len(s):
-            first = s["start_time"].min()
+        starts = times[kinds == STARTED]
+        if len(starts):
+            first = pd.Timestamp(starts.min())
             start = first if start is None else min(start, first)
-        e = pdf[(pdf["command_type"] == end_kind) & (pdf["stop_reason"].isna() | (pdf["stop_reason"] != "KILLED"))]
-        if len(e) and not real:
-            real, reason = True, e.sort_values("id")["stop_reason"].iloc[-1]
+        ends = kinds == ENDED
+        if ends.any() and not real:
+            real, reason = True, pdf["stop_reason"].to_numpy()[ends][ids[ends].argmax()]
             reason = None if pd.isna(reason) else reason
-        r = pdf[(pdf["command_type"] == refresh_kind) & pdf["end_time"].notna()]
-        done.update(int(i) for i in r["id"])
+        done.update(ids[kinds == REFRESHED].tolist())
     state.update((start, seen, real, reason, sorted(done)))
-    state.setTimeoutTimestamp(max(after(seen if start is None else start, 1), state.getCurrentWatermarkMs() + 1))
+    # A completed run has nothing to report at the run timeout; its state just ends later.
+    due = after(seen, 30) if real and start is not None else after(seen if start is None else start, 1)
+    state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
     if start is not None or real:
         # Without a START, it is still to come, or came so long ago that its state is gone.
         yield report(start, real, reason, done)
@@ -195,11 +202,14 @@ def stream_run_monitor(spark: SparkSession, log_dir: str, out: str, checkpoint:
     log = _read(spark, "command_log", log_dir, files_per_batch)
     kinds = log.filter(F.col("command_type").isin(config.RUN_START, config.RUN_END, config.REFRESH))
     p = "p"
-    parsed = kinds.withColumn(p, cl.parse_payload("extended_info", ["RunLabel", "StopReason"])).select(
-        "server", "id", "command_type", "start_time", "end_time", "error_message",
-        cl.field(p, "RunLabel").alias("run_label"), cl.field(p, "StopReason").alias("stop_reason"),
-        F.col("start_time").cast("timestamp").alias("ts"),
-    ).filter(F.col("run_label").isNotNull() & ~cl.is_skip(F.col("error_message")))
+    parsed = kinds.withColumn(p, cl.parse_payload("extended_info", ["RunLabel", "StopReason"])).withColumn("stop_reason", cl.field(p, "StopReason"))
+    kind = F.col("command_type")
+    real_end = (kind == config.RUN_END) & ~F.col("stop_reason").eqNullSafe(F.lit("KILLED"))
+    told = F.when(kind == config.RUN_START, STARTED).when(real_end, ENDED).when((kind == config.REFRESH) & F.col("end_time").isNotNull(), REFRESHED)
+    parsed = parsed.where(~cl.is_skip(F.col("error_message"))).select(
+        "server", cl.field(p, "RunLabel").alias("run_label"), "id", F.coalesce(told, F.lit(0)).alias("kind"), "start_time",
+        F.when(real_end, F.col("stop_reason")).alias("stop_reason"), F.col("start_time").cast("timestamp").alias("ts"),
+    ).where("run_label IS NOT NULL")
     out_df = (
         parsed.withWatermark("ts", "1 day")
         .groupBy("server", "run_label")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from datetime import date
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from statwarden.operators.intervals import overlap_join
@@ -148,3 +149,27 @@ def test_stored_tables_send_only_small_ones_to_the_driver(spark, tmp_path):
     assert spark.conf.get(name) == own
     stored = Fleet(spark, str(tmp_path)).memo("parts", lambda: [rows, spark.range(5)])
     assert stored.count() == 1005 and len(stored._jdf.queryExecution().sparkPlan().collectLeaves().mkString(" ").split("FileScan")) == 2
+
+
+def test_completed_run_is_not_reported_again_at_its_timeout():
+    class State:
+        exists, hasTimedOut, get = False, False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+        def setTimeoutTimestamp(self, moment):
+            self.timeout = moment
+
+        def getCurrentWatermarkMs(self):
+            return 0
+
+    rows = [(1, jobs.STARTED, None), (2, jobs.REFRESHED, None), (2, jobs.REFRESHED, None), (3, jobs.ENDED, "COMPLETED")]
+    for n, status, days in ((3, "KILLED", 1), (4, "COMPLETED", 30)):
+        state = State()
+        batch = pd.DataFrame(rows[:n], columns=["id", "kind", "stop_reason"]).assign(start_time=pd.Timestamp("2026-11-02"))
+        (report,) = jobs._monitor(("s", "R1"), [batch], state)
+        assert (report["status"][0], report["refreshes_done"][0]) == (status, 1)
+        assert pd.Timestamp(state.timeout, unit="ms") == pd.Timestamp("2026-11-02") + pd.Timedelta(days=days)
+        state.hasTimedOut = True
+        assert len(list(jobs._monitor(("s", "R1"), [], state))) == (status == "KILLED")

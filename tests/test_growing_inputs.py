@@ -151,6 +151,13 @@ def test_stored_tables_send_only_small_ones_to_the_driver(spark, tmp_path):
     assert stored.count() == 1005 and len(stored._jdf.queryExecution().sparkPlan().collectLeaves().mkString(" ").split("FileScan")) == 2
 
 
+def test_first_load_does_not_read_the_partitioned_table_back(spark, log_frame, tmp_path):
+    log_frame(EARLY + LATER).write.parquet(f"{tmp_path}/log/command_log.parquet")
+    loaded = diagnostics.ingest_command_log(spark, f"{tmp_path}/log")
+    assert not [f for f in loaded.inputFiles() if "start_date=" in f]
+    assert {r["id"] for r in loaded.collect()} == {2}
+
+
 def test_completed_run_is_not_reported_again_at_its_timeout():
     class State:
         exists, hasTimedOut, get = False, False, None

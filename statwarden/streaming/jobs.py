@@ -112,14 +112,14 @@ def stream_ingest_command_log(
     log = _read(spark, "command_log", log_dir, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = cl.refresh_rows(batch)
+        rows = cl.refresh_rows(batch, cl.parts_for(batch))
         rows.select(*INGEST_COLUMNS, "skipped").write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
         cl.corrupt_payloads(rows).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
 
     q = log.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
     stored = spark.read.parquet(out).drop("batch_id")
-    return cl.latest_copy(stored).filter(~F.col("skipped")).select(*INGEST_COLUMNS)
+    return cl.latest_copy(stored, parts=cl.parts_for(stored)).filter(~F.col("skipped")).select(*INGEST_COLUMNS)
 
 
 MONITOR_STATE = T.StructType(
@@ -264,7 +264,7 @@ def stream_health_history(
 
         new_starts, starts = kept("starts", cl.run_starts(batch))
         new_ends, ends = kept("ends", cl.run_ends(batch))
-        refresh = cl.refresh_rows(batch).where("run_label IS NOT NULL").drop("corrupt_payload")
+        refresh = cl.refresh_rows(batch, cl.parts_for(batch)).where("run_label IS NOT NULL").drop("corrupt_payload")
         new_refresh, refresh = kept("refresh", refresh.withColumn("day", F.date_format("start_time", "yyyy-MM-dd")), "day")
         days = [r["day"] for r in new_refresh.select("day").distinct().collect()]
         attempts = cl.latest_copy(refresh.drop("batch_id").where(F.col("day").isin(days)).join(new_refresh.select(*run, "day").distinct(), [*run, "day"], "left_semi"))

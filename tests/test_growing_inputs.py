@@ -12,6 +12,7 @@ from statwarden.operators.intervals import overlap_join
 from statwarden.plans import diagnostics, fleet_report
 from statwarden.plans.context import Fleet, small_broadcasts
 from statwarden.plans.statistics import update_partition_sketches
+from statwarden.sources import command_log as cl
 from statwarden.streaming import jobs
 from tests.conftest import end_row, refresh_row, start_row, ts
 
@@ -158,6 +159,19 @@ def test_first_load_does_not_read_the_partitioned_table_back(spark, log_frame, t
     assert {r["id"] for r in loaded.collect()} == {2}
 
 
+def test_log_copies_are_sorted_in_parts_of_bounded_size(spark, log_frame, monkeypatch):
+    log = log_frame(EARLY + LATER)
+    plan = cl.latest_copy(log)._jdf.queryExecution().executedPlan().toString()
+    # Nothing is sorted below the shuffle, where a task holds as much as it reads.
+    assert plan.count("Exchange") == 1 and "Sort" in plan and "Sort" not in plan.split("Exchange")[1]
+    assert cl.parts_for(log) is None
+    monkeypatch.setattr(cl, "ROWS_PER_TASK", 1)
+    parts = cl.parts_for(log)
+    rows = cl.refresh_rows(log, parts)
+    assert parts == 8 and rows.rdd.getNumPartitions() == 8
+    assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, cl.refresh_rows(log).collect()))
+
+
 def test_completed_run_is_not_reported_again_at_its_timeout():
     class State:
         exists, hasTimedOut, get = False, False, None
